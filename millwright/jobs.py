@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.operators import kpis, reports, snapshots, views
+from millwright.operators import dashboard, kpis, ledger, listings, numbering, quality, reports, snapshots, views
 from millwright.sources.tables import load_tables
 
 
@@ -121,3 +121,155 @@ def product_performance(spark: SparkSession, path: str) -> DataFrame:
 
 def approx_monthly_distinct_customers(spark: SparkSession, path: str) -> DataFrame:
     return snapshots.approx_monthly_distinct_customers(load_tables(spark, path))
+
+
+# Stock ledger -----------------------------------------------------------------------
+
+
+def negative_stock_violations(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return ledger.negative_stock_violations(t.inventory_balance, t.stock_movement)
+
+
+def ledger_totals(spark: SparkSession, path: str) -> DataFrame:
+    return ledger.ledger_totals(load_tables(spark, path))
+
+
+def warehouse_totals(spark: SparkSession, path: str) -> DataFrame:
+    return ledger.warehouse_totals(load_tables(spark, path))
+
+
+def reconcile_inventory(spark: SparkSession, path: str) -> DataFrame:
+    return ledger.reconcile_inventory(load_tables(spark, path))
+
+
+# Document numbering -------------------------------------------------------------------
+
+
+def backfill_document_numbers(spark: SparkSession, path: str) -> DataFrame:
+    return numbering.backfill_document_numbers(load_tables(spark, path))
+
+
+def rebuild_number_sequences(spark: SparkSession, path: str) -> DataFrame:
+    return numbering.rebuild_number_sequences(load_tables(spark, path))
+
+
+# Listings and profiles ------------------------------------------------------------------
+
+
+def product_catalog(spark: SparkSession, path: str) -> DataFrame:
+    return listings.product_catalog(load_tables(spark, path))
+
+
+def category_tree(spark: SparkSession, path: str) -> DataFrame:
+    return listings.category_tree(load_tables(spark, path))
+
+
+def document_register(spark: SparkSession, path: str) -> DataFrame:
+    return listings.document_register(load_tables(spark, path))
+
+
+def recent_movements(spark: SparkSession, path: str) -> DataFrame:
+    return listings.recent_movements(load_tables(spark, path), n=50)
+
+
+def table_counts(spark: SparkSession, path: str) -> DataFrame:
+    return listings.table_counts(load_tables(spark, path))
+
+
+def movement_type_counts(spark: SparkSession, path: str) -> DataFrame:
+    return listings.movement_type_counts(load_tables(spark, path), years=(2022, 2023, 2024))
+
+
+def quantity_profile(spark: SparkSession, path: str) -> DataFrame:
+    return listings.quantity_profile(load_tables(spark, path), 2022, 2024)
+
+
+def revenue_by_period(spark: SparkSession, path: str) -> DataFrame:
+    return listings.revenue_by_period(load_tables(spark, path), grain="month")
+
+
+def product_order_counts(spark: SparkSession, path: str) -> DataFrame:
+    return listings.product_order_counts(load_tables(spark, path), year=2024)
+
+
+def parse_document_numbers(spark: SparkSession, path: str) -> DataFrame:
+    return listings.parse_document_numbers(load_tables(spark, path))
+
+
+def partner_directory(spark: SparkSession, path: str) -> DataFrame:
+    """Partners with the roles their documents show (customer on sales, supplier on purchases)."""
+    t = load_tables(spark, path)
+    return listings.partner_directory(t.partner, listings.partner_roles_from_documents(t))
+
+
+# Dashboards ---------------------------------------------------------------------------------
+
+
+def branch_scoped_cash_flow(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.branch_scoped_cash_flow(load_tables(spark, path), ["KRV-001"])
+
+
+def sales_month_over_month(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.sales_month_over_month(load_tables(spark, path))
+
+
+def purchase_status_funnel(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.purchase_status_funnel(load_tables(spark, path))
+
+
+def stock_by_category(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.stock_by_category(load_tables(spark, path))
+
+
+def production_status_mix(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.production_status_mix(load_tables(spark, path))
+
+
+def production_completion_ratio(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.production_completion_ratio(load_tables(spark, path))
+
+
+def planned_vs_actual_production(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.planned_vs_actual_production(load_tables(spark, path))
+
+
+def customer_ranking(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.customer_ranking(load_tables(spark, path))
+
+
+def product_revenue_share(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.product_revenue_share(load_tables(spark, path))
+
+
+# Data quality -------------------------------------------------------------------------------
+
+
+def audit_constraints(spark: SparkSession, path: str) -> DataFrame:
+    return quality.audit_constraints(load_tables(spark, path))
+
+
+def complete_inventory_grid(spark: SparkSession, path: str) -> DataFrame:
+    return quality.complete_inventory_grid(load_tables(spark, path))
+
+
+def unsold_products(spark: SparkSession, path: str) -> DataFrame:
+    return quality.unsold_products(load_tables(spark, path), year=2024)
+
+
+def default_warehouse(spark: SparkSession, path: str) -> DataFrame:
+    return quality.default_warehouse(load_tables(spark, path))
+
+
+def active_bom(spark: SparkSession, path: str) -> DataFrame:
+    """Active bill per product among the bills that production orders use."""
+    t = load_tables(spark, path)
+    return quality.active_bom(quality.bom_headers_from_orders(t.production_order))
+
+
+def partners_without_address(spark: SparkSession, path: str) -> DataFrame:
+    """Partner roles shown by documents that have no address; no address table is stored yet."""
+    t = load_tables(spark, path)
+    roles = listings.partner_roles_from_documents(t)
+    no_addresses = spark.createDataFrame([], "partner_id bigint")
+    return quality.partners_without_address(roles, no_addresses)

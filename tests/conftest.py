@@ -16,12 +16,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", 8, app="millwright-tests")
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    session = build_session("local[4]", 8, app="millwright-tests", **{"spark.checkpoint.dir": scratch})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
     yield session
     session.stop()
 

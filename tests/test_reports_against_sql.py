@@ -12,7 +12,7 @@ import os
 import pytest
 
 from millwright import jobs
-from millwright.operators import kpis_sql, snapshots_sql, views_sql
+from millwright.operators import kpis_sql, ledger_sql, listings_sql, snapshots_sql, views_sql
 from tests.conftest import data_root
 from tests.oracle import compare, duckdb_over
 
@@ -40,6 +40,35 @@ CASES = {
     "monthly_purchasing": snapshots_sql.MONTHLY_PURCHASING_SQL,
     "monthly_production": snapshots_sql.MONTHLY_PRODUCTION_SQL,
     "product_performance": snapshots_sql.PRODUCT_PERFORMANCE_SQL,
+    "negative_stock_violations": ledger_sql.NEGATIVE_STOCK_VIOLATIONS_SQL,
+    "ledger_totals": ledger_sql.LEDGER_TOTALS_SQL,
+    "warehouse_totals": ledger_sql.WAREHOUSE_TOTALS_SQL,
+    "reconcile_inventory": ledger_sql.RECONCILE_INVENTORY_SQL,
+    "backfill_document_numbers": ledger_sql.BACKFILL_DOCUMENT_NUMBERS_SQL,
+    "rebuild_number_sequences": ledger_sql.REBUILD_NUMBER_SEQUENCES_SQL,
+    "product_catalog": listings_sql.PRODUCT_CATALOG_SQL,
+    "category_tree": listings_sql.CATEGORY_TREE_SQL,
+    "document_register": listings_sql.DOCUMENT_REGISTER_SQL,
+    "recent_movements": listings_sql.RECENT_MOVEMENTS_SQL,
+    "table_counts": listings_sql.TABLE_COUNTS_SQL,
+    "movement_type_counts": listings_sql.MOVEMENT_TYPE_COUNTS_SQL,
+    "quantity_profile": listings_sql.QUANTITY_PROFILE_SQL,
+    "revenue_by_period": listings_sql.REVENUE_BY_PERIOD_SQL,
+    "product_order_counts": listings_sql.PRODUCT_ORDER_COUNTS_SQL,
+    "parse_document_numbers": listings_sql.PARSE_DOCUMENT_NUMBERS_SQL,
+    "branch_scoped_cash_flow": listings_sql.BRANCH_SCOPED_CASH_FLOW_SQL,
+    "sales_month_over_month": listings_sql.SALES_MONTH_OVER_MONTH_SQL,
+    "purchase_status_funnel": listings_sql.PURCHASE_STATUS_FUNNEL_SQL,
+    "production_status_mix": listings_sql.PRODUCTION_STATUS_MIX_SQL,
+    "stock_by_category": listings_sql.STOCK_BY_CATEGORY_SQL,
+    "production_completion_ratio": listings_sql.PRODUCTION_COMPLETION_RATIO_SQL,
+    "planned_vs_actual_production": listings_sql.PLANNED_VS_ACTUAL_PRODUCTION_SQL,
+    "customer_ranking": listings_sql.CUSTOMER_RANKING_SQL,
+    "product_revenue_share": listings_sql.PRODUCT_REVENUE_SHARE_SQL,
+    "complete_inventory_grid": listings_sql.COMPLETE_INVENTORY_GRID_SQL,
+    "unsold_products": listings_sql.UNSOLD_PRODUCTS_SQL,
+    "default_warehouse": listings_sql.DEFAULT_WAREHOUSE_SQL,
+    "audit_constraints": listings_sql.AUDIT_CONSTRAINTS_SQL,
 }
 
 
