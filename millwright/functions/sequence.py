@@ -80,6 +80,38 @@ def rank_desc(df: DataFrame, value: str, name: str, slices: int | None = None) -
     return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop(_SLICE, "_local", "_offset")
 
 
+def slice_rows(df: DataFrame, keys: list[str], slices: int | None = None) -> DataFrame:
+    """Range-partition rows on ``keys`` and record the slice number as a checkpointed column.
+
+    Callers that compute several running sums over the same rows slice once
+    and reuse the slices with ``running_sums_in_slices``.
+    """
+    return _sliced(df, keys, slices)
+
+
+def running_sums_in_slices(
+    sliced: DataFrame, group_cols: list[str], order_cols: list[str], values: dict[str, str], inclusive: bool = True
+) -> DataFrame:
+    """Running sums of several columns within each group over pre-sliced rows.
+
+    ``values`` maps each output name to the column it sums.
+    """
+    aggs = [F.sum(col).alias(f"_s_{name}") for name, col in values.items()]
+    stats = sliced.groupBy(_SLICE, *group_cols).agg(*aggs)
+    before = Window.partitionBy(*group_cols).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    for name in values:
+        stats = stats.withColumn(f"_o_{name}", F.coalesce(F.sum(f"_s_{name}").over(before), F.lit(0)))
+    end = Window.currentRow if inclusive else -1
+    local = Window.partitionBy(_SLICE, *group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
+    out = sliced
+    for name, col in values.items():
+        out = out.withColumn(f"_l_{name}", F.coalesce(F.sum(col).over(local), F.lit(0)))
+    out = out.join(stats.select(_SLICE, *group_cols, *[f"_o_{n}" for n in values]), [_SLICE, *group_cols])
+    for name in values:
+        out = out.withColumn(name, F.col(f"_o_{name}") + F.col(f"_l_{name}")).drop(f"_o_{name}", f"_l_{name}")
+    return out
+
+
 def running_sum_within(
     df: DataFrame,
     group_cols: list[str],
@@ -94,10 +126,4 @@ def running_sum_within(
     With ``inclusive=False`` the current row is left out (sum of earlier rows).
     """
     sliced = _sliced(df, group_cols + order_cols, slices)
-    stats = _offsets(sliced.groupBy(_SLICE, *group_cols).agg(F.sum(value).alias("_s")), group_cols, "_s")
-    end = Window.currentRow if inclusive else -1
-    local = Window.partitionBy(_SLICE, *group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
-    out = sliced.withColumn("_local", F.coalesce(F.sum(value).over(local), F.lit(0))).join(
-        stats.select(_SLICE, *group_cols, "_offset"), [_SLICE, *group_cols]
-    )
-    return out.withColumn(name, F.col("_offset") + F.col("_local")).drop(_SLICE, "_local", "_offset")
+    return running_sums_in_slices(sliced, group_cols, order_cols, {name: value}, inclusive).drop(_SLICE)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.operators import dashboard, kpis, ledger, listings, numbering, quality, reports, snapshots, views
+from millwright.operators import dashboard, kpis, ledger, listings, numbering, posting, quality, reports, snapshots, views
 from millwright.sources.tables import load_tables
 
 
@@ -273,3 +273,15 @@ def partners_without_address(spark: SparkSession, path: str) -> DataFrame:
     roles = listings.partner_roles_from_documents(t)
     no_addresses = spark.createDataFrame([], "partner_id bigint")
     return quality.partners_without_address(roles, no_addresses)
+
+
+# Posting ----------------------------------------------------------------------------------------
+
+
+def recalc_order_totals(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return posting.recalc_order_totals(t.sales_order, t.sales_order_item)
+
+
+def roll_up_fulfilment(spark: SparkSession, path: str) -> DataFrame:
+    return posting.roll_up_fulfilment(load_tables(spark, path))

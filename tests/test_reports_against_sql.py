@@ -12,7 +12,7 @@ import os
 import pytest
 
 from millwright import jobs
-from millwright.operators import kpis_sql, ledger_sql, listings_sql, snapshots_sql, views_sql
+from millwright.operators import kpis_sql, ledger_sql, listings_sql, posting_sql, snapshots_sql, views_sql
 from tests.conftest import data_root
 from tests.oracle import compare, duckdb_over
 
@@ -69,6 +69,8 @@ CASES = {
     "unsold_products": listings_sql.UNSOLD_PRODUCTS_SQL,
     "default_warehouse": listings_sql.DEFAULT_WAREHOUSE_SQL,
     "audit_constraints": listings_sql.AUDIT_CONSTRAINTS_SQL,
+    "recalc_order_totals": posting_sql.RECALC_ORDER_TOTALS_SQL,
+    "roll_up_fulfilment": posting_sql.ROLL_UP_FULFILMENT_SQL,
 }
 
 
