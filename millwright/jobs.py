@@ -10,8 +10,10 @@ table versions) write beneath the session's checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millwright.operators import dashboard, kpis, ledger, listings, numbering, posting, quality, reports, snapshots, views
+from millwright.plans import maintenance
 from millwright.sources.tables import load_tables
 
 
@@ -285,3 +287,36 @@ def recalc_order_totals(spark: SparkSession, path: str) -> DataFrame:
 
 def roll_up_fulfilment(spark: SparkSession, path: str) -> DataFrame:
     return posting.roll_up_fulfilment(load_tables(spark, path))
+
+
+# Jobs that write new table versions ------------------------------------------------------------
+
+
+def refresh_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    return maintenance.refresh_snapshots_job(spark, path)
+
+
+def load_base_tables(spark: SparkSession, path: str) -> DataFrame:
+    return maintenance.load_base_tables_job(spark, path)
+
+
+def apply_stock_movements(spark: SparkSession, path: str) -> DataFrame:
+    return maintenance.apply_stock_movements_job(spark, path)
+
+
+def purge_documents_by_year(spark: SparkSession, path: str) -> DataFrame:
+    return maintenance.purge_documents_by_year_job(spark, path)
+
+
+def repair_production_dates(spark: SparkSession, path: str) -> DataFrame:
+    return maintenance.repair_production_dates_job(spark, path)
+
+
+def derive_movements(spark: SparkSession, path: str) -> DataFrame:
+    """Ledger rows for the output posted on production orders, numbered after the last movement id."""
+    t = load_tables(spark, path)
+    rows = ledger.derive_movements(output=ledger.output_rows_from_orders(t.production_order))
+    last_id = t.stock_movement.agg(F.max("movement_id")).first()[0] or 0
+    return ledger.assign_ids(rows.drop("movement_id"), "movement_id", last_id, ["movement_date", "ref_id"]).select(
+        *[c.split()[0] for c in ledger.MOVEMENT_COLUMNS.split(", ")]
+    )

@@ -13,6 +13,7 @@ import pytest
 
 from millwright import jobs
 from millwright.operators import kpis_sql, ledger_sql, listings_sql, posting_sql, snapshots_sql, views_sql
+from millwright.plans import maintenance_sql
 from tests.conftest import data_root
 from tests.oracle import compare, duckdb_over
 
@@ -71,6 +72,11 @@ CASES = {
     "audit_constraints": listings_sql.AUDIT_CONSTRAINTS_SQL,
     "recalc_order_totals": posting_sql.RECALC_ORDER_TOTALS_SQL,
     "roll_up_fulfilment": posting_sql.ROLL_UP_FULFILMENT_SQL,
+    "refresh_snapshots": maintenance_sql.REFRESH_SNAPSHOTS_SQL,
+    "load_base_tables": maintenance_sql.LOAD_BASE_TABLES_SQL,
+    "apply_stock_movements": maintenance_sql.APPLY_STOCK_MOVEMENTS_SQL,
+    "purge_documents_by_year": maintenance_sql.PURGE_DOCUMENTS_BY_YEAR_SQL,
+    "repair_production_dates": maintenance_sql.REPAIR_PRODUCTION_DATES_SQL,
 }
 
 
