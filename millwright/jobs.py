@@ -320,3 +320,8 @@ def derive_movements(spark: SparkSession, path: str) -> DataFrame:
     return ledger.assign_ids(rows.drop("movement_id"), "movement_id", last_id, ["movement_date", "ref_id"]).select(
         *[c.split()[0] for c in ledger.MOVEMENT_COLUMNS.split(", ")]
     )
+
+
+def status_labels(spark: SparkSession, path: str, locale: str = "tr") -> DataFrame:
+    """Every status, movement type and document type in use, with its display label and row count."""
+    return listings.code_labels(load_tables(spark, path), locale)

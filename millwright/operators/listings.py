@@ -198,3 +198,28 @@ def address_directory(partner_address: DataFrame, address: DataFrame, district:
         "partner_id bigint, address_type string, is_primary boolean, address_id bigint, line1 string, postal_code string, "
         "district_name string, town_name string, city_name string",
     )
+
+
+def code_labels(t: Tables, locale: str = "tr") -> DataFrame:
+    """Codes in use per domain with their display label (unknown codes pass through) and row counts."""
+    from millwright.functions.labels import label
+
+    sources = [
+        ("sales_order", t.sales_order.select(F.col("status").alias("code"))),
+        ("purchase_order", t.purchase_order.select(F.col("status").alias("code"))),
+        ("production_order", t.production_order.select(F.col("status").alias("code"))),
+        ("document", t.goods_receipt.select(F.col("status").alias("code"))),
+        ("movement_type", t.stock_movement.select(F.col("movement_type").alias("code"))),
+        ("doc_type", t.sales_order.select(F.lit("SO").alias("code"))),
+        ("doc_type", t.purchase_order.select(F.lit("PO").alias("code"))),
+        ("doc_type", t.production_order.select(F.lit("PRO").alias("code"))),
+        ("doc_type", t.goods_receipt.select(F.lit("GR").alias("code"))),
+    ]
+    parts = []
+    for domain, df in sources:
+        counted = df.groupBy("code").agg(F.count(F.lit(1)).alias("rows"))
+        parts.append(counted.select(F.lit(domain).alias("domain"), "code", label("code", domain, locale).alias("label"), "rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return conform(out, "domain string, code string, label string, rows bigint")
