@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,29 +49,41 @@ def _from_milli(c: str) -> F.Column:
 def fold_key(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Apply one key's movements of this micro-batch in id order, rejecting those that go negative."""
     frames = list(batches)
-    rows = pd.concat(frames, ignore_index=True).drop_duplicates("movement_id").sort_values("movement_id")
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    ids = rows["movement_id"].to_numpy()
+    deltas = rows["delta"].to_numpy()
+    order = np.argsort(ids, kind="stable")
     if state.exists:
         on_hand, reserved, rejected, last_id = state.get
     else:
-        first = rows.iloc[0]
-        on_hand, reserved, rejected, last_id = int(first["open_on_hand"]), int(first["open_reserved"]), 0, -1
+        on_hand, reserved, rejected, last_id = int(rows["open_on_hand"].iat[0]), int(rows["open_reserved"].iat[0]), 0, -1
     rejected_ids = []
-    for movement_id, delta in zip(rows["movement_id"].to_numpy(), rows["delta"].to_numpy()):
+    for i in order:
+        movement_id = int(ids[i])
         if movement_id <= last_id:
             continue
-        last_id = int(movement_id)
-        if on_hand + int(delta) < 0:
+        last_id = movement_id
+        delta = int(deltas[i])
+        if on_hand + delta < 0:
             rejected += 1
-            rejected_ids.append(int(movement_id))
+            rejected_ids.append(movement_id)
         else:
-            on_hand += int(delta)
+            on_hand += delta
     state.update((on_hand, reserved, rejected, last_id))
     warehouse_id, product_id = key
-    out = [{"kind": "state", "warehouse_id": warehouse_id, "product_id": product_id, "on_hand": on_hand,
-            "reserved": reserved, "rejected": rejected, "last_id": last_id, "movement_id": None}]
-    out += [{"kind": "reject", "warehouse_id": warehouse_id, "product_id": product_id, "on_hand": None,
-             "reserved": None, "rejected": None, "last_id": None, "movement_id": m} for m in rejected_ids]
-    yield pd.DataFrame(out, columns=[c.split()[0] for c in OUT_SCHEMA.split(", ")])
+    n = 1 + len(rejected_ids)
+    yield pd.DataFrame(
+        {
+            "kind": ["state"] + ["reject"] * len(rejected_ids),
+            "warehouse_id": [warehouse_id] * n,
+            "product_id": [product_id] * n,
+            "on_hand": [on_hand] + [None] * len(rejected_ids),
+            "reserved": [reserved] + [None] * len(rejected_ids),
+            "rejected": [rejected] + [None] * len(rejected_ids),
+            "last_id": [last_id] + [None] * len(rejected_ids),
+            "movement_id": [None] + rejected_ids,
+        }
+    )
 
 
 def opening_balances(balance: DataFrame) -> DataFrame:
