@@ -29,12 +29,14 @@ def is_live(status: str | Column = "status") -> Column:
     Status text is compared exactly (case and spaces count).
     """
     s = col(status)
-    return F.coalesce(s != F.lit("CANCELLED"), F.lit(False))
+    # written as two plain predicates so Parquet can push both down; never null
+    return s.isNotNull() & (s != F.lit("CANCELLED"))
 
 
 def status_is(value: str, status: str | Column = "status") -> Column:
     """True when the status equals ``value`` exactly; false for a null status."""
-    return F.coalesce(col(status) == F.lit(value), F.lit(False))
+    s = col(status)
+    return s.isNotNull() & (s == F.lit(value))
 
 
 def line_total(quantity: str | Column = "quantity", unit_price: str | Column = "unit_price") -> Column:
