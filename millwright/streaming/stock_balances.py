@@ -3,35 +3,31 @@
 Each movement is applied on arrival, in movement id order: it is rejected
 (and changes nothing) when it would take its (warehouse, product) balance
 below zero, otherwise it is added. Back-dated movements apply on arrival, so
-there is no watermark. The per-key balance lives in Spark's checkpointed
-state store (``applyInPandasWithState``); each micro-batch folds only its own
-rows for a key, so the work per task is bounded by the batch size however hot
-a key is. A repeated movement id is applied once: movements of a key arrive
-in id order, so the state's last applied id filters copies.
-
-Every micro-batch writes the keys it changed and the movements it rejected
-under its batch id, overwriting that batch's folder, so replaying a batch
-after a failure is harmless; the query checkpoint makes a restart resume
-exactly where it stopped.
+there is no watermark. A repeated movement id is applied once: movements of
+a key arrive in id order, so the key's last applied id filters copies.
+
+The per-key state (balance, rejected count, last applied id) is a table
+versioned by micro-batch: batch n reads the state batch n-1 wrote, folds its
+own movements per key and writes state version n and its rejected
+movements, overwriting anything a failed earlier attempt of batch n left.
+The stream's checkpoint records which files each batch read, so a restart
+replays or resumes batches exactly and a replay is harmless. Work per task is
+bounded by the micro-batch size, however hot a key is.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from millwright.functions.columns import QTY_T, conform, zero_if_null
 from millwright.sources.schemas import SCHEMAS
 
 MILLI = 1000
-STATE_SCHEMA = "on_hand bigint, reserved bigint, rejected bigint, last_id bigint"
 OUT_SCHEMA = (
     "kind string, warehouse_id int, product_id bigint, on_hand bigint, reserved bigint, rejected bigint, "
     "last_id bigint, movement_id bigint"
@@ -46,44 +42,43 @@ def _from_milli(c: str) -> F.Column:
     return (F.col(c).cast("decimal(38,0)") / F.lit(MILLI)).cast(QTY_T)
 
 
-def fold_key(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one key's movements of this micro-batch in id order, rejecting those that go negative."""
-    frames = list(batches)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+def fold_bucket(rows: pd.DataFrame) -> pd.DataFrame:
+    """Apply movements key by key in id order; rows are one bucket of keys with their prior state.
+
+    ``rows`` holds the batch's movements with each key's balance, rejected
+    count and last applied id before the batch. Returns the new state of every
+    key in the bucket ('state' rows) and the rejected movement ids ('reject' rows).
+    """
+    rows = rows.sort_values(["warehouse_id", "product_id", "movement_id"], kind="stable")
+    wh = rows["warehouse_id"].to_numpy()
+    pr = rows["product_id"].to_numpy()
     ids = rows["movement_id"].to_numpy()
     deltas = rows["delta"].to_numpy()
-    order = np.argsort(ids, kind="stable")
-    if state.exists:
-        on_hand, reserved, rejected, last_id = state.get
-    else:
-        on_hand, reserved, rejected, last_id = int(rows["open_on_hand"].iat[0]), int(rows["open_reserved"].iat[0]), 0, -1
-    rejected_ids = []
-    for i in order:
-        movement_id = int(ids[i])
-        if movement_id <= last_id:
-            continue
-        last_id = movement_id
-        delta = int(deltas[i])
-        if on_hand + delta < 0:
-            rejected += 1
-            rejected_ids.append(movement_id)
-        else:
-            on_hand += delta
-    state.update((on_hand, reserved, rejected, last_id))
-    warehouse_id, product_id = key
-    n = 1 + len(rejected_ids)
-    yield pd.DataFrame(
-        {
-            "kind": ["state"] + ["reject"] * len(rejected_ids),
-            "warehouse_id": [warehouse_id] * n,
-            "product_id": [product_id] * n,
-            "on_hand": [on_hand] + [None] * len(rejected_ids),
-            "reserved": [reserved] + [None] * len(rejected_ids),
-            "rejected": [rejected] + [None] * len(rejected_ids),
-            "last_id": [last_id] + [None] * len(rejected_ids),
-            "movement_id": [None] + rejected_ids,
-        }
-    )
+    start_on_hand = rows["on_hand"].to_numpy()
+    start_rejected = rows["rejected"].to_numpy()
+    start_last = rows["last_id"].to_numpy()
+    reserved = rows["reserved"].to_numpy()
+    state_rows, reject_rows = [], []
+    i, n = 0, len(rows)
+    while i < n:
+        key = (wh[i], pr[i])
+        on_hand, rejected, last_id = int(start_on_hand[i]), int(start_rejected[i]), int(start_last[i])
+        j = i
+        while j < n and wh[j] == key[0] and pr[j] == key[1]:
+            movement_id = int(ids[j])
+            if movement_id > last_id:
+                last_id = movement_id
+                delta = int(deltas[j])
+                if on_hand + delta < 0:
+                    rejected += 1
+                    reject_rows.append((int(key[0]), int(key[1]), movement_id))
+                else:
+                    on_hand += delta
+            j += 1
+        state_rows.append(("state", int(key[0]), int(key[1]), on_hand, int(reserved[i]), rejected, last_id, None))
+        i = j
+    out = state_rows + [("reject", w, p, None, None, None, None, m) for w, p, m in reject_rows]
+    return pd.DataFrame(out, columns=[c.split()[0] for c in OUT_SCHEMA.split(", ")])
 
 
 def opening_balances(balance: DataFrame) -> DataFrame:
@@ -93,6 +88,18 @@ def opening_balances(balance: DataFrame) -> DataFrame:
     )
 
 
+def opening_state(balance: DataFrame) -> DataFrame:
+    """The state before the first movement: opening balances, nothing rejected, nothing applied."""
+    return opening_balances(balance).select(
+        "warehouse_id", "product_id", F.col("open_on_hand").alias("on_hand"), F.col("open_reserved").alias("reserved"),
+        F.lit(0).cast("long").alias("rejected"), F.lit(-1).cast("long").alias("last_id"),
+    )
+
+
+def _state_path(out_dir: str, batch_id: int) -> str:
+    return os.path.join(out_dir, "state", f"batch={batch_id}")
+
+
 def start_balance_stream(
     spark: SparkSession,
     ledger_dir: str,
@@ -100,68 +107,63 @@ def start_balance_stream(
     out_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
+    buckets: int = 256,
 ) -> StreamingQuery:
-    """Start the stream over ledger files in ``ledger_dir``; runs until the files present are processed."""
+    """Start the stream over ledger files in ``ledger_dir``; runs until the files present are processed.
+
+    Each micro-batch reads the state written by the previous batch (the
+    opening balances before the first), folds its movements per key in id
+    order inside ``buckets`` hash buckets of keys (so the Python work per
+    call covers many keys and at most one batch of rows), then writes the new
+    state and the rejected movements under its batch id.
+    """
     reader = spark.readStream.schema(SCHEMAS["stock_movement"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     movements = reader.parquet(ledger_dir).select(
         "movement_id", "warehouse_id", "product_id", (_to_milli("qty_in") - _to_milli("qty_out")).alias("delta")
     )
-    # stream-static join: each movement carries its key's opening balance
-    with_open = movements.join(opening_balances(balance), ["warehouse_id", "product_id"], "left")
-    with_open = with_open.fillna(0, subset=["open_on_hand", "open_reserved"])
-    folded = with_open.groupBy("warehouse_id", "product_id").applyInPandasWithState(
-        fold_key, OUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.filter(F.col("kind") == "state").drop("kind", "movement_id").write.mode("overwrite").parquet(
-            os.path.join(out_dir, "balances", f"batch={batch_id}")
+    keys = ["warehouse_id", "product_id"]
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        prev = session.read.parquet(_state_path(out_dir, batch_id - 1)) if batch_id > 0 else opening_state(balance)
+        rows = (
+            batch.dropDuplicates(["movement_id"])
+            .join(prev, keys, "left")
+            .fillna(0, subset=["on_hand", "reserved", "rejected"])
+            .fillna(-1, subset=["last_id"])
+        )
+        folded = (
+            rows.groupBy((F.pmod(F.hash(*keys), F.lit(buckets))).alias("_bucket"))
+            .applyInPandas(fold_bucket, OUT_SCHEMA)
+            .checkpoint(eager=True)
         )
-        batch.filter(F.col("kind") == "reject").select("warehouse_id", "product_id", "movement_id").write.mode("overwrite").parquet(
+        touched = folded.filter(F.col("kind") == "state").drop("kind", "movement_id")
+        new_state = prev.join(touched.select(*keys), keys, "left_anti").unionByName(touched)
+        new_state.write.mode("overwrite").parquet(_state_path(out_dir, batch_id))
+        folded.filter(F.col("kind") == "reject").select(*keys, "movement_id").write.mode("overwrite").parquet(
             os.path.join(out_dir, "rejects", f"batch={batch_id}")
         )
-        batch.unpersist()
+        session.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, "latest"))
 
     return (
-        folded.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(write_batch)
+        movements.writeStream.option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(process)
         .trigger(availableNow=True)
         .start()
     )
 
 
 def current_balances(spark: SparkSession, out_dir: str, balance: DataFrame) -> DataFrame:
-    """Balances after everything the stream has processed: latest state per key, opening otherwise."""
-    opening = opening_balances(balance)
-    path = os.path.join(out_dir, "balances")
+    """Balances after everything the stream has processed (the opening balances before any batch)."""
     try:
-        written = spark.read.parquet(path)
+        latest = spark.read.json(os.path.join(out_dir, "latest")).first()["batch_id"]
     except Exception:
-        written = None
-    if written is not None:
-        latest = Window.partitionBy("warehouse_id", "product_id").orderBy(F.col("batch").desc())
-        states = (
-            written.withColumn("_rank", F.row_number().over(latest)).filter(F.col("_rank") == 1).select(
-                "warehouse_id", "product_id", "on_hand", "reserved", "rejected"
-            )
-        )
-        out = opening.join(states, ["warehouse_id", "product_id"], "full_outer")
-    else:
-        out = opening.withColumn("on_hand", F.lit(None).cast("long")).withColumn("reserved", F.lit(None).cast("long")).withColumn(
-            "rejected", F.lit(None).cast("long")
-        )
-    out = out.select(
-        "warehouse_id",
-        "product_id",
-        F.coalesce("on_hand", "open_on_hand", F.lit(0)).alias("on_hand"),
-        F.coalesce("reserved", "open_reserved", F.lit(0)).alias("reserved"),
-        F.coalesce("rejected", F.lit(0)).alias("rejected_movements"),
-    )
-    out = out.select(
-        "warehouse_id", "product_id", _from_milli("on_hand").alias("on_hand_qty"), _from_milli("reserved").alias("reserved_qty"), "rejected_movements"
+        latest = None
+    state = opening_state(balance) if latest is None else spark.read.parquet(_state_path(out_dir, latest))
+    out = state.select(
+        "warehouse_id", "product_id", _from_milli("on_hand").alias("on_hand_qty"), _from_milli("reserved").alias("reserved_qty"),
+        F.col("rejected").alias("rejected_movements"),
     )
     return conform(out, "warehouse_id int, product_id bigint, on_hand_qty decimal(18,3), reserved_qty decimal(18,3), rejected_movements bigint")
