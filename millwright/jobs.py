@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.operators import dashboard, kpis, ledger, listings, numbering, posting, quality, reports, snapshots, views
-from millwright.plans import maintenance
+from millwright.plans import maintenance, postings
+from millwright.session import scratch_path
 from millwright.sources.tables import load_tables
 
 
@@ -149,11 +150,13 @@ def reconcile_inventory(spark: SparkSession, path: str) -> DataFrame:
 
 
 def backfill_document_numbers(spark: SparkSession, path: str) -> DataFrame:
-    return numbering.backfill_document_numbers(load_tables(spark, path))
+    """Number every document and write the numbers back to the document tables."""
+    return postings.run_backfill_numbers(load_tables(spark, path), scratch_path(spark, "numbering"))
 
 
 def rebuild_number_sequences(spark: SparkSession, path: str) -> DataFrame:
-    return numbering.rebuild_number_sequences(load_tables(spark, path))
+    """Rebuild the numbering counters and replace the stored counter table."""
+    return postings.run_rebuild_sequences(load_tables(spark, path), scratch_path(spark, "numbering"))
 
 
 # Listings and profiles ------------------------------------------------------------------
@@ -252,7 +255,9 @@ def audit_constraints(spark: SparkSession, path: str) -> DataFrame:
 
 
 def complete_inventory_grid(spark: SparkSession, path: str) -> DataFrame:
-    return quality.complete_inventory_grid(load_tables(spark, path))
+    """Open zero balances for missing active pairs and append them to the balance table."""
+    t = load_tables(spark, path)
+    return postings.run_append(t, "inventory_balance", quality.complete_inventory_grid(t), scratch_path(spark, "inventory_grid"))
 
 
 def unsold_products(spark: SparkSession, path: str) -> DataFrame:
@@ -281,12 +286,13 @@ def partners_without_address(spark: SparkSession, path: str) -> DataFrame:
 
 
 def recalc_order_totals(spark: SparkSession, path: str) -> DataFrame:
-    t = load_tables(spark, path)
-    return posting.recalc_order_totals(t.sales_order, t.sales_order_item)
+    """Recompute order totals, flag differences and write a sales order version with the new totals."""
+    return postings.run_recalc_totals(load_tables(spark, path), scratch_path(spark, "order_totals"))
 
 
 def roll_up_fulfilment(spark: SparkSession, path: str) -> DataFrame:
-    return posting.roll_up_fulfilment(load_tables(spark, path))
+    """Roll shipped quantities up to order statuses and write the new sales order version."""
+    return postings.run_roll_up(load_tables(spark, path), scratch_path(spark, "fulfilment"))
 
 
 # Jobs that write new table versions ------------------------------------------------------------
