@@ -274,13 +274,6 @@ def active_bom(spark: SparkSession, path: str) -> DataFrame:
     return quality.active_bom(quality.bom_headers_from_orders(t.production_order))
 
 
-def partners_without_address(spark: SparkSession, path: str) -> DataFrame:
-    """Partner roles shown by documents that have no address; no address table is stored yet."""
-    t = load_tables(spark, path)
-    roles = listings.partner_roles_from_documents(t)
-    no_addresses = spark.createDataFrame([], "partner_id bigint")
-    return quality.partners_without_address(roles, no_addresses)
-
 
 # Posting ----------------------------------------------------------------------------------------
 
