@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from millwright.functions.columns import col
 
-DOCUMENTED_PATTERN = r"^([A-Za-z]+)-([A-Za-z]{3})-([0-9]{4})-([0-9]+)$"
-LEGACY_PATTERN = r"^([A-Za-z]+)-([A-Za-z]{3})-([0-9]{3})-([0-9]{4})-([0-9]+)$"
+DOCUMENTED_PATTERN = r"^([A-Z]+)-([A-Z]{3})-([0-9]{4})-([0-9]+)$"
+LEGACY_PATTERN = r"^([A-Z]+)-([A-Z]{3})-([0-9]{3})-([0-9]{4})-([0-9]+)$"
 
 
 def format_doc_number(doc_type: str | Column, branch_code: str | Column, year: str | Column, seq: str | Column) -> Column:

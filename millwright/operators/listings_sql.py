@@ -67,8 +67,8 @@ WHERE year(o.order_date) = 2024 GROUP BY 1
 PARSE_DOCUMENT_NUMBERS_SQL = """
 WITH m AS (
   SELECT sales_order_id, order_number,
-         regexp_full_match(order_number, '[A-Za-z]+-[A-Za-z]{3}-[0-9]{4}-[0-9]+') AS doc,
-         regexp_full_match(order_number, '[A-Za-z]+-[A-Za-z]{3}-[0-9]{3}-[0-9]{4}-[0-9]+') AS leg,
+         regexp_full_match(order_number, '[A-Z]+-[A-Z]{3}-[0-9]{4}-[0-9]+') AS doc,
+         regexp_full_match(order_number, '[A-Z]+-[A-Z]{3}-[0-9]{3}-[0-9]{4}-[0-9]+') AS leg,
          string_split(order_number, '-') AS p
   FROM sales_order WHERE order_number IS NOT NULL
 ), parts AS (
