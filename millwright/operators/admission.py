@@ -36,13 +36,15 @@ def admit_in_order(
     capacity: DataFrame,
     resource_cols: list[str],
     max_rounds: int = 10_000,
+    stats: dict | None = None,
 ) -> DataFrame:
     """Decide requests in ``seq`` order against resource capacities.
 
     ``needs`` has one row per (seq, resource) with a non-negative ``need``; a
     request may need several resources. ``capacity`` has one row per resource
     with ``capacity`` (a missing resource has capacity 0). Requests listed in
-    ``needs`` are decided; returns (seq, accepted).
+    ``needs`` are decided; returns (seq, accepted). ``stats``, when given,
+    receives the number of rounds used.
     """
     spark = needs.sparkSession
     checkpoint_root(spark)
@@ -55,8 +57,10 @@ def admit_in_order(
         .withColumn("state", F.lit("open"))
     )
     rows = slice_rows(rows, resource_cols + ["seq"])
-    for _ in range(max_rounds):
+    for used in range(max_rounds):
         if rows.filter(F.col("state") == "open").isEmpty():
+            if stats is not None:
+                stats["rounds"] = used
             break
         acc = F.when(F.col("state") == "accepted", F.col("need")).otherwise(F.lit(0))
         und = F.when(F.col("state") == "open", F.col("need")).otherwise(F.lit(0))
