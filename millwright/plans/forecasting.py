@@ -128,9 +128,9 @@ def forecast_demand(spark: SparkSession, path: str, params: fc.ModelParams = fc.
     g = fc.demand_grid(demand).checkpoint(eager=True)
     feats = fc.demand_features(g).checkpoint(eager=True)
     rows = fc.training_rows(feats).checkpoint(eager=True)
-    backtest(spark, path, rows, params).write.mode("overwrite").parquet(os.path.join(target, "backtest"))
+    backtest(spark, path, rows, params).write.mode("errorifexists").parquet(os.path.join(target, "backtest"))
     model = fitted_model(spark, path, rows, params)
-    fc.score(fc.test_predictions(model, rows)).write.mode("overwrite").parquet(os.path.join(target, "holdout"))
+    fc.score(fc.test_predictions(model, rows)).write.mode("errorifexists").parquet(os.path.join(target, "holdout"))
     yearly = fc.recursive_forecast(model, feats)
     allocated = fc.allocate_to_branches(yearly, g, branches(load_tables(spark, path)))
     forecast_file = os.path.join(target, "forecast")

@@ -11,7 +11,6 @@ job that fails part-way leaves the current versions untouched.
 from __future__ import annotations
 
 import os
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from millwright.functions.columns import QTY_T, conform, ts_literal
 from millwright.operators import ledger, quality, snapshots
 from millwright.session import scratch_path
-from millwright.sources.files import read_latest, write_table_version
+from millwright.sources.files import new_version_name, publish_version, read_latest, write_table_version
 from millwright.sources.schemas import BASE_TABLES, KEYS
 from millwright.sources.tables import Tables, load_tables, read_table
 
@@ -149,14 +148,14 @@ def purge_documents(t: Tables, year: int, out_root: str) -> DataFrame:
 
 
 def write_version_unpublished(df: DataFrame, root: str) -> str:
-    """Write a version folder without moving the pointer (see ``publish``)."""
-    version = f"v-{uuid.uuid4().hex}"
+    """Write a version folder without publishing it (see ``publish``)."""
+    version = new_version_name()
     df.write.mode("errorifexists").parquet(os.path.join(root, version))
     return version
 
 
 def publish(spark: SparkSession, root: str, version: str) -> None:
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").text(os.path.join(root, "_latest"))
+    publish_version(spark, root, version)
 
 
 def repair_production_dates(t: Tables, out_root: str) -> DataFrame:

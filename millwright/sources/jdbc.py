@@ -56,10 +56,10 @@ def write_table_jdbc(df: DataFrame, url: str, table: str, properties: dict[str,
 
 
 def copy_tables_from_database(spark: SparkSession, url: str, tables: list[str], target: str, properties: dict[str, str] | None = None) -> dict[str, str]:
-    """Copy operating tables to Parquet under ``target`` (``<target>/<table>.parquet``)."""
+    """Copy operating tables to Parquet under a new ``target`` (``<target>/<table>.parquet``)."""
     written = {}
     for name in tables:
         path = f"{target}/{name}.parquet"
-        read_table_jdbc(spark, url, name, properties).write.mode("overwrite").parquet(path)
+        read_table_jdbc(spark, url, name, properties).write.mode("errorifexists").parquet(path)
         written[name] = path
     return written

@@ -3,14 +3,17 @@
 One counter per (document type, branch, year) lives in Spark's checkpointed
 state store. Each micro-batch numbers its documents per counter after the
 counter's last value, in date then id order within the batch, so the numbers
-of a counter are exactly 1..n with no gap or repeat. Each batch's numbers are
-written under its batch id (overwriting on replay) and the query checkpoint
-makes a restart resume without skipping or repeating a number.
+of a counter are exactly 1..n with no gap or repeat. Each attempt of a batch
+writes its numbers to a folder of its own, listed in an append-only index
+when complete (a replayed batch yields the same numbers, and one completed
+attempt per batch is read), and the query checkpoint makes a restart resume
+without skipping or repeating a number.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -58,7 +61,11 @@ def start_numbering_stream(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
+        folder = os.path.join(out_dir, "numbers", f"batch={batch_id}", f"attempt={uuid.uuid4().hex}")
+        batch.write.mode("errorifexists").parquet(folder)
+        batch.sparkSession.createDataFrame([(batch_id, folder)], "batch_id long, folder string").coalesce(1).write.mode("append").json(
+            os.path.join(out_dir, "index")
+        )
 
     return (
         numbered_rows.writeStream.outputMode("update")
@@ -71,6 +78,8 @@ def start_numbering_stream(
 
 def numbered(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every document numbered so far, with its documented number."""
-    rows = spark.read.parquet(out_dir).drop("batch")
+    completed = spark.read.json(os.path.join(out_dir, "index")).groupBy("batch_id").agg(F.max("folder").alias("folder"))
+    folders = [r["folder"] for r in completed.collect()]
+    rows = spark.read.parquet(*folders).select(*[c.split()[0] for c in OUT_SCHEMA.split(", ")])
     out = rows.withColumn("doc_number", format_doc_number("doc_type", "branch_code", "year", "seq"))
     return conform(out, "doc_type string, doc_id bigint, branch_id int, year int, seq int, doc_number string")

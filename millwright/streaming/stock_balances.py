@@ -9,7 +9,8 @@ a key arrive in id order, so the key's last applied id filters copies.
 The per-key state (balance, rejected count, last applied id) is a table
 versioned by micro-batch: batch n reads the state batch n-1 wrote, folds its
 own movements per key and writes state version n and its rejected
-movements, overwriting anything a failed earlier attempt of batch n left.
+movements into folders of its own attempt, listed in an append-only index
+only when complete; nothing is overwritten or deleted.
 The stream's checkpoint records which files each batch read, so a restart
 replays or resumes batches exactly and a replay is harmless. Work per task is
 bounded by the micro-batch size, however hot a key is.
@@ -18,6 +19,7 @@ bounded by the micro-batch size, however hot a key is.
 from __future__ import annotations
 
 import os
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -96,8 +98,26 @@ def opening_state(balance: DataFrame) -> DataFrame:
     )
 
 
-def _state_path(out_dir: str, batch_id: int) -> str:
-    return os.path.join(out_dir, "state", f"batch={batch_id}")
+def _batch_outputs(spark: SparkSession, out_dir: str, batch_id: int) -> tuple[str, str] | None:
+    """Folders (state, rejects) of a completed attempt of ``batch_id``, or None.
+
+    Each attempt of a batch writes to its own folders and is listed in the
+    append-only index only after both writes complete; attempts of one batch
+    read the same input and produce the same rows, so any completed one will do.
+    """
+    index = os.path.join(out_dir, "index")
+    try:
+        row = spark.read.json(index).filter(F.col("batch_id") == batch_id).agg(F.max("state"), F.max("rejects")).first()
+    except Exception:
+        return None
+    return None if row is None or row[0] is None else (row[0], row[1])
+
+
+def _latest_batch(spark: SparkSession, out_dir: str) -> int | None:
+    try:
+        return spark.read.json(os.path.join(out_dir, "index")).agg(F.max("batch_id")).first()[0]
+    except Exception:
+        return None
 
 
 def start_balance_stream(
@@ -127,7 +147,8 @@ def start_balance_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        prev = session.read.parquet(_state_path(out_dir, batch_id - 1)) if batch_id > 0 else opening_state(balance)
+        earlier = _batch_outputs(session, out_dir, batch_id - 1) if batch_id > 0 else None
+        prev = session.read.parquet(earlier[0]) if earlier else opening_state(balance)
         rows = (
             batch.dropDuplicates(["movement_id"])
             .join(prev, keys, "left")
@@ -141,11 +162,14 @@ def start_balance_stream(
         )
         touched = folded.filter(F.col("kind") == "state").drop("kind", "movement_id")
         new_state = prev.join(touched.select(*keys), keys, "left_anti").unionByName(touched)
-        new_state.write.mode("overwrite").parquet(_state_path(out_dir, batch_id))
-        folded.filter(F.col("kind") == "reject").select(*keys, "movement_id").write.mode("overwrite").parquet(
-            os.path.join(out_dir, "rejects", f"batch={batch_id}")
-        )
-        session.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, "latest"))
+        attempt = uuid.uuid4().hex
+        state_dir = os.path.join(out_dir, "state", f"batch={batch_id}", f"attempt={attempt}")
+        rejects_dir = os.path.join(out_dir, "rejects", f"batch={batch_id}", f"attempt={attempt}")
+        new_state.write.mode("errorifexists").parquet(state_dir)
+        folded.filter(F.col("kind") == "reject").select(*keys, "movement_id").write.mode("errorifexists").parquet(rejects_dir)
+        session.createDataFrame([(batch_id, state_dir, rejects_dir)], "batch_id long, state string, rejects string").coalesce(1).write.mode(
+            "append"
+        ).json(os.path.join(out_dir, "index"))
 
     return (
         movements.writeStream.option("checkpointLocation", checkpoint_dir)
@@ -157,11 +181,9 @@ def start_balance_stream(
 
 def current_balances(spark: SparkSession, out_dir: str, balance: DataFrame) -> DataFrame:
     """Balances after everything the stream has processed (the opening balances before any batch)."""
-    try:
-        latest = spark.read.json(os.path.join(out_dir, "latest")).first()["batch_id"]
-    except Exception:
-        latest = None
-    state = opening_state(balance) if latest is None else spark.read.parquet(_state_path(out_dir, latest))
+    latest = _latest_batch(spark, out_dir)
+    outputs = None if latest is None else _batch_outputs(spark, out_dir, latest)
+    state = opening_state(balance) if outputs is None else spark.read.parquet(outputs[0])
     out = state.select(
         "warehouse_id", "product_id", _from_milli("on_hand").alias("on_hand_qty"), _from_milli("reserved").alias("reserved_qty"),
         F.col("rejected").alias("rejected_movements"),
