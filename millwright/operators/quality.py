@@ -34,7 +34,12 @@ def duplicate_keys(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     present = F.col(keys[0]).isNotNull()
     for k in keys[1:]:
         present = present & F.col(k).isNotNull()
-    return df.filter(present).distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    keyed = df.filter(present)
+    # only keys stored more than once can be violations: find them with a key-only
+    # partial aggregate, so whole rows are compared just for those keys
+    repeated = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > 1).select(*keys)
+    candidates = keyed.join(repeated, list(keys), "left_semi")
+    return candidates.distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
 
 
 def _orphans(child: DataFrame, ref: str, parent: DataFrame, parent_key: str, keys: tuple[str, ...]) -> DataFrame:

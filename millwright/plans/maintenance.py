@@ -62,16 +62,23 @@ def clean_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """
     df = read_table(spark, base, name, verify=True)
     keys = list(KEYS[name])
-    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(k).isNull()
-    per_key = rows.filter(~null_key).groupBy(*keys).agg(F.count(F.lit(1)).alias("_distinct"))
-    flagged = rows.join(per_key, keys, "left").withColumn(
+    # a key-only partial aggregate finds the keys stored more than once (few, so
+    # adaptive execution broadcasts them); only their rows and rows with a null
+    # key are compared column by column, the rest pass through unshuffled
+    keyed = df.filter(~null_key)
+    repeated = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_stored")).filter(F.col("_stored") > 1).select(*keys)
+    single = keyed.join(repeated, keys, "left_anti").withColumn("_copies", F.lit(1).cast("long"))
+    multi = keyed.join(repeated, keys, "left_semi").unionByName(df.filter(null_key))
+    grouped = multi.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_key = grouped.filter(~null_key).groupBy(*keys).agg(F.count(F.lit(1)).alias("_distinct"))
+    flagged_multi = grouped.join(per_key, keys, "left").withColumn(
         "_reason",
         F.when(null_key, F.lit("null_key")).when(F.col("_distinct") > 1, F.lit("conflicting_key")),
-    )
-    return flagged.drop("_distinct")
+    ).drop("_distinct")
+    return single.withColumn("_reason", F.lit(None).cast("string")).unionByName(flagged_multi)
 
 
 def load_base_tables(spark: SparkSession, base: str, out_root: str) -> DataFrame:
