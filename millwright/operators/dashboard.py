@@ -70,8 +70,8 @@ def sales_month_over_month(t: Tables) -> DataFrame:
 
 
 def _with_share(df: DataFrame, measure: str, name: str = "share_pct") -> DataFrame:
-    total = df.agg(F.sum(measure).alias("_total"))
-    return df.crossJoin(F.broadcast(total)).withColumn(name, pct_count(measure, "_total"))
+    total = df.agg(F.sum(measure)).scalar()
+    return df.withColumn(name, pct_count(measure, total))
 
 
 def purchase_status_funnel(t: Tables) -> DataFrame:
@@ -172,9 +172,9 @@ def product_revenue_share(t: Tables) -> DataFrame:
         .groupBy("product_id", "product_name")
         .agg(F.coalesce(F.sum(line_total()), F.lit(0).cast(MONEY_T)).alias("revenue"))
     )
-    total = per.agg(F.sum("revenue").alias("_total"))
-    out = per.crossJoin(F.broadcast(total)).withColumn(
+    total = per.agg(F.sum("revenue")).scalar()
+    out = per.withColumn(
         "share_pct",
-        F.when(F.col("_total") != 0, F.col("revenue").cast("double") * 100.0 / F.col("_total").cast("double")),
+        F.when(total != 0, F.col("revenue").cast("double") * 100.0 / total.cast("double")),
     )
     return conform(out, "product_id bigint, product_name string, revenue decimal(18,4), share_pct double")

@@ -28,9 +28,9 @@ SHIPMENT_ITEM_COLUMNS = "shipment_item_id bigint, shipment_id bigint, line_no in
 
 def _new_ids(accepted: DataFrame, existing_ids: DataFrame, id_col: str) -> DataFrame:
     """Ids after the largest stored one, in seq order."""
-    base = existing_ids.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_base"))
+    base = existing_ids.agg(F.coalesce(F.max(id_col), F.lit(0))).scalar()
     ranked = global_row_number(accepted, ["seq"], "_rank")
-    return ranked.crossJoin(F.broadcast(base)).withColumn(id_col, F.col("_base") + F.col("_rank")).drop("_base", "_rank")
+    return ranked.withColumn(id_col, base + F.col("_rank")).drop("_rank")
 
 
 def _first_use(candidates: DataFrame, key: str) -> DataFrame:

@@ -213,9 +213,9 @@ def score(scored: DataFrame, actual: str = "actual", prediction: str = "predicti
     """MAE, RMSE, R squared, MAPE, accuracy and means on rows with a positive actual (one row)."""
     pos = scored.filter(F.col(actual) > 0)
     a, p = F.col(actual), F.col(prediction)
-    mean_a = pos.agg(F.avg(actual).alias("_mean"))
+    mean_a = pos.agg(F.avg(actual)).scalar()
     out = (
-        pos.crossJoin(F.broadcast(mean_a))
+        pos.withColumn("_mean", mean_a)
         .agg(
             F.count(F.lit(1)).alias("n_scored"),
             F.avg(F.abs(a - p)).alias("mae"),
@@ -346,11 +346,11 @@ def allocate_to_branches(forecast: DataFrame, grid: DataFrame, branch: DataFrame
 def forecast_summaries(allocated: DataFrame, top: int = 10) -> DataFrame:
     """Top products for the year, totals per branch with shares, and totals per month."""
     per_pm = allocated.select("product_id", "month", "forecast_total").dropDuplicates(["product_id", "month"])
-    grand = per_pm.agg(F.sum("forecast_total").alias("_g"))
-    grand_branch = allocated.agg(F.sum("forecast_branch").alias("_g"))
+    grand = per_pm.agg(F.sum("forecast_total")).scalar()
+    grand_branch = allocated.agg(F.sum("forecast_branch")).scalar()
 
-    def share(df: DataFrame, g: DataFrame) -> DataFrame:
-        return df.crossJoin(F.broadcast(g)).withColumn("share_pct", F.when(F.col("_g") != 0, 100 * F.col("total") / F.col("_g"))).drop("_g")
+    def share(df: DataFrame, g: Column) -> DataFrame:
+        return df.withColumn("share_pct", F.when(g != 0, 100 * F.col("total") / g))
 
     products = (
         per_pm.groupBy("product_id")

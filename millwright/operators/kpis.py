@@ -27,6 +27,7 @@ from millwright.functions.columns import (
     ts_literal,
     zero_if_null,
 )
+from millwright.functions.frames import one_row
 from millwright.operators.views import branches
 from millwright.sources.tables import Tables
 
@@ -82,7 +83,7 @@ def kpi_summary(t: Tables) -> DataFrame:
         )
         .select(mean_days("days", "n").alias("avg_days_to_receipt"))
     )
-    out = so.crossJoin(po).crossJoin(pr).crossJoin(st).crossJoin(lead)
+    out = one_row(t.spark, so, po, pr, st, lead)
     return conform(
         out,
         "sales_live bigint, sales_shipped bigint, sales_shipped_amount decimal(18,4), sales_open bigint, "
@@ -105,7 +106,7 @@ def operations_kpis(t: Tables) -> DataFrame:
     )
     pa = t.partner.agg(count_if(F.col("is_active") == F.lit(True)).alias("active_partners"))
     pd_ = t.product.agg(count_if(F.col("is_active") == F.lit(True)).alias("active_products"))
-    out = po.crossJoin(so).crossJoin(pr).crossJoin(bal).crossJoin(pa).crossJoin(pd_)
+    out = one_row(t.spark, po, so, pr, bal, pa, pd_)
     return conform(
         out,
         "purchase_approved bigint, sales_open bigint, production_in_progress bigint, products_in_stock bigint, "

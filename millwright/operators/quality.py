@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import QTY_T, conform, ts_literal, year_range
+from millwright.functions.frames import one_row
 from millwright.operators.views import warehouses
 from millwright.sources.schemas import KEYS
 from millwright.sources.tables import Tables
@@ -101,17 +102,18 @@ def repair_production_dates(
 def complete_inventory_grid(t: Tables, as_of: str = "2025-01-01 00:00:00") -> DataFrame:
     """A zero balance for every active warehouse and active product pair that has none.
 
-    The result is by definition every missing pair, so it is a cross product
-    of active products with active warehouses. Warehouses are a fixed-size
-    dimension; their count is checked before they are broadcast, so the
-    product side is never shuffled.
+    The result is by definition every missing pair: each active product row
+    is expanded with the list of active warehouse ids. Warehouses are a
+    fixed-size dimension; their count is checked before the id list is built,
+    so the product side is read once and never shuffled for the expansion.
     """
     active_wh = warehouses(t).filter(F.col("is_active") == F.lit(True)).select("warehouse_id")
     n_wh = active_wh.count()
     if n_wh > MAX_BROADCAST_WAREHOUSES:
-        raise ValueError(f"{n_wh} active warehouses exceed the broadcast bound {MAX_BROADCAST_WAREHOUSES}")
+        raise ValueError(f"{n_wh} active warehouses exceed the bound {MAX_BROADCAST_WAREHOUSES}")
+    ids = sorted(r["warehouse_id"] for r in active_wh.collect())
     active_products = t.product.filter(F.col("is_active") == F.lit(True)).select("product_id")
-    grid = active_products.crossJoin(F.broadcast(active_wh))
+    grid = active_products.select("product_id", F.explode(F.array(*[F.lit(i).cast("int") for i in ids])).alias("warehouse_id"))
     missing = grid.join(t.inventory_balance.select("warehouse_id", "product_id"), ["warehouse_id", "product_id"], "left_anti")
     out = missing.select(
         "warehouse_id",
@@ -240,7 +242,7 @@ def purge_counts(t: Tables, year: int = 2022) -> DataFrame:
     for name, (deleted, kept) in purge_split(t, year).items():
         d = deleted.agg(F.count(F.lit(1)).alias("rows_deleted"))
         k = kept.agg(F.count(F.lit(1)).alias("rows_kept"))
-        parts.append(d.crossJoin(k).withColumn("table_name", F.lit(name)))
+        parts.append(one_row(t.spark, d, k).withColumn("table_name", F.lit(name)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
