@@ -324,3 +324,10 @@ def derive_movements(spark: SparkSession, path: str) -> DataFrame:
 def status_labels(spark: SparkSession, path: str, locale: str = "tr") -> DataFrame:
     """Every status, movement type and document type in use, with its display label and row count."""
     return listings.code_labels(load_tables(spark, path), locale)
+
+
+def calendar(spark: SparkSession, path: str) -> DataFrame:
+    """Calendar dimension covering every day from the first to the last stored ledger movement."""
+    from millwright.operators import masterdata
+
+    return masterdata.calendar_for(load_tables(spark, path).stock_movement, "movement_date")
