@@ -382,3 +382,95 @@ def post_goods_receipts(
         "goods_receipt": new_receipts,
         "order_status": status,
     }
+
+
+RECEIPT_COLUMNS = "receipt_id bigint, purchase_order_id bigint, warehouse_id int, receipt_number string, receipt_date timestamp_ntz, status string"
+RECEIPT_ITEM_COLUMNS = "receipt_item_id bigint, receipt_id bigint, purchase_order_item_id bigint, product_id bigint, quantity decimal(18,3)"
+RECEIVABLE = ("APPROVED", "PARTIALLY_RECEIVED")
+
+
+def create_receipts(purchase_orders: DataFrame, warehouses: DataFrame, receipts: DataFrame, requests: DataFrame, as_of: str) -> tuple[DataFrame, DataFrame]:
+    """Create DRAFT goods receipts (requests: seq, purchase_order_id, warehouse_id, number, [receipt_date]).
+
+    Checks: order_not_found, order_not_receivable (not APPROVED or
+    PARTIALLY_RECEIVED), warehouse_inactive, number_blank, number_used.
+    """
+    heads = purchase_orders.select("purchase_order_id", F.col("status").alias("_status"), F.lit(True).alias("_order")).dropDuplicates(["purchase_order_id"])
+    active = warehouses.filter(F.col("is_active") == F.lit(True)).select("warehouse_id", F.lit(True).alias("_wh"))
+    used = receipts.select(F.col("receipt_number").alias("_number")).distinct().withColumn("_stored", F.lit(True))
+    req = requests.withColumn("_number", F.trim(F.col("number"))).join(heads, "purchase_order_id", "left").join(active, "warehouse_id", "left").join(used, "_number", "left")
+    base_checks = [
+        (F.col("_order").isNull(), "order_not_found"),
+        (~F.coalesce(F.col("_status").isin(*RECEIVABLE), F.lit(False)), "order_not_receivable"),
+        (F.col("_wh").isNull(), "warehouse_inactive"),
+        (F.col("_number").isNull() | (F.col("_number") == ""), "number_blank"),
+        (F.coalesce(F.col("_stored"), F.lit(False)), "number_used"),
+    ]
+    req = req.withColumn("_pre", first_failure(base_checks)).checkpoint(eager=True)
+    req = req.join(_first_use(req.filter(F.col("_pre").isNull()), "_number"), "_number", "left")
+    taken = F.coalesce(F.col("_first_seq") < F.col("seq"), F.lit(False))
+    req = req.withColumn("reason", first_failure(base_checks + [(taken, "number_used")])).withColumn("accepted", F.col("reason").isNull())
+    accepted = req.filter("accepted")
+    if "receipt_date" not in accepted.columns:
+        accepted = accepted.withColumn("receipt_date", ts_literal(as_of))
+    new = _new_ids(accepted, receipts.select("receipt_id"), "receipt_id").select(
+        "receipt_id", "purchase_order_id", "warehouse_id", F.col("_number").alias("receipt_number"),
+        F.coalesce(F.col("receipt_date"), ts_literal(as_of)).alias("receipt_date"), F.lit("DRAFT").alias("status"),
+    )
+    return req.select("seq", "accepted", "reason"), conform(new, RECEIPT_COLUMNS)
+
+
+def add_receipt_items(po_items: DataFrame, receipts: DataFrame, receipt_items: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add lines to DRAFT receipts (requests: seq, receipt_id, purchase_order_item_id, qty).
+
+    Checks in order: qty_not_positive, receipt_not_found, receipt_not_draft,
+    item_not_found, item_not_on_order, exceeds_open (received + already on
+    DRAFT receipts + earlier accepted requests + qty above ordered).
+    """
+    rc = receipts.select("receipt_id", "purchase_order_id", F.col("status").alias("_rc_status"), F.lit(True).alias("_rc")).dropDuplicates(["receipt_id"])
+    it = po_items.select(
+        "purchase_order_item_id", F.col("purchase_order_id").alias("_item_order"), "product_id",
+        zero_if_null("quantity", QTY_T).alias("_ordered"), zero_if_null("received_qty", QTY_T).alias("_received"), F.lit(True).alias("_item"),
+    ).dropDuplicates(["purchase_order_item_id"])
+    draft_lines = receipt_items.join(receipts.filter(F.col("status") == "DRAFT").select("receipt_id"), "receipt_id", "left_semi")
+    pending = draft_lines.groupBy("purchase_order_item_id").agg(F.sum("quantity").alias("_pending"))
+    req = requests.join(rc, "receipt_id", "left").join(it, "purchase_order_item_id", "left").join(pending, "purchase_order_item_id", "left")
+    pre_checks = [
+        (F.col("qty").isNull() | (F.col("qty") <= 0), "qty_not_positive"),
+        (F.col("_rc").isNull(), "receipt_not_found"),
+        (F.coalesce(F.col("_rc_status") != "DRAFT", F.lit(True)), "receipt_not_draft"),
+        (F.col("_item").isNull(), "item_not_found"),
+        (F.coalesce(F.col("_item_order") != F.col("purchase_order_id"), F.lit(True)), "item_not_on_order"),
+    ]
+    req = req.withColumn("_pre", first_failure(pre_checks)).checkpoint(eager=True)
+    needs = req.filter(F.col("_pre").isNull()).select("seq", "purchase_order_item_id", F.col("qty").alias("need"))
+    capacity = req.select(
+        "purchase_order_item_id", (F.col("_ordered") - F.col("_received") - zero_if_null("_pending", QTY_T)).alias("capacity")
+    ).dropDuplicates(["purchase_order_item_id"])
+    admitted = admit_in_order(needs, capacity, ["purchase_order_item_id"])
+    decided = req.join(admitted, "seq", "left").withColumn(
+        "reason", F.when(F.col("_pre").isNull() & ~F.coalesce(F.col("accepted"), F.lit(True)), F.lit("exceeds_open")).otherwise(F.col("_pre"))
+    ).withColumn("accepted", F.col("reason").isNull())
+    accepted = decided.filter("accepted").select("seq", "receipt_id", "purchase_order_item_id", "product_id", F.col("qty").cast(QTY_T).alias("quantity"))
+    new_lines = _new_ids(accepted, receipt_items.select("receipt_item_id"), "receipt_item_id")
+    return decided.select("seq", "accepted", "reason"), conform(new_lines, RECEIPT_ITEM_COLUMNS)
+
+
+def shipment_lines(shipments: DataFrame, shipment_items: DataFrame, orders: DataFrame, partners: DataFrame, branches: DataFrame) -> DataFrame:
+    """One row per shipment line with customer, optional carrier, the order's branch and order-to-ship days."""
+    customer = partners.select(F.col("partner_id").alias("customer_id"), F.col("partner_name").alias("customer_name"))
+    carrier = partners.select(F.col("partner_id").alias("carrier_id"), F.col("partner_name").alias("carrier_name"))
+    heads = orders.select("sales_order_id", "branch_id", "order_number", "order_date")
+    out = (
+        shipment_items.join(shipments, "shipment_id")
+        .join(heads, "sales_order_id")
+        .join(customer, "customer_id")
+        .join(carrier, "carrier_id", "left")
+        .join(F.broadcast(branches.select("branch_id", "branch_code")), "branch_id")
+        .withColumn("days_to_ship", F.datediff(F.to_date("shipment_date"), F.to_date("order_date")))
+    )
+    return conform(
+        out,
+        "shipment_id bigint, shipment_number string, line_no int, sales_order_id bigint, order_number string, customer_name string, "
+        "carrier_name string, branch_code string, warehouse_id int, product_id bigint, quantity decimal(18,3), status string, days_to_ship int",
+    )

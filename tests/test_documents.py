@@ -96,3 +96,23 @@ def test_post_shipments_equals_one_by_one_posting(spark):
     out = documents.post_shipments(orders_df, items_df, bal_df, sh_df, ln_df, req, AS_OF)
     got = {r["shipment_id"]: r["reason"] for r in out["decisions"].collect()}
     assert got == _fold_shipments(shipments, lines, ordered, shipped, on_hand)
+
+
+def test_receipt_lines_never_exceed_the_open_quantity(spark):
+    po_items = spark.createDataFrame(
+        [(1, 100, 7, Decimal(10), Decimal(2)), (2, 100, 8, Decimal(5), Decimal(0)), (3, 200, 7, Decimal(4), Decimal(0))],
+        "purchase_order_item_id bigint, purchase_order_id bigint, product_id bigint, quantity decimal(18,3), received_qty decimal(18,3)",
+    )
+    receipts = spark.createDataFrame(
+        [(50, 100, 1, "GR1", None, "DRAFT"), (51, 100, 1, "GR2", None, "POSTED"), (52, 100, 1, "GR3", None, "DRAFT")], documents.RECEIPT_COLUMNS
+    )
+    lines = spark.createDataFrame([(1, 52, 1, 7, Decimal(3))], documents.RECEIPT_ITEM_COLUMNS)
+    requests = spark.createDataFrame(
+        [(1, 50, 1, Decimal(4)), (2, 50, 1, Decimal(2)), (3, 50, 1, Decimal(1)), (4, 51, 2, Decimal(1)), (5, 50, 3, Decimal(1)), (6, 50, 2, Decimal(0))],
+        "seq bigint, receipt_id bigint, purchase_order_item_id bigint, qty decimal(18,3)",
+    )
+    decisions, new = documents.add_receipt_items(po_items, receipts, lines, requests)
+    got = {r["seq"]: r["reason"] for r in decisions.collect()}
+    # item 1: ordered 10, received 2, 3 pending on a draft receipt -> 5 open
+    assert got == {1: None, 2: "exceeds_open", 3: None, 4: "receipt_not_draft", 5: "item_not_on_order", 6: "qty_not_positive"}
+    assert sorted(r["receipt_item_id"] for r in new.collect()) == [2, 3]
