@@ -18,9 +18,16 @@ DOCUMENTED_PATTERN = r"^([A-Z]+)-([A-Z]{3})-([0-9]{4})-([0-9]+)$"
 LEGACY_PATTERN = r"^([A-Z]+)-([A-Z]{3})-([0-9]{3})-([0-9]{4})-([0-9]+)$"
 
 
-def format_doc_number(doc_type: str | Column, branch_code: str | Column, year: str | Column, seq: str | Column) -> Column:
-    """TYPE-BBB-YYYY-SEQ with SEQ zero-padded to five digits (longer stays whole)."""
-    return F.format_string("%s-%s-%d-%05d", col(doc_type), F.substring(col(branch_code), 1, 3), col(year), col(seq))
+def format_doc_number(
+    doc_type: str | Column, branch_code: str | Column, year: str | Column, seq: str | Column, whole_code: bool = False
+) -> Column:
+    """TYPE-BBB-YYYY-SEQ with SEQ zero-padded to five digits (longer stays whole).
+
+    ``whole_code`` gives the legacy form with the whole branch code
+    (TYPE-BBB-NNN-YYYY-SEQ), as older documents carry it.
+    """
+    branch = col(branch_code) if whole_code else F.substring(col(branch_code), 1, 3)
+    return F.format_string("%s-%s-%d-%05d", col(doc_type), branch, col(year), col(seq))
 
 
 def parse_doc_number(number: str | Column) -> dict[str, Column]:

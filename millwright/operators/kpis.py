@@ -176,10 +176,31 @@ def _rfm(orders: DataFrame, as_of: str) -> DataFrame:
     )
 
 
-def customer_analysis(t: Tables, as_of: str = AS_OF) -> DataFrame:
-    """Per customer over live orders having lines: revenue at order grain, products bought, recency, segment."""
+def customer_analysis(t: Tables, as_of: str = AS_OF, compat: bool = False) -> DataFrame:
+    """Per customer over live orders having lines: revenue at order grain, products bought, recency, segment.
+
+    ``compat`` reproduces the line-weighted figures of the original report,
+    which summed each order's total once per line: revenue is weighted by the
+    order's line count and the mean order is the line-weighted mean.
+    """
     orders = customer_orders(t, with_lines_only=True)
     rfm = _rfm(orders, as_of)
+    if compat:
+        lines = t.sales_order_item.groupBy("sales_order_id").agg(F.count(F.lit(1)).alias("_lines"))
+        weighted = (
+            orders.join(lines, "sales_order_id")
+            .groupBy("customer_id")
+            .agg(
+                F.coalesce(F.sum(F.col("total_amount") * F.col("_lines")), F.lit(0)).cast(MONEY_T).alias("_revenue"),
+                F.sum(F.when(F.col("total_amount").isNotNull(), F.col("_lines"))).alias("_weight"),
+            )
+        )
+        rfm = (
+            rfm.join(weighted, "customer_id", "left")
+            .withColumn("revenue", F.col("_revenue"))
+            .withColumn("avg_order", F.round(F.col("_revenue") / F.col("_weight"), 2))
+            .drop("_revenue", "_weight")
+        )
     products = (
         t.sales_order_item.select("sales_order_id", "product_id")
         .join(orders.select("sales_order_id", "customer_id"), "sales_order_id")
@@ -226,8 +247,15 @@ def customer_rfm(
     )
 
 
-def branch_summary(t: Tables) -> DataFrame:
-    """Every branch, idle ones included: live sales, shipped sales, live purchases and production, profit."""
+def branch_summary(t: Tables, compat: bool = False) -> DataFrame:
+    """Every branch, idle ones included: live sales, shipped sales, live purchases and production, profit.
+
+    ``compat`` reproduces the original report, which joined sales, purchases
+    and production per branch before summing, so every count and sum is
+    multiplied by the other two tables' counts (at least 1 each). The
+    multiplication is applied to the per-branch aggregates; the product of
+    the three tables is never built.
+    """
     sales = (
         t.sales_order.filter(F.col("branch_id").isNotNull())
         .groupBy("branch_id")
@@ -262,6 +290,20 @@ def branch_summary(t: Tables) -> DataFrame:
         ("production_orders", "bigint"),
     ]:
         out = out.withColumn(c, zero_if_null(c, dtype))
+    if compat:
+        s = F.greatest(F.col("sales_orders"), F.lit(1))
+        p = F.greatest(F.col("purchase_orders"), F.lit(1))
+        m = F.greatest(F.col("production_orders"), F.lit(1))
+        out = out.withColumns(
+            {
+                "sales_orders": F.col("sales_orders") * p * m,
+                "sales_amount": F.col("sales_amount") * p * m,
+                "shipped_amount": F.col("shipped_amount") * p * m,
+                "purchase_orders": F.col("purchase_orders") * s * m,
+                "purchase_amount": F.col("purchase_amount") * s * m,
+                "production_orders": F.col("production_orders") * s * p,
+            }
+        )
     out = out.withColumn("estimated_profit", F.col("sales_amount") - F.col("purchase_amount"))
     return conform(
         out,

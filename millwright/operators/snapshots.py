@@ -40,18 +40,29 @@ def _month_keys(ts: str) -> list:
     return [F.year(ts).alias("year"), F.month(ts).alias("month"), F.quarter(ts).alias("quarter")]
 
 
-def monthly_sales(t: Tables, refreshed_at: str = REFRESHED_AT) -> DataFrame:
-    """Order counts by status, live amount and quantity, mean order and distinct customers and products."""
+def monthly_sales(t: Tables, refreshed_at: str = REFRESHED_AT, compat: bool = False) -> DataFrame:
+    """Order counts by status, live amount and quantity, mean order and distinct customers and products.
+
+    ``compat`` reproduces the original snapshot, which counted shipped and
+    cancelled orders and summed order totals once per line: each order is
+    weighted by max(1, its line count).
+    """
     orders = _known_branch(t.sales_order, t).select(
         "sales_order_id", "branch_id", "customer_id", "status", "total_amount", *_month_keys("order_date")
     )
+    if compat:
+        line_counts = t.sales_order_item.groupBy("sales_order_id").agg(F.count(F.lit(1)).alias("_lines"))
+        header_rows = orders.join(line_counts, "sales_order_id", "left").withColumn("_w", F.greatest(zero_if_null("_lines"), F.lit(1)))
+    else:
+        header_rows = orders.withColumn("_w", F.lit(1))
+    w = F.col("_w")
     keys = ["year", "month", "quarter", "branch_id"]
-    header = orders.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        count_if(status_is("SHIPPED")).alias("shipped_orders"),
-        count_if(status_is("CANCELLED")).alias("cancelled_orders"),
-        F.coalesce(F.sum(F.when(is_live(), F.col("total_amount"))), F.lit(0).cast(MONEY_T)).alias("amount"),
-        count_if(is_live()).alias("live_orders"),
+    header = header_rows.groupBy(*keys).agg(
+        F.sum(w).alias("total_orders"),
+        F.coalesce(F.sum(F.when(status_is("SHIPPED"), w)), F.lit(0)).alias("shipped_orders"),
+        F.coalesce(F.sum(F.when(status_is("CANCELLED"), w)), F.lit(0)).alias("cancelled_orders"),
+        F.coalesce(F.sum(F.when(is_live(), F.col("total_amount") * w)), F.lit(0).cast(MONEY_T)).alias("amount"),
+        F.coalesce(F.sum(F.when(is_live(), w)), F.lit(0)).alias("live_orders"),
         F.countDistinct(F.when(is_live(), F.col("customer_id"))).alias("distinct_customers"),
     )
     lines = (

@@ -93,3 +93,33 @@ def test_apply_movements_opens_new_keys_with_zero_reserved(spark):
     assert got == {(1, 1): (Decimal("8"), Decimal("2")), (1, 2): (Decimal("-1"), None), (2, 9): (Decimal("4"), Decimal("0"))}
     violations = ledger.negative_stock_violations(balance, moves).collect()
     assert [(r["warehouse_id"], r["product_id"], r["resulting_qty"]) for r in violations] == [(1, 2, Decimal("-1"))]
+
+
+def test_compat_modes_weight_by_line_count(spark, sf_small):
+    from millwright.operators import kpis, snapshots
+    from millwright.sources.tables import load_tables
+
+    t = load_tables(spark, sf_small)
+    exact = {r["customer_id"]: r for r in kpis.customer_analysis(t).collect()}
+    compat = {r["customer_id"]: r for r in kpis.customer_analysis(t, compat=True).collect()}
+    assert exact.keys() == compat.keys()
+    assert all(compat[k]["revenue"] >= exact[k]["revenue"] for k in exact)
+    assert any(compat[k]["revenue"] > exact[k]["revenue"] for k in exact)
+    branch = {r["branch_id"]: r for r in kpis.branch_summary(t).collect()}
+    branch_compat = {r["branch_id"]: r for r in kpis.branch_summary(t, compat=True).collect()}
+    for b, r in branch.items():
+        p, m = max(r["purchase_orders"], 1), max(r["production_orders"], 1)
+        assert branch_compat[b]["sales_amount"] == r["sales_amount"] * p * m
+    monthly = {(r["year"], r["month"], r["branch_id"]): r for r in snapshots.monthly_sales(t).collect()}
+    monthly_compat = {(r["year"], r["month"], r["branch_id"]): r for r in snapshots.monthly_sales(t, compat=True).collect()}
+    for k, r in monthly.items():
+        assert monthly_compat[k]["total_orders"] >= r["total_orders"]
+        assert monthly_compat[k]["live_quantity"] == r["live_quantity"]
+
+
+def test_legacy_number_form_keeps_the_whole_branch_code(spark):
+    one = spark.createDataFrame([("SO", "KRV-001", 2024, 7)], "t string, b string, y int, s int")
+    got = one.select(format_doc_number("t", "b", "y", "s", whole_code=True).alias("n")).first()[0]
+    assert got == "SO-KRV-001-2024-00007"
+    parts = parse_doc_number(F.lit(got))
+    assert one.select(parts["form"], parts["canonical"]).first() == ("legacy", "SO-KRV-2024-00007")
