@@ -64,7 +64,14 @@ def admit_in_order(
             break
         acc = F.when(F.col("state") == "accepted", F.col("need")).otherwise(F.lit(0))
         und = F.when(F.col("state") == "open", F.col("need")).otherwise(F.lit(0))
-        live = rows.filter(F.col("state") != "rejected").withColumn("acc_need", acc).withColumn("und_need", und)
+        # only resources that still have undecided requests need new running sums
+        contested = rows.filter(F.col("state") == "open").select(*resource_cols).distinct()
+        live = (
+            rows.filter(F.col("state") != "rejected")
+            .join(contested, resource_cols, "left_semi")
+            .withColumn("acc_need", acc)
+            .withColumn("und_need", und)
+        )
         sums = running_sums_in_slices(
             live, resource_cols, ["seq"], {"acc_before": "acc_need", "und_before": "und_need"}, inclusive=False
         )

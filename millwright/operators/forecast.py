@@ -187,7 +187,7 @@ def fit_demand_model(train: DataFrame, params: ModelParams = ModelParams()) -> M
         minInstancesPerNode=params.min_rows_per_leaf,
         seed=params.seed,
         maxBins=64,
-        cacheNodeIds=True,
+        cacheNodeIds=False,
         checkpointInterval=20,
     )
     data = assemble(train).select("features", F.col("quantity").cast("double").alias("quantity")).persist()
