@@ -35,12 +35,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    jobs that cut lineage or stage intermediate tables write beneath it.
+    jobs that cut lineage or stage intermediate tables write beneath it. When
+    neither is set, a folder under ``spark.sql.warehouse.dir`` is used.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        # no checkpoint folder named: fall back to the session's table store,
+        # which the cluster configures as shared storage
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = os.path.join(warehouse, "_millwright_checkpoints")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root
