@@ -27,9 +27,10 @@ _SLICE = "_slice"
 def _sliced(df: DataFrame, keys: list[str], slices: int | None) -> DataFrame:
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys).withColumn(_SLICE, F.spark_partition_id())
-    return ranged.checkpoint(eager=True)
+    # without an explicit count, adaptive execution sizes the slices to the data
+    # (it only merges neighbouring ranges, so each slice stays one contiguous range)
+    ranged = df.repartitionByRange(slices, *keys) if slices else df.repartitionByRange(*keys)
+    return ranged.withColumn(_SLICE, F.spark_partition_id()).checkpoint(eager=True)
 
 
 def _offsets(stats: DataFrame, group_cols: list[str], measure: str) -> DataFrame:
@@ -68,9 +69,9 @@ def rank_desc(df: DataFrame, value: str, name: str, slices: int | None = None) -
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.col(value).desc()
-    sliced = df.repartitionByRange(n, order).withColumn(_SLICE, F.spark_partition_id()).checkpoint(eager=True)
+    ranged = df.repartitionByRange(slices, order) if slices else df.repartitionByRange(order)
+    sliced = ranged.withColumn(_SLICE, F.spark_partition_id()).checkpoint(eager=True)
     counts = sliced.groupBy(_SLICE).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     # one row per slice: this window runs over a few hundred rows at most
