@@ -85,6 +85,15 @@ def table_counts(t: Tables) -> DataFrame:
     return conform(out, "table_name string, year int, rows bigint")
 
 
+def table_counts_wide(t: Tables, years: tuple[int, ...] = (2022, 2023, 2024)) -> DataFrame:
+    """Rows per document table with one column per chosen year (0 when none), plus all years together."""
+    long = table_counts(t)
+    wide = long.groupBy("table_name").pivot("year", list(years)).agg(F.sum("rows"))
+    total = long.groupBy("table_name").agg(F.sum("rows").alias("all_years"))
+    out = wide.join(total, "table_name")
+    return out.fillna(0, subset=[str(y) for y in years])
+
+
 def movement_type_counts(t: Tables, years: tuple[int, ...] = (2022, 2023, 2024)) -> DataFrame:
     """Distinct movements per movement type in the chosen years."""
     cond = None

@@ -88,6 +88,47 @@ def resolve_keys(source: DataFrame, dimension: DataFrame, source_key: str, dimen
     return joined.filter(F.col("_id").isNotNull()).withColumnRenamed("_id", id_col), joined.filter(F.col("_id").isNull()).drop("_id")
 
 
+def merge_partner_addresses(
+    addresses: DataFrame, links: DataFrame, incoming: DataFrame, first_id: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Merge incoming partner addresses into the address book.
+
+    ``addresses`` has address_id, line1, postal_code; ``links`` has
+    partner_id, address_id, address_type, is_primary; ``incoming`` has
+    partner_id, address_type, line1, postal_code. Addresses are the same when
+    line 1 and postal code match, a null postal code counting as empty. New
+    addresses get ids after the largest stored one; each incoming address
+    becomes its partner's primary address of that type, the older primary of
+    that partner and type is demoted, and links that already exist are not
+    repeated. Returns (new address book, new links).
+    """
+    def norm(df: DataFrame) -> DataFrame:
+        return df.withColumn("_line", F.coalesce(F.col("line1"), F.lit(""))).withColumn("_postal", F.coalesce(F.col("postal_code"), F.lit("")))
+
+    book = norm(addresses)
+    wanted = norm(incoming).dropDuplicates(["partner_id", "address_type", "_line", "_postal"])
+    fresh = wanted.select("_line", "_postal", "line1", "postal_code").dropDuplicates(["_line", "_postal"]).join(
+        book.select("_line", "_postal"), ["_line", "_postal"], "left_anti"
+    )
+    base = first_id if first_id is not None else 0
+    last = addresses.agg(F.coalesce(F.max("address_id"), F.lit(base))).scalar()
+    from millwright.functions.sequence import global_row_number
+
+    numbered = global_row_number(fresh, ["_line", "_postal"], "_n").withColumn("address_id", last + F.col("_n")).drop("_n")
+    new_book = book.unionByName(numbered.select(*book.columns))
+    resolved = wanted.join(new_book.select("_line", "_postal", "address_id"), ["_line", "_postal"])
+    incoming_links = resolved.select("partner_id", "address_id", "address_type", F.lit(True).alias("is_primary"))
+    touched = incoming_links.select("partner_id", "address_type").distinct().withColumn("_touched", F.lit(True))
+    kept = (
+        links.join(incoming_links.select("partner_id", "address_id", "address_type"), ["partner_id", "address_id", "address_type"], "left_anti")
+        .join(touched, ["partner_id", "address_type"], "left")
+        .withColumn("is_primary", F.when(F.col("_touched"), F.lit(False)).otherwise(F.col("is_primary")))
+        .drop("_touched")
+    )
+    new_links = kept.unionByName(incoming_links.select(*links.columns))
+    return new_book.drop("_line", "_postal"), new_links
+
+
 def partners_by_role(partners: DataFrame, roles: DataFrame, role: str) -> DataFrame:
     """Active partners holding an active ``role``."""
     holders = roles.filter((F.col("role") == role) & (F.col("is_active") == F.lit(True))).select("partner_id")

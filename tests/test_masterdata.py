@@ -39,3 +39,30 @@ def test_resolve_keys_reports_the_unmatched(spark):
 def test_calendar_for_covers_the_stored_span(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 2, 27, 10),), (dt.datetime(2024, 3, 1, 8),)], "ts timestamp_ntz")
     assert [r["date_key"] for r in masterdata.calendar_for(df, "ts").collect()] == [20240227, 20240228, 20240229, 20240301]
+
+
+def test_merge_partner_addresses_dedupes_and_moves_the_primary(spark):
+    # made-up addresses for the test
+    book = spark.createDataFrame([(1, "Main St 1", None), (2, "Side St 2", "34000")], "address_id bigint, line1 string, postal_code string")
+    links = spark.createDataFrame([(10, 1, "HQ", True), (11, 2, "SHIPPING", True)], "partner_id bigint, address_id bigint, address_type string, is_primary boolean")
+    incoming = spark.createDataFrame(
+        [(10, "HQ", "Main St 1", ""), (10, "HQ", "New St 3", "06000"), (10, "HQ", "New St 3", "06000"), (12, "HQ", "Side St 2", "34000")],
+        "partner_id bigint, address_type string, line1 string, postal_code string",
+    )
+    new_book, new_links = masterdata.merge_partner_addresses(book, links, incoming)
+    assert sorted((r["address_id"], r["line1"]) for r in new_book.collect()) == [(1, "Main St 1"), (2, "Side St 2"), (3, "New St 3")]
+    got = sorted((r["partner_id"], r["address_id"], r["address_type"], r["is_primary"]) for r in new_links.collect())
+    assert got == [(10, 1, "HQ", True), (10, 3, "HQ", True), (11, 2, "SHIPPING", True), (12, 2, "HQ", True)]
+
+
+def test_table_counts_wide_has_one_column_per_year(spark, sf_small):
+    from millwright.operators import listings
+    from millwright.sources.tables import load_tables
+
+    t = load_tables(spark, sf_small)
+    wide = {r["table_name"]: r for r in listings.table_counts_wide(t, (2022, 2023, 2024)).collect()}
+    long = listings.table_counts(t).collect()
+    for r in long:
+        if r["year"] in (2022, 2023, 2024):
+            assert wide[r["table_name"]][str(r["year"])] == r["rows"]
+    assert all(w["all_years"] == sum(r["rows"] for r in long if r["table_name"] == name) for name, w in wide.items())
