@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.columns import col
 
-# Turkish display labels, as shown on the original reports, per code domain.
+# Turkish display labels, as shown on the legacy reports, per code domain.
 LABELS_TR: dict[str, dict[str, str]] = {
     "sales_order": {
         "DRAFT": "Taslak",

@@ -179,7 +179,7 @@ def _rfm(orders: DataFrame, as_of: str) -> DataFrame:
 def customer_analysis(t: Tables, as_of: str = AS_OF, compat: bool = False) -> DataFrame:
     """Per customer over live orders having lines: revenue at order grain, products bought, recency, segment.
 
-    ``compat`` reproduces the line-weighted figures of the original report,
+    ``compat`` reproduces the line-weighted figures of the legacy report,
     which summed each order's total once per line: revenue is weighted by the
     order's line count and the mean order is the line-weighted mean.
     """
@@ -250,7 +250,7 @@ def customer_rfm(
 def branch_summary(t: Tables, compat: bool = False) -> DataFrame:
     """Every branch, idle ones included: live sales, shipped sales, live purchases and production, profit.
 
-    ``compat`` reproduces the original report, which joined sales, purchases
+    ``compat`` reproduces the legacy report, which joined sales, purchases
     and production per branch before summing, so every count and sum is
     multiplied by the other two tables' counts (at least 1 each). The
     multiplication is applied to the per-branch aggregates; the product of

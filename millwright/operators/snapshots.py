@@ -43,7 +43,7 @@ def _month_keys(ts: str) -> list:
 def monthly_sales(t: Tables, refreshed_at: str = REFRESHED_AT, compat: bool = False) -> DataFrame:
     """Order counts by status, live amount and quantity, mean order and distinct customers and products.
 
-    ``compat`` reproduces the original snapshot, which counted shipped and
+    ``compat`` reproduces the legacy snapshot, which counted shipped and
     cancelled orders and summed order totals once per line: each order is
     weighted by max(1, its line count).
     """
