@@ -24,6 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from millwright.functions.columns import conform
 from millwright.functions.doc_numbers import format_doc_number
+from millwright.session import ship_package
 
 DOCUMENT_SCHEMA = "doc_type string, doc_id bigint, branch_id int, branch_code string, doc_date timestamp_ntz, year int"
 OUT_SCHEMA = "doc_type string, doc_id bigint, branch_id int, branch_code string, year int, seq int"
@@ -52,6 +53,7 @@ def start_numbering_stream(
     spark: SparkSession, docs_dir: str, out_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Number the document files in ``docs_dir``; runs until the files present are processed."""
+    ship_package(spark)
     reader = spark.readStream.schema(DOCUMENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

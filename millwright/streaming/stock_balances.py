@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millwright.functions.columns import QTY_T, conform, zero_if_null
+from millwright.session import ship_package
 from millwright.sources.schemas import SCHEMAS
 
 MILLI = 1000
@@ -137,6 +138,7 @@ def start_balance_stream(
     call covers many keys and at most one batch of rows), then writes the new
     state and the rejected movements under its batch id.
     """
+    ship_package(spark)
     reader = spark.readStream.schema(SCHEMAS["stock_movement"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
