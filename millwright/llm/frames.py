@@ -25,6 +25,12 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def bounded_sample(frame: DataFrame, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of a frame, chosen by a hash of ``key``, or all if there are no more."""
+    share = min(1.0, rows / max(1, frame.count()))
+    return frame.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < int(share * (1 << 20)))
+
+
 def map_arrow(frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """``mapInArrow`` with this package at hand on every worker."""
     ship_package(frame.sparkSession)

@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from millwright.llm import byte_bpe, licenses, near_duplicates, near_vectors, packing, urls
+from millwright.llm import byte_bpe, language, licenses, near_duplicates, near_vectors, neighbours, packing, toxicity, urls, warc
+from millwright.session import scratch_path
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -84,3 +85,37 @@ def near_duplicate_documents(spark: SparkSession, path: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, path: str) -> DataFrame:
     """Every vector with its number of near duplicates at cosine 0.9 and its group."""
     return near_vectors.near_vectors(_table(spark, path, "embeddings"), cosine=0.9)
+
+
+def document_languages(spark: SparkSession, path: str) -> DataFrame:
+    """The language of each document, learned from three quarters of them.
+
+    Documents whose CRC-32 of the id leaves 2 on division by 4 are held out.
+    """
+    documents = _table(spark, path, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    pieces = byte_bpe.read_ranks(_vocabulary("byte_bpe_multi_50k.tiktoken"))
+    model = language.fit_language_model(documents.where(~held_out), pieces)
+    found = documents.select("doc_id", held_out.alias("held_out"), language.predict_language(spark, model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def nearest_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = _table(spark, path, "embeddings")
+    return neighbours.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def archive_pages(spark: SparkSession, path: str) -> DataFrame:
+    """All pages written to WARC files and listed again from there."""
+    archive = scratch_path(spark, "warc")
+    warc.write_archive(_table(spark, path, "pages"), archive)
+    return warc.list_records(warc.read_archive(spark, archive, payloads=False))
+
+
+def document_severity(spark: SparkSession, path: str) -> DataFrame:
+    """Expected severity of toxic language in each document, and whether it counts as toxic."""
+    documents = _table(spark, path, "documents")
+    model = toxicity.fit_severity_model(toxicity.graded_sample(documents, _table(spark, path, "labels")))
+    found = documents.select("doc_id", toxicity.predict_severity(spark, model).alias("found")).select("doc_id", "found.*")
+    return found.withColumn("toxic", F.col("toxic_probability") >= toxicity.TOXIC_PROBABILITY)
