@@ -32,6 +32,10 @@ SHINGLE_WORDS = 5
 BANDS, BAND_BINS = 26, 5
 BINS = BANDS * BAND_BINS
 
+#: Size of the filter that keeps texts without a partner out of the comparison, 8 MB.
+FILTER_BITS = 1 << 26
+_BITMAP_BITS = 1 << 15  # of one row of Spark's bitmap functions
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -104,10 +108,28 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, names=["doc_id", "n_shingles", "digest", "bands"])
 
 
-def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for ids, texts in zip(slices(batch.column(0), 256), slices(batch.column(1), 256)):
-            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary())], names=["doc_id", "shingles"])
+def _sets_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """Shingle sets of the documents in ``ids``, and of a few others.
+
+    The texts aren't shuffled for this: the ids travel to them as a bitmap of
+    hashed ids. It has a fixed size, and a full one only lets more texts pass.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    row, bit = F.floor(place / _BITMAP_BITS), F.pmod(place, F.lit(_BITMAP_BITS))
+    marks = np.zeros((FILTER_BITS // _BITMAP_BITS, _BITMAP_BITS // 8), np.uint8)
+    for part in ids.groupBy(row.alias("row")).agg(F.bitmap_construct_agg(bit).alias("bits")).collect():
+        marks[part.row] = np.frombuffer(part.bits, np.uint8)
+    shared = ids.sparkSession.sparkContext.broadcast(marks.ravel())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = shared.value
+        for batch in batches:
+            place = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array((marks[place >> 3] >> (place & 7) & 1).astype(bool)))
+            for ids, texts in zip(slices(batch.column(0), 256), slices(batch.column(1), 256)):
+                yield pa.record_batch([pa.array(ids, pa.int64()), pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary())], names=["doc_id", "shingles"])
+
+    return map_arrow(documents.where("doc_id is not null").select("doc_id", "text", place.alias("place")), run, "doc_id long, shingles binary")
 
 
 def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +216,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     classes = stored(classes, "near-classes")
     pairs = stored(_hub_pairs(classes), "near-pairs")
     involved = pairs.select("doc_id").union(pairs.select("hub")).distinct()
-    sets = stored(map_arrow(documents.join(involved, "doc_id"), _shingles, "doc_id long, shingles binary"), "near-sets")
+    sets = stored(_sets_of(documents, involved), "near-sets")
     both = pairs.join(sets, "doc_id").join(sets.toDF("hub", "other"), "hub").select("doc_id", "hub", "shingles", "other")
     compared = map_arrow(both, _differences, "doc_id long, hub long, hub_size long, added array<long>, lacking array<long>")
     compared = stored(compared, "near-compared")
