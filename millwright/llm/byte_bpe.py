@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, SparkSession, functions as F
 
 from millwright.llm.frames import arrow_column, slices
 
@@ -26,7 +26,7 @@ from millwright.llm.frames import arrow_column, slices
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Words whose ids a worker keeps, about 150 bytes each.
-KEPT_WORDS = 700_000
+KEPT_WORDS = 600_000
 
 # one space between two other characters always starts a new word of the split pattern
 _LONE_SPACE = re.compile(r" (?<=\S )(?=\S)")
@@ -108,9 +108,10 @@ class MergeReplay:
 
 
 class TextEncoder:
-    """Encodes whole texts, keeping the ids of up to ``KEPT_WORDS`` words."""
+    """Encodes whole texts, keeping the ids of up to ``KEPT_WORDS`` words, and decodes them."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+        self.tokens = {rank: token for token, rank in ranks.items()}
         self.replay = MergeReplay(ranks)
         self.pattern = regex.compile(pattern)
         self.known: dict[object, bytes] = {}
@@ -125,44 +126,31 @@ class TextEncoder:
         known = self.known
         if len(known) > KEPT_WORDS:
             known.clear()
-        new = list({word for words in split for word in words if word not in known})
+        new = list(set().union(*split) - known.keys())
         parts = [[p.encode() for p in self.pattern.findall(w[0] if isinstance(w, tuple) else " " + w)] for w in new]
         distinct = list({part for word in parts for part in word})
         ids = dict(zip(distinct, (a.tobytes() for a in self.replay.encode(distinct))))
         known.update((word, b"".join([ids[p] for p in part])) for word, part in zip(new, parts))
-        return [b"".join([known[word] for word in words]) for words in split]
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
+    def decode(self, ids: bytes) -> bytes:
+        """The bytes that packed ids stand for."""
+        return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))
 
-def encode_texts(spark: SparkSession, ranks: dict[bytes, int], text: str = "text", pattern: str = SPLIT_PATTERN) -> Column:
-    """Token ids of a text as a binary column of little-endian unsigned 32-bit integers.
 
-    Special tokens have no meaning in the text. Null and empty texts give an
-    empty value.
+def round_trip(spark: SparkSession, ranks: dict[bytes, int], text: str | Column = "text") -> Column:
+    """A struct column with a text's token ``ids`` and the bytes ``decoded`` from them.
+
+    The ids are packed as little-endian unsigned 32-bit integers. Special tokens
+    have no meaning in the text. Null and empty texts give empty values.
     """
     shared = spark.sparkContext.broadcast(ranks)  # one vocabulary, a fixed size
+    names = ["ids", "decoded"]
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = TextEncoder(shared.value, pattern)
+        encoder = TextEncoder(shared.value)
         for batch in batches:
-            yield pa.array([ids for part in slices(batch) for ids in encoder.encode(part)], type=pa.binary())
-
-    return arrow_column(spark, run, "binary", F.col(text))
-
-
-def decode_ids(spark: SparkSession, ranks: dict[bytes, int], ids: str = "ids") -> Column:
-    """The bytes that packed token ids stand for; null gives an empty value."""
-    shared = spark.sparkContext.broadcast(ranks)
-
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = {rank: token for token, rank in shared.value.items()}.__getitem__
-        for batch in batches:
-            yield pa.array([b"".join(map(token, memoryview(packed or b"").cast("I"))) for part in slices(batch) for packed in part], type=pa.binary())
-
-    return arrow_column(spark, run, "binary", F.col(ids))
-
+            ids = [packed for part in slices(batch) for packed in encoder.encode(part)]
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(encoder.decode, ids), pa.binary())], names=names)
 
-def round_trip(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Every document with its packed ``ids`` and the ``decoded`` bytes."""
-    spark = documents.sparkSession
-    encoded = documents.select("doc_id", encode_texts(spark, ranks).alias("ids"))
-    return encoded.withColumn("decoded", decode_ids(spark, ranks))
+    return arrow_column(spark, run, "struct<ids: binary, decoded: binary>", F.col(text) if isinstance(text, str) else text)

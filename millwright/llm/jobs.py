@@ -48,8 +48,8 @@ def license_scan(spark: SparkSession, path: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, path: str) -> DataFrame:
     """Token count and digests of each document's ids and of the bytes decoded from them."""
     ranks = byte_bpe.read_ranks(_vocabulary("byte_bpe_multi_50k.tiktoken"))
-    coded = byte_bpe.round_trip(_table(spark, path, "documents"), ranks)
-    return coded.select(
+    coded = _table(spark, path, "documents").select("doc_id", byte_bpe.round_trip(spark, ranks).alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

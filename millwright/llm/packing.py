@@ -32,7 +32,7 @@ FREE_CUT_EVERY = 256
 #: Tokens for which cuts are chosen together.
 BLOCK_TOKENS = 1 << 19
 #: Words whose ids a worker keeps, about 150 bytes each.
-KEPT_WORDS = 700_000
+KEPT_WORDS = 800_000
 
 PIECES = "doc_id bigint, start bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
@@ -63,10 +63,10 @@ class WordTokens:
         known = self.known
         if len(known) > KEPT_WORDS:
             known.clear()
-        new = list({word for words in split for word in words if word not in known})
+        new = list(set().union(*split) - known.keys())
         found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
         known.update((word, array("I", x.ids).tobytes()) for word, x in zip(new, found))
-        return [b"".join([known[word] for word in words]) for words in split]
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
 def choose_cuts(places: list[int], costs: list[int], last: bool, size: int = SEQUENCE_TOKENS) -> list[int]:

@@ -26,7 +26,7 @@ def test_equals_the_library(ranks):
     library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     pick = random.Random(5)
     texts = TEXTS + ["".join(pick.choice("abehnorst  \n'.,é1𝄞ß") for _ in range(pick.randrange(300))) for _ in range(400)]
-    found = byte_bpe.TextEncoder(ranks, byte_bpe.SPLIT_PATTERN).encode(texts)
+    found = byte_bpe.TextEncoder(ranks).encode(texts)
     for text, packed in zip(texts, found):
         assert list(memoryview(packed).cast("I")) == library.encode_ordinary(text or ""), text
 
@@ -42,6 +42,7 @@ def test_lower_ranks_that_arise_go_first():
 
 def test_round_trip(spark, ranks):
     rows = [(i, t) for i, t in enumerate(TEXTS)] + [(0, None), (None, "x")]
-    for row in byte_bpe.round_trip(spark.createDataFrame(rows, "doc_id long, text string"), ranks).collect():
+    coded = spark.createDataFrame(rows, "doc_id long, text string").select("doc_id", byte_bpe.round_trip(spark, ranks).alias("coded"))
+    for row in coded.select("doc_id", "coded.*").collect():
         text = "x" if row.doc_id is None else TEXTS[row.doc_id] or ""
         assert bytes(row.decoded).decode() == text
