@@ -102,8 +102,10 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
 
     signed = stored(map_arrow(classes.select("digest", "id", "copies", "embedding"), sign, "id long, copies long, embedding array<double>, keys array<int>"), "vector-signs")
     placed = signed.select("*", F.posexplode("keys").alias("table", "key"))
-    blocks = placed.groupBy("table", "key").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"), F.count("*").alias("members")).where("members > 1")
-    placed = placed.join(blocks, ["table", "key"]).withColumn("block", F.pmod(F.xxhash64("id", "table"), "blocks"))
+    # only the few full buckets are looked up, so the vectors needn't be shuffled for that
+    blocks = placed.groupBy("table", "key").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")).where("blocks > 1")
+    placed = placed.join(stored(blocks, "vector-blocks"), ["table", "key"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("id", "table"), "blocks"))
     # block i meets itself and every other block once
     meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.struct(
         F.least("block", j).alias("i"), F.greatest("block", j).alias("j"),
