@@ -143,7 +143,11 @@ def mean_days(total: str | Column, count: str | Column, places: int = 1) -> Colu
 def conform(df: DataFrame, spec: str) -> DataFrame:
     """Select and cast the columns named in a DDL schema string, in that order.
 
-    ``spec`` reads like ``"a bigint, b decimal(18,4), c string"``.
+    ``spec`` reads like ``"a bigint, b decimal(18,4), c string"``. Decimals of
+    fewer than ten digits hold ratios; one too large for its column is null.
     """
     schema = StructType.fromDDL(spec)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    ratio = lambda kind: isinstance(kind, DecimalType) and kind.precision < 10
+    return df.select(
+        *[(F.col(f.name).try_cast(f.dataType) if ratio(f.dataType) else F.col(f.name).cast(f.dataType)).alias(f.name) for f in schema.fields]
+    )

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from millwright.functions.columns import col
 
-DOCUMENTED_PATTERN = r"^([A-Z]+)-([A-Z]{3})-([0-9]{4})-([0-9]+)$"
-LEGACY_PATTERN = r"^([A-Z]+)-([A-Z]{3})-([0-9]{3})-([0-9]{4})-([0-9]+)$"
+DOCUMENTED_PATTERN = r"\A([A-Z]+)-([A-Z]{3})-([0-9]{4})-([0-9]+)\z"
+LEGACY_PATTERN = r"\A([A-Z]+)-([A-Z]{3})-([0-9]{3})-([0-9]{4})-([0-9]+)\z"
 
 
 def format_doc_number(
@@ -34,7 +34,8 @@ def parse_doc_number(number: str | Column) -> dict[str, Column]:
     """Parts of a stored number: form, doc_type, branch_part, year, seq, canonical.
 
     ``form`` is 'documented', 'legacy' or null when the text matches neither;
-    all parts are null then.
+    all parts are null then. A sequence beyond 64 bits has a null ``seq``, but
+    its digits stay in ``canonical``.
     """
     n = col(number)
     documented = n.rlike(DOCUMENTED_PATTERN)
@@ -50,7 +51,9 @@ def parse_doc_number(number: str | Column) -> dict[str, Column]:
     branch_part = part(2, 2)
     year = part(3, 4).cast("int")
     seq = part(4, 5).try_cast("bigint")
-    canonical = F.format_string("%s-%s-%04d-%05d", doc_type, branch_part, year, seq)
+    digits = F.ltrim(part(4, 5), F.lit("0"))
+    digits = F.when(F.length(digits) < 5, F.lpad(digits, 5, "0")).otherwise(digits)
+    canonical = F.concat_ws("-", doc_type, branch_part, part(3, 4), digits)
     return {
         "form": form,
         "doc_type": doc_type,

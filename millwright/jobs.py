@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.operators import dashboard, kpis, ledger, listings, numbering, posting, quality, reports, snapshots, views
+from millwright.operators import dashboard, document_lines, kpis, ledger, listings, numbering, posting, quality, reports, snapshots, views
 from millwright.plans import maintenance, postings
 from millwright.session import scratch_path
 from millwright.sources.tables import load_tables
@@ -29,6 +29,19 @@ def purchase_receipts(spark: SparkSession, path: str) -> DataFrame:
     return views.purchase_receipts(load_tables(spark, path))
 
 
+def _tables(spark: SparkSession, path: str, *names: str) -> list[DataFrame]:
+    return [spark.read.parquet(f"{path}/{name}.parquet") for name in names]
+
+
+def shipment_lines(spark: SparkSession, path: str) -> DataFrame:
+    return document_lines.shipment_lines(*_tables(spark, path, "document", "document_line", "sales_order", "branch", "partner", "product"))
+
+
+def purchase_lines(spark: SparkSession, path: str) -> DataFrame:
+    names = ("document_line", "purchase_order", "goods_receipt", "partner", "branch", "product", "category")
+    return document_lines.purchase_lines(*_tables(spark, path, *names))
+
+
 def production_order_details(spark: SparkSession, path: str) -> DataFrame:
     return views.production_order_details(load_tables(spark, path))
 

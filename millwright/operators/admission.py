@@ -35,7 +35,6 @@ def admit_in_order(
     needs: DataFrame,
     capacity: DataFrame,
     resource_cols: list[str],
-    max_rounds: int = 10_000,
     stats: dict | None = None,
 ) -> DataFrame:
     """Decide requests in ``seq`` order against resource capacities.
@@ -57,11 +56,10 @@ def admit_in_order(
         .withColumn("state", F.lit("open"))
     )
     rows = slice_rows(rows, resource_cols + ["seq"])
-    for used in range(max_rounds):
-        if rows.filter(F.col("state") == "open").isEmpty():
-            if stats is not None:
-                stats["rounds"] = used
-            break
+    used = 0
+    # every round decides at least the earliest open request, so this ends
+    while not rows.filter(F.col("state") == "open").isEmpty():
+        used += 1
         acc = F.when(F.col("state") == "accepted", F.col("need")).otherwise(F.lit(0))
         und = F.when(F.col("state") == "open", F.col("need")).otherwise(F.lit(0))
         # only resources that still have undecided requests need new running sums
@@ -91,7 +89,7 @@ def admit_in_order(
             .drop("new_state")
             .checkpoint(eager=True)
         )
-    else:
-        raise RuntimeError(f"admission did not finish within {max_rounds} rounds")
+    if stats is not None:
+        stats["rounds"] = used
     decided = rows.groupBy("seq").agg(F.bool_and(F.col("state") == "accepted").alias("accepted"))
     return decided

@@ -466,7 +466,7 @@ def shipment_lines(shipments: DataFrame, shipment_items: DataFrame, orders: Data
         .join(heads, "sales_order_id")
         .join(customer, "customer_id")
         .join(carrier, "carrier_id", "left")
-        .join(F.broadcast(branches.select("branch_id", "branch_code")), "branch_id")
+        .join(branches.select("branch_id", "branch_code"), "branch_id")
         .withColumn("days_to_ship", F.datediff(F.to_date("shipment_date"), F.to_date("order_date")))
     )
     return conform(

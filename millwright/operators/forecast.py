@@ -332,7 +332,7 @@ def allocate_to_branches(forecast: DataFrame, grid: DataFrame, branch: DataFrame
     out = (
         forecast.select("*", F.explode(pairs).alias("_bw"))
         .select("*", F.col("_bw.branch_id").alias("branch_id"), F.col("_bw.w").alias("w"))
-        .join(F.broadcast(branch.select("branch_id", "branch_code")), "branch_id")
+        .join(branch.select("branch_id", "branch_code"), "branch_id")
         .join(names, "product_id")
         .withColumn("forecast_branch", F.bround(F.col("forecast_total") * F.col("w") / F.lit(total_w), 1))
     )

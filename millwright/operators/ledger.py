@@ -143,15 +143,15 @@ def derive_movements(
     Each input is a DataFrame of posted document lines with ``warehouse_id``,
     ``product_id``, ``qty``, ``doc_date`` and ``ref_id`` (the source row);
     missing kinds are skipped. Movement ids are left null for the caller to
-    assign (see ``assign_ids``). Production rows reference the consumption or
-    output row they come from.
+    assign (see ``assign_ids``). Consumption rows reference the consumption
+    they come from, output rows their production order.
     """
     parts = []
     specs = [
         (receipt_lines, "PURCHASE_RECEIPT", "GoodsReceipt", True),
         (shipment_lines, "SALES_SHIPMENT", "Shipment", False),
         (consumption, "PRODUCTION_CONSUMPTION", "ProductionConsumption", False),
-        (output, "PRODUCTION_OUTPUT", "ProductionOutput", True),
+        (output, "PRODUCTION_OUTPUT", "ProductionOrder", True),
     ]
     for df, mtype, ref_type, inbound in specs:
         if df is None:

@@ -88,7 +88,7 @@ def assign_numbers(new_docs: DataFrame, counters: DataFrame) -> tuple[DataFrame,
     at 1. Returns (numbered documents, upserted counters).
     """
     local = sequence_within(new_docs, GROUP, ["doc_date", "doc_id"], "_n")
-    state = F.broadcast(counters.select(*GROUP, F.col("last_seq").alias("_base")))
+    state = counters.select(*GROUP, F.col("last_seq").alias("_base"))
     numbered = local.join(state, GROUP, "left").withColumn("seq", F.coalesce("_base", F.lit(0)) + F.col("_n"))
     numbered = conform(_with_number(numbered), NUMBER_COLUMNS)
     grown = new_docs.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("_added"))

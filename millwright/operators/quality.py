@@ -18,7 +18,6 @@ from millwright.sources.schemas import KEYS
 from millwright.sources.tables import Tables
 
 VIOLATION_COLUMNS = "check_name string, table_name string, key_value string"
-MAX_BROADCAST_WAREHOUSES = 100_000
 
 
 def key_text(cols: tuple[str, ...]) -> Column:
@@ -103,17 +102,14 @@ def complete_inventory_grid(t: Tables, as_of: str = "2025-01-01 00:00:00") -> Da
     """A zero balance for every active warehouse and active product pair that has none.
 
     The result is by definition every missing pair: each active product row
-    is expanded with the list of active warehouse ids. Warehouses are a
-    fixed-size dimension; their count is checked before the id list is built,
-    so the product side is read once and never shuffled for the expansion.
+    is expanded with the list of active warehouse ids, which the plan reads as
+    one value. So the product side is read once and never shuffled for the
+    expansion.
     """
     active_wh = warehouses(t).filter(F.col("is_active") == F.lit(True)).select("warehouse_id")
-    n_wh = active_wh.count()
-    if n_wh > MAX_BROADCAST_WAREHOUSES:
-        raise ValueError(f"{n_wh} active warehouses exceed the bound {MAX_BROADCAST_WAREHOUSES}")
-    ids = sorted(r["warehouse_id"] for r in active_wh.collect())
+    ids = active_wh.agg(F.collect_set("warehouse_id")).scalar()
     active_products = t.product.filter(F.col("is_active") == F.lit(True)).select("product_id")
-    grid = active_products.select("product_id", F.explode(F.array(*[F.lit(i).cast("int") for i in ids])).alias("warehouse_id"))
+    grid = active_products.withColumn("_ids", ids).select("product_id", F.explode("_ids").alias("warehouse_id"))
     missing = grid.join(t.inventory_balance.select("warehouse_id", "product_id"), ["warehouse_id", "product_id"], "left_anti")
     out = missing.select(
         "warehouse_id",

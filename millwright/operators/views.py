@@ -30,18 +30,18 @@ SALES_LINES_COLUMNS = (
 
 
 def branches(t: Tables) -> DataFrame:
-    """Branch dimension, broadcast: one row per branch, a handful at most."""
-    return F.broadcast(t.branch.select("branch_id", "branch_code", "branch_name", "city", "is_active"))
+    """Branch dimension."""
+    return t.branch.select("branch_id", "branch_code", "branch_name", "city", "is_active")
 
 
 def warehouses(t: Tables) -> DataFrame:
-    """Warehouse dimension, broadcast: three per branch plus transit stores."""
-    return F.broadcast(t.warehouse.select("warehouse_id", "warehouse_code", "warehouse_name", "branch_id", "is_active"))
+    """Warehouse dimension."""
+    return t.warehouse.select("warehouse_id", "warehouse_code", "warehouse_name", "branch_id", "is_active")
 
 
 def categories(t: Tables) -> DataFrame:
-    """Category dimension, broadcast: a few hundred rows at most."""
-    return F.broadcast(t.category.select("category_id", "category_name", "parent_category_id", "is_active"))
+    """Category dimension."""
+    return t.category.select("category_id", "category_name", "parent_category_id", "is_active")
 
 
 def distinct_movements(t: Tables) -> DataFrame:

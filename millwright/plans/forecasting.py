@@ -1,8 +1,8 @@
 """Demand forecasting jobs: export, features, validation, holdout scoring and the yearly forecast.
 
 Fitting 400 boosted trees dominates these jobs, so a fitted model is kept
-for the life of the Spark application, keyed by the data folder, the
-training window and the model settings; the holdout scores, importances and
+for the life of the Spark application, keyed by a digest of its training
+rows and the model settings; the holdout scores, importances and
 the recursive forecast then reuse one fit instead of refitting each time.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from millwright.operators import forecast as fc
 from millwright.operators.views import branches
+from millwright.plans.maintenance import run_concurrently
 from millwright.session import scratch_path
 from millwright.sources.files import DEMAND_SCHEMA, FORECAST_SCHEMA, read_csv, read_demand_csv, write_csv
 from millwright.sources.tables import load_tables
@@ -46,13 +47,14 @@ def model_rows(spark: SparkSession, path: str) -> DataFrame:
 
 def fitted_model(spark: SparkSession, path: str, rows: DataFrame, params: fc.ModelParams, before_period: int | None = None, split: str | None = "train") -> Model:
     """The model trained on ``rows`` (the 'train' split, or periods before ``before_period``)."""
-    key = (_app_key(spark), os.path.abspath(path), params, before_period, split)
+    train = rows
+    if split is not None:
+        train = train.filter(F.col("split") == split)
+    if before_period is not None:
+        train = train.filter(F.col("period") < before_period)
+    digest = F.xxhash64(*train.columns)
+    key = (_app_key(spark), params, *train.agg(F.count(F.lit(1)), F.bit_xor(digest), F.sum(F.pmod(digest, F.lit(1 << 31)))).first())
     if key not in _MODELS:
-        train = rows
-        if split is not None:
-            train = train.filter(F.col("split") == split)
-        if before_period is not None:
-            train = train.filter(F.col("period") < before_period)
         _MODELS[key] = fc.fit_demand_model(train, params)
     return _MODELS[key]
 
@@ -77,17 +79,19 @@ def demand_training_set(spark: SparkSession, path: str) -> DataFrame:
 
 
 def backtest(spark: SparkSession, path: str, rows: DataFrame, params: fc.ModelParams, folds: int = 5, test_months: int = 2, last_period: int = 36) -> DataFrame:
-    """Expanding-window validation with each fold's model kept for reuse (see ``fc.backtest``)."""
-    results = []
+    """Expanding-window validation; the folds are fitted at the same time and their models kept for reuse."""
     first_test = last_period - folds * test_months + 1
-    for k in range(1, folds + 1):
+
+    def run_fold(k: int) -> tuple:
         lo = first_test + (k - 1) * test_months
         hi = lo + test_months - 1
         model = fitted_model(spark, path, rows, params, before_period=lo, split=None)
         scored = fc.predict(model, rows.filter(F.col("period").between(lo, hi)))
         m = fc.score(scored, "quantity", "prediction").select("n_scored", "mae", "r2").first()
         n = m["n_scored"]
-        results.append((k, lo, hi, n, m["mae"] if n >= 2 else None, m["r2"] if n >= 2 else None))
+        return k, lo, hi, n, m["mae"] if n >= 2 else None, m["r2"] if n >= 2 else None
+
+    results = run_concurrently(run_fold, list(range(1, folds + 1)), workers=folds)
     return spark.createDataFrame(results, "fold int, first_period int, last_period int, n_scored bigint, mae double, r2 double")
 
 
@@ -128,8 +132,9 @@ def forecast_demand(spark: SparkSession, path: str, params: fc.ModelParams = fc.
     g = fc.demand_grid(demand).checkpoint(eager=True)
     feats = fc.demand_features(g).checkpoint(eager=True)
     rows = fc.training_rows(feats).checkpoint(eager=True)
-    backtest(spark, path, rows, params).write.mode("errorifexists").parquet(os.path.join(target, "backtest"))
-    model = fitted_model(spark, path, rows, params)
+    fits = (lambda: backtest(spark, path, rows, params), lambda: fitted_model(spark, path, rows, params))
+    folds, model = run_concurrently(lambda fit: fit(), list(fits))
+    folds.write.mode("errorifexists").parquet(os.path.join(target, "backtest"))
     fc.score(fc.test_predictions(model, rows)).write.mode("errorifexists").parquet(os.path.join(target, "holdout"))
     yearly = fc.recursive_forecast(model, feats)
     allocated = fc.allocate_to_branches(yearly, g, branches(load_tables(spark, path)))

@@ -10,6 +10,7 @@ few pandas-backed steps.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 import zipfile
@@ -38,13 +39,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
     jobs that cut lineage or stage intermediate tables write beneath it. When
-    neither is set, a folder under ``spark.sql.warehouse.dir`` is used.
+    neither is set, a local session uses a folder in its table store; on a
+    cluster that would be a folder of one machine, so it is an error.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        # no checkpoint folder named: fall back to the session's table store,
-        # which the cluster configures as shared storage
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = os.path.join(warehouse, "_millwright_checkpoints")
     if sc.getCheckpointDir() is None:

@@ -25,16 +25,22 @@ FORECAST_SCHEMA = (
 )
 
 
+#: Keep every text as it is: outer spaces, quotes, backslashes, line breaks, and empty text. Null is written as \\N.
+TEXT_AS_STORED = {
+    "header": True, "encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": "\\N",
+}
+
+
 def write_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> str:
     """Write ``df`` as CSV with a header row (columns in the given order) to a new ``path``."""
     out = df.select(*columns) if columns else df
-    out.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(path)
+    out.write.mode("errorifexists").options(**TEXT_AS_STORED).csv(path)
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read CSV with a header row and a declared schema; malformed rows fail the read."""
-    return spark.read.option("header", True).option("mode", "FAILFAST").schema(schema).csv(path)
+    return spark.read.options(**TEXT_AS_STORED).options(mode="FAILFAST", multiLine=True).schema(schema).csv(path)
 
 
 def read_demand_csv(spark: SparkSession, path: str) -> DataFrame:

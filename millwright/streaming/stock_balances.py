@@ -23,6 +23,7 @@ import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -99,6 +100,9 @@ def opening_state(balance: DataFrame) -> DataFrame:
     )
 
 
+INDEX_SCHEMA = "batch_id long, state string, rejects string"
+
+
 def _batch_outputs(spark: SparkSession, out_dir: str, batch_id: int) -> tuple[str, str] | None:
     """Folders (state, rejects) of a completed attempt of ``batch_id``, or None.
 
@@ -106,18 +110,18 @@ def _batch_outputs(spark: SparkSession, out_dir: str, batch_id: int) -> tuple[st
     append-only index only after both writes complete; attempts of one batch
     read the same input and produce the same rows, so any completed one will do.
     """
-    index = os.path.join(out_dir, "index")
-    try:
-        row = spark.read.json(index).filter(F.col("batch_id") == batch_id).agg(F.max("state"), F.max("rejects")).first()
-    except Exception:
-        return None
-    return None if row is None or row[0] is None else (row[0], row[1])
+    index = spark.read.schema(INDEX_SCHEMA).json(os.path.join(out_dir, "index"))
+    row = index.filter(F.col("batch_id") == batch_id).agg(F.max("state"), F.max("rejects")).first()
+    return None if row[0] is None else (row[0], row[1])
 
 
 def _latest_batch(spark: SparkSession, out_dir: str) -> int | None:
+    """The last completed batch, None before the first; an index that can't be read is an error."""
     try:
-        return spark.read.json(os.path.join(out_dir, "index")).agg(F.max("batch_id")).first()[0]
-    except Exception:
+        return spark.read.schema(INDEX_SCHEMA).json(os.path.join(out_dir, "index")).agg(F.max("batch_id")).first()[0]
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -150,6 +154,8 @@ def start_balance_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         earlier = _batch_outputs(session, out_dir, batch_id - 1) if batch_id > 0 else None
+        if batch_id > 0 and earlier is None:
+            raise RuntimeError(f"the balances after batch {batch_id - 1} are missing in {out_dir}; only batch 0 starts from the opening balances")
         prev = session.read.parquet(earlier[0]) if earlier else opening_state(balance)
         rows = (
             batch.dropDuplicates(["movement_id"])
@@ -169,7 +175,7 @@ def start_balance_stream(
         rejects_dir = os.path.join(out_dir, "rejects", f"batch={batch_id}", f"attempt={attempt}")
         new_state.write.mode("errorifexists").parquet(state_dir)
         folded.filter(F.col("kind") == "reject").select(*keys, "movement_id").write.mode("errorifexists").parquet(rejects_dir)
-        session.createDataFrame([(batch_id, state_dir, rejects_dir)], "batch_id long, state string, rejects string").coalesce(1).write.mode(
+        session.createDataFrame([(batch_id, state_dir, rejects_dir)], INDEX_SCHEMA).coalesce(1).write.mode(
             "append"
         ).json(os.path.join(out_dir, "index"))
 
