@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.operators import dashboard, document_lines, kpis, ledger, listings, numbering, posting, quality, reports, snapshots, views
-from millwright.plans import maintenance, postings
+from millwright.operators import stored_documents as stored
+from millwright.plans import documents, maintenance, postings
 from millwright.session import scratch_path
 from millwright.sources.tables import load_tables
 
@@ -218,7 +219,7 @@ def parse_document_numbers(spark: SparkSession, path: str) -> DataFrame:
 def partner_directory(spark: SparkSession, path: str) -> DataFrame:
     """Partners with the roles their documents show (customer on sales, supplier on purchases)."""
     t = load_tables(spark, path)
-    return listings.partner_directory(t.partner, listings.partner_roles_from_documents(t))
+    return listings.partner_directory(t.partner, stored.partner_roles(t))
 
 
 # Dashboards ---------------------------------------------------------------------------------
@@ -282,9 +283,9 @@ def default_warehouse(spark: SparkSession, path: str) -> DataFrame:
 
 
 def active_bom(spark: SparkSession, path: str) -> DataFrame:
-    """Active bill per product among the bills that production orders use."""
+    """Active bill of materials per product."""
     t = load_tables(spark, path)
-    return quality.active_bom(quality.bom_headers_from_orders(t.production_order))
+    return quality.active_bom(stored.boms(t))
 
 
 
@@ -324,14 +325,93 @@ def repair_production_dates(spark: SparkSession, path: str) -> DataFrame:
     return maintenance.repair_production_dates_job(spark, path)
 
 
+def purge_documents_by_number(spark: SparkSession, path: str) -> DataFrame:
+    """Delete every order of one branch's numbers with all that hangs on it."""
+    return maintenance.purge_documents_by_number_job(spark, path)
+
+
 def derive_movements(spark: SparkSession, path: str) -> DataFrame:
-    """Ledger rows for the output posted on production orders, numbered after the last movement id."""
+    """Ledger rows for posted receipts, posted shipments and production output, numbered after the last movement id."""
     t = load_tables(spark, path)
-    rows = ledger.derive_movements(output=ledger.output_rows_from_orders(t.production_order))
-    last_id = t.stock_movement.agg(F.max("movement_id")).first()[0] or 0
-    return ledger.assign_ids(rows.drop("movement_id"), "movement_id", last_id, ["movement_date", "ref_id"]).select(
-        *[c.split()[0] for c in ledger.MOVEMENT_COLUMNS.split(", ")]
+    receipts = t.goods_receipt.filter("status = 'POSTED'").select("receipt_id", "warehouse_id", F.col("receipt_date").alias("doc_date"))
+    shipments = stored.shipments(t).filter("status = 'POSTED'").select("shipment_id", "warehouse_id", F.col("shipment_date").alias("doc_date"))
+    rows = ledger.derive_movements(
+        receipt_lines=stored.receipt_items(t).join(receipts, "receipt_id").withColumnsRenamed({"receipt_id": "ref_id", "quantity": "qty"}),
+        shipment_lines=stored.shipment_items(t).join(shipments, "shipment_id").withColumnsRenamed({"shipment_id": "ref_id", "quantity": "qty"}),
+        output=ledger.output_rows_from_orders(t.production_order),
     )
+    last_id = t.stock_movement.agg(F.max("movement_id")).first()[0] or 0
+    ranked = ledger.assign_ids(rows.drop("movement_id"), "movement_id", last_id, ["movement_date", "ref_type", "ref_id", "product_id", "qty_in", "qty_out"])
+    return ranked.select(*[c.split()[0] for c in ledger.MOVEMENT_COLUMNS.split(", ")])
+
+
+def material_shortages(spark: SparkSession, path: str) -> DataFrame:
+    """Components that open production orders need and their source warehouse lacks."""
+    t = load_tables(spark, path)
+    return ledger.material_shortages(t, stored.bom_items(t))
+
+
+def component_requirements(spark: SparkSession, path: str) -> DataFrame:
+    """Components that the produced output took by its bill of materials."""
+    t = load_tables(spark, path)
+    return ledger.component_requirements(t.production_order, stored.bom_items(t))
+
+
+def bom_listing(spark: SparkSession, path: str) -> DataFrame:
+    """Bills of materials with their components."""
+    t = load_tables(spark, path)
+    return listings.bom_listing(stored.boms(t), stored.bom_items(t), t.product)
+
+
+def address_directory(spark: SparkSession, path: str) -> DataFrame:
+    """Partner addresses with district, town and city where known."""
+    t = load_tables(spark, path)
+    return listings.address_directory(t.partner, stored.partner_addresses(t))
+
+
+def partners_without_address(spark: SparkSession, path: str) -> DataFrame:
+    """Partner and active role pairs without any address, with the type of address to create."""
+    t = load_tables(spark, path)
+    return quality.partners_without_address(stored.partner_roles(t).filter("is_active"), stored.partner_addresses(t))
+
+
+# Requests applied to the tables -------------------------------------------------------------------
+
+
+def create_purchase_orders(spark: SparkSession, path: str) -> DataFrame:
+    return documents.create_purchase_orders(load_tables(spark, path), scratch_path(spark, "purchase_orders"))
+
+
+def create_sales_orders(spark: SparkSession, path: str) -> DataFrame:
+    return documents.create_sales_orders(load_tables(spark, path), scratch_path(spark, "sales_orders"))
+
+
+def create_production_orders(spark: SparkSession, path: str) -> DataFrame:
+    return documents.create_production_orders(load_tables(spark, path), scratch_path(spark, "production_orders"))
+
+
+def add_order_items(spark: SparkSession, path: str) -> DataFrame:
+    return documents.add_order_items(load_tables(spark, path), scratch_path(spark, "order_items"))
+
+
+def create_shipments(spark: SparkSession, path: str) -> DataFrame:
+    return documents.create_shipments(load_tables(spark, path), scratch_path(spark, "shipments"))
+
+
+def add_shipment_items(spark: SparkSession, path: str) -> DataFrame:
+    return documents.add_shipment_items(load_tables(spark, path), scratch_path(spark, "shipment_items"))
+
+
+def post_shipments(spark: SparkSession, path: str) -> DataFrame:
+    return documents.post_shipments(load_tables(spark, path), scratch_path(spark, "shipment_postings"))
+
+
+def post_goods_receipts(spark: SparkSession, path: str) -> DataFrame:
+    return documents.post_goods_receipts(load_tables(spark, path), scratch_path(spark, "receipt_postings"))
+
+
+def prepare_goods_receipts(spark: SparkSession, path: str) -> DataFrame:
+    return documents.prepare_goods_receipts(load_tables(spark, path), scratch_path(spark, "goods_receipts"))
 
 
 def status_labels(spark: SparkSession, path: str, locale: str = "tr") -> DataFrame:

@@ -30,3 +30,21 @@ JOIN category c ON c.category_id = p.category_id
 LEFT JOIN goods_receipt r ON r.purchase_order_id = o.purchase_order_id AND r.status = 'POSTED'
 WHERE l.doc_type = 'PURCHASE_ORDER'
 """
+
+AWAITED_PURCHASE_LINES_SQL = """
+WITH drafted AS (
+  SELECT l.purchase_order_item_id AS line_id, sum(l.quantity) AS quantity
+  FROM document_line l JOIN goods_receipt r ON l.doc_type = 'RECEIPT' AND l.doc_id = r.receipt_id AND r.status = 'DRAFT'
+  GROUP BY ALL
+),
+store AS (SELECT branch_id, min(warehouse_id) AS warehouse_id FROM warehouse WHERE is_active AND branch_id IS NOT NULL GROUP BY ALL),
+awaited AS (
+  SELECT l.line_id AS purchase_order_item_id, o.purchase_order_id, s.warehouse_id, l.product_id,
+         coalesce(l.quantity, 0) - coalesce(l.received_qty, 0) - coalesce(d.quantity, 0) AS quantity
+  FROM purchase_order o JOIN store s USING (branch_id)
+  JOIN document_line l ON l.doc_type = 'PURCHASE_ORDER' AND l.doc_id = o.purchase_order_id
+  LEFT JOIN drafted d ON d.line_id = l.line_id
+  WHERE o.status IN ('APPROVED', 'PARTIALLY_RECEIVED')
+)
+SELECT * FROM awaited WHERE quantity > 0
+"""

@@ -10,7 +10,7 @@ largest stored id in ``seq`` order (a range-sliced global numbering).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import MONEY_T, QTY_T, conform, line_total, ts_literal, zero_if_null
@@ -26,6 +26,11 @@ SHIPMENT_COLUMNS = (
 SHIPMENT_ITEM_COLUMNS = "shipment_item_id bigint, shipment_id bigint, line_no int, sales_order_item_id bigint, product_id bigint, quantity decimal(18,3)"
 
 
+def _number(column: str) -> Column:
+    """Document numbers are compared and stored in upper case, without outer spaces."""
+    return F.upper(F.trim(F.col(column)))
+
+
 def _new_ids(accepted: DataFrame, existing_ids: DataFrame, id_col: str) -> DataFrame:
     """Ids after the largest stored one, in seq order."""
     base = existing_ids.agg(F.coalesce(F.max(id_col), F.lit(0))).scalar()
@@ -53,8 +58,8 @@ def create_orders(
     accepted request); partner_inactive (missing or inactive); role_missing
     (no active ``role``). Returns (decisions, new order rows).
     """
-    req = requests.withColumn("_number", F.trim(F.col("number")))
-    used = existing.select(F.trim(F.col("order_number")).alias("_number")).filter(F.col("_number").isNotNull()).distinct().withColumn("_stored", F.lit(True))
+    req = requests.withColumn("_number", _number("number"))
+    used = existing.select(_number("order_number").alias("_number")).filter(F.col("_number").isNotNull()).distinct().withColumn("_stored", F.lit(True))
     req = req.join(used, "_number", "left")
     checks = [(F.col("_number").isNull() | (F.col("_number") == ""), "number_blank"), (F.coalesce(F.col("_stored"), F.lit(False)), "number_used")]
     later = []
@@ -129,8 +134,8 @@ def create_shipments(orders: DataFrame, warehouses: DataFrame, shipments: DataFr
     """
     heads = orders.select("sales_order_id", "customer_id", F.col("status").alias("_status"), F.lit(True).alias("_order")).dropDuplicates(["sales_order_id"])
     active = warehouses.filter(F.col("is_active") == F.lit(True)).select("warehouse_id", F.lit(True).alias("_wh"))
-    used = shipments.select(F.col("shipment_number").alias("_number")).distinct().withColumn("_stored", F.lit(True))
-    req = requests.withColumn("_number", F.trim(F.col("number"))).join(heads, "sales_order_id", "left").join(active, "warehouse_id", "left").join(used, "_number", "left")
+    used = shipments.select(_number("shipment_number").alias("_number")).distinct().withColumn("_stored", F.lit(True))
+    req = requests.withColumn("_number", _number("number")).join(heads, "sales_order_id", "left").join(active, "warehouse_id", "left").join(used, "_number", "left")
     base_checks = [
         (F.col("_order").isNull(), "order_not_found"),
         (~F.coalesce(F.col("_status").isin(*SHIPPABLE), F.lit(False)), "order_not_shippable"),
@@ -166,10 +171,14 @@ def _own_reservation(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def add_shipment_items(
-    orders: DataFrame, items: DataFrame, balances: DataFrame, shipments: DataFrame, shipment_items: DataFrame, requests: DataFrame
+    orders: DataFrame, items: DataFrame, balances: DataFrame, shipments: DataFrame, shipment_items: DataFrame, requests: DataFrame,
+    taken_ids: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Add lines to DRAFT shipments (requests: seq, shipment_id, sales_order_item_id, qty).
 
+    New line ids follow the largest of ``taken_ids`` (column shipment_item_id),
+    where other documents' lines share the ids, else of ``shipment_items``.
+
     Checks in order: qty_not_positive, shipment_not_found, shipment_not_draft,
     order_not_shippable, item_not_found, item_not_on_order,
     ordered_not_positive, exceeds_open (shipped + already on the shipment +
@@ -226,7 +235,7 @@ def add_shipment_items(
     last_line = shipment_items.groupBy("shipment_id").agg(F.max("line_no").alias("_last"))
     numbered = sequence_within(accepted, ["shipment_id"], ["seq"], "_n").join(last_line, "shipment_id", "left")
     numbered = numbered.withColumn("line_no", (F.coalesce("_last", F.lit(0)) + F.col("_n")).cast("int"))
-    new_lines = _new_ids(numbered, shipment_items.select("shipment_item_id"), "shipment_item_id").withColumn("quantity", F.col("qty").cast(QTY_T))
+    new_lines = _new_ids(numbered, shipment_items.select("shipment_item_id") if taken_ids is None else taken_ids, "shipment_item_id").withColumn("quantity", F.col("qty").cast(QTY_T))
     return decided.select("seq", "accepted", "reason"), conform(new_lines, SHIPMENT_ITEM_COLUMNS)
 
 
@@ -239,13 +248,18 @@ def post_shipments(
     exceeds_ordered (per order line, shipped + shipment total above ordered),
     insufficient_stock (per product, on hand below the shipment total in its
     warehouse). Shipments compete for order lines and stock in seq order.
+    A shipment asked for again is judged like the first time, but no longer a
+    draft if that posted it; lines without a quantity count as 0.
     Returns decisions, outbound movements, raised order lines, new balances
     (on hand down, the orders' own reservations released), posted shipments
     and the order status roll-up.
     """
     sh = shipments.select("shipment_id", "sales_order_id", "warehouse_id", F.col("status").alias("_sh_status"), F.lit(True).alias("_sh")).dropDuplicates(["shipment_id"])
     lines = shipment_items.groupBy("shipment_id").agg(F.count(F.lit(1)).alias("_lines"))
-    req = requests.join(sh, "shipment_id", "left").join(lines, "shipment_id", "left")
+    shipment_items = shipment_items.withColumn("quantity", zero_if_null("quantity", QTY_T))
+    repeats = requests.withColumn("_first", F.min("seq").over(Window.partitionBy("shipment_id"))).filter(F.col("seq") > F.col("_first"))
+    repeats = repeats.select("seq", "shipment_id").checkpoint(eager=True)
+    req = requests.join(repeats, "seq", "left_anti").join(sh, "shipment_id", "left").join(lines, "shipment_id", "left")
     pre_checks = [
         (F.col("_sh").isNull(), "shipment_not_found"),
         (F.coalesce(F.col("_sh_status") != "DRAFT", F.lit(True)), "shipment_not_draft"),
@@ -326,8 +340,10 @@ def post_shipments(
         F.bool_or(zero_if_null("shipped_qty", QTY_T) < zero_if_null("quantity", QTY_T)).alias("_open")
     )
     roll_up = per_order.select("sales_order_id", F.when(F.col("_open"), F.lit("PARTIALLY_SHIPPED")).otherwise(F.lit("SHIPPED")).alias("new_status"))
+    first = decided.select("shipment_id", F.coalesce("reason", F.lit("shipment_not_draft")).alias("reason"))
+    again = repeats.join(first, "shipment_id").select("seq", "shipment_id", F.lit(False).alias("accepted"), "reason")
     return {
-        "decisions": decided.select("seq", "shipment_id", "accepted", "reason"),
+        "decisions": decided.select("seq", "shipment_id", "accepted", "reason").unionByName(again),
         "movements": movements,
         "sales_order_item": new_items,
         "inventory_balance": new_balances,
@@ -344,8 +360,12 @@ def post_goods_receipts(
     Posted receipts write inbound movements per line, raise the order lines'
     received quantities and set their orders RECEIVED when every line is
     fully received, else PARTIALLY_RECEIVED. Receipts only add stock, so
-    they never compete.
+    they never compete; one asked for again is already posted by then. Lines
+    without a quantity count as 0.
     """
+    first = requests.groupBy("receipt_id").agg(F.min("seq").alias("_first"))
+    requests = requests.join(first, "receipt_id", "left")
+    receipt_items = receipt_items.withColumn("quantity", zero_if_null("quantity", QTY_T))
     rc = receipts.select("receipt_id", "purchase_order_id", "warehouse_id", F.col("status").alias("_status"), F.lit(True).alias("_rc")).dropDuplicates(["receipt_id"])
     req = requests.join(rc, "receipt_id", "left").withColumn(
         "reason",
@@ -354,9 +374,10 @@ def post_goods_receipts(
                 (F.col("_rc").isNull(), "receipt_not_found"),
                 (F.col("_status") == "POSTED", "already_posted"),
                 (F.coalesce(F.col("_status") != "DRAFT", F.lit(True)), "receipt_not_draft"),
+                (F.col("seq") > F.col("_first"), "already_posted"),
             ]
         ),
-    ).withColumn("accepted", F.col("reason").isNull())
+    ).withColumn("accepted", F.col("reason").isNull()).checkpoint(eager=True)
     posted = req.filter("accepted").select("receipt_id", "purchase_order_id", "warehouse_id")
     lines = receipt_items.join(posted, "receipt_id")
     movements = lines.select(
@@ -397,8 +418,8 @@ def create_receipts(purchase_orders: DataFrame, warehouses: DataFrame, receipts:
     """
     heads = purchase_orders.select("purchase_order_id", F.col("status").alias("_status"), F.lit(True).alias("_order")).dropDuplicates(["purchase_order_id"])
     active = warehouses.filter(F.col("is_active") == F.lit(True)).select("warehouse_id", F.lit(True).alias("_wh"))
-    used = receipts.select(F.col("receipt_number").alias("_number")).distinct().withColumn("_stored", F.lit(True))
-    req = requests.withColumn("_number", F.trim(F.col("number"))).join(heads, "purchase_order_id", "left").join(active, "warehouse_id", "left").join(used, "_number", "left")
+    used = receipts.select(_number("receipt_number").alias("_number")).distinct().withColumn("_stored", F.lit(True))
+    req = requests.withColumn("_number", _number("number")).join(heads, "purchase_order_id", "left").join(active, "warehouse_id", "left").join(used, "_number", "left")
     base_checks = [
         (F.col("_order").isNull(), "order_not_found"),
         (~F.coalesce(F.col("_status").isin(*RECEIVABLE), F.lit(False)), "order_not_receivable"),
@@ -456,21 +477,14 @@ def add_receipt_items(po_items: DataFrame, receipts: DataFrame, receipt_items: D
     return decided.select("seq", "accepted", "reason"), conform(new_lines, RECEIPT_ITEM_COLUMNS)
 
 
-def shipment_lines(shipments: DataFrame, shipment_items: DataFrame, orders: DataFrame, partners: DataFrame, branches: DataFrame) -> DataFrame:
-    """One row per shipment line with customer, optional carrier, the order's branch and order-to-ship days."""
-    customer = partners.select(F.col("partner_id").alias("customer_id"), F.col("partner_name").alias("customer_name"))
-    carrier = partners.select(F.col("partner_id").alias("carrier_id"), F.col("partner_name").alias("carrier_name"))
-    heads = orders.select("sales_order_id", "branch_id", "order_number", "order_date")
-    out = (
-        shipment_items.join(shipments, "shipment_id")
-        .join(heads, "sales_order_id")
-        .join(customer, "customer_id")
-        .join(carrier, "carrier_id", "left")
-        .join(branches.select("branch_id", "branch_code"), "branch_id")
-        .withColumn("days_to_ship", F.datediff(F.to_date("shipment_date"), F.to_date("order_date")))
-    )
-    return conform(
-        out,
-        "shipment_id bigint, shipment_number string, line_no int, sales_order_id bigint, order_number string, customer_name string, "
-        "carrier_name string, branch_code string, warehouse_id int, product_id bigint, quantity decimal(18,3), status string, days_to_ship int",
+def awaited_lines(purchase_orders: DataFrame, po_items: DataFrame, receipts: DataFrame, receipt_items: DataFrame, default_warehouses: DataFrame) -> DataFrame:
+    """Lines of receivable orders with the quantity neither received nor on a draft receipt, and the warehouse to receive it in."""
+    drafted = (
+        receipt_items.join(receipts.filter("status = 'DRAFT'"), "receipt_id", "left_semi")
+        .groupBy("purchase_order_item_id")
+        .agg(F.sum("quantity").alias("_drafted"))
     )
+    orders = purchase_orders.filter(F.col("status").isin(*RECEIVABLE)).join(default_warehouses, "branch_id").select("purchase_order_id", "warehouse_id")
+    left = zero_if_null("quantity", QTY_T) - zero_if_null("received_qty", QTY_T) - zero_if_null("_drafted", QTY_T)
+    lines = po_items.join(orders, "purchase_order_id").join(drafted, "purchase_order_item_id", "left").withColumn("quantity", left)
+    return lines.filter(F.col("quantity") > 0).select("purchase_order_item_id", "purchase_order_id", "warehouse_id", "product_id", "quantity")

@@ -233,3 +233,28 @@ def component_requirements(orders: DataFrame, bom_item: DataFrame, include_scrap
         "production_order_id bigint, bom_id bigint, product_id bigint, component_id bigint, produced_qty decimal(18,3), "
         "quantity_per decimal(18,6), required_qty decimal(18,2)",
     )
+
+
+def material_shortages(t: Tables, bom_item: DataFrame) -> DataFrame:
+    """Components that open production orders still need beyond the stock of their source warehouse.
+
+    An open order needs each component of its bill for the quantity not yet
+    produced, without scrap, rounded to 2 places. Reservations don't matter.
+    """
+    needed = (
+        t.production_order.filter(F.col("status").isin("RELEASED", "IN_PROGRESS") & (F.col("planned_qty") > F.col("produced_qty")))
+        .select("bom_id", F.col("source_warehouse_id").alias("warehouse_id"), (F.col("planned_qty") - F.col("produced_qty")).alias("open_qty"))
+        .join(bom_item, "bom_id")
+        .groupBy("warehouse_id", F.col("component_id").alias("product_id"))
+        .agg(F.sum(F.round(zero_if_null("quantity_per") * F.col("open_qty"), 2)).alias("needed_qty"))
+    )
+    out = (
+        needed.join(unique_balances(t.inventory_balance).select(*KEY, "on_hand_qty"), KEY, "left")
+        .withColumn("on_hand_qty", zero_if_null("on_hand_qty", QTY_T))
+        .filter(F.col("needed_qty") > F.col("on_hand_qty"))
+        .withColumn("short_qty", F.col("needed_qty") - F.col("on_hand_qty"))
+        .withColumnRenamed("product_id", "component_product_id")
+    )
+    return conform(
+        out, "warehouse_id int, component_product_id bigint, needed_qty decimal(18,3), on_hand_qty decimal(18,3), short_qty decimal(18,3)"
+    )

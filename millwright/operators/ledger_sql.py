@@ -58,3 +58,18 @@ FROM (SELECT *, CAST(row_number() OVER (PARTITION BY doc_type, branch_id, year O
 REBUILD_NUMBER_SEQUENCES_SQL = f"""{_DOCS}
 SELECT doc_type, branch_id, year, CAST(count(*) AS INTEGER) AS last_seq FROM docs GROUP BY 1, 2, 3
 """
+
+MATERIAL_SHORTAGES_SQL = """
+WITH needed AS (
+  SELECT o.source_warehouse_id AS warehouse_id, l.product_id AS component_product_id,
+         sum(round(coalesce(l.quantity_per, 0) * (o.planned_qty - o.produced_qty), 2)) AS needed_qty
+  FROM production_order o JOIN document_line l ON l.doc_type = 'BOM' AND l.doc_id = o.bom_id
+  WHERE o.status IN ('RELEASED', 'IN_PROGRESS') AND o.planned_qty > o.produced_qty
+  GROUP BY ALL
+),
+held AS (SELECT warehouse_id, product_id, any_value(on_hand_qty) AS on_hand_qty FROM inventory_balance GROUP BY ALL)
+SELECT n.warehouse_id, n.component_product_id, n.needed_qty, coalesce(h.on_hand_qty, 0) AS on_hand_qty,
+       n.needed_qty - coalesce(h.on_hand_qty, 0) AS short_qty
+FROM needed n LEFT JOIN held h ON h.warehouse_id = n.warehouse_id AND h.product_id = n.component_product_id
+WHERE n.needed_qty > coalesce(h.on_hand_qty, 0)
+"""

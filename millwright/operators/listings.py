@@ -167,13 +167,6 @@ def parse_document_numbers(t: Tables) -> DataFrame:
     )
 
 
-def partner_roles_from_documents(t: Tables) -> DataFrame:
-    """Partner roles evidenced by documents: CUSTOMER on sales orders, SUPPLIER on purchase orders."""
-    customers = t.sales_order.select(F.col("customer_id").alias("partner_id")).distinct().withColumn("role", F.lit("CUSTOMER"))
-    suppliers = t.purchase_order.select(F.col("supplier_id").alias("partner_id")).distinct().withColumn("role", F.lit("SUPPLIER"))
-    return customers.unionByName(suppliers).withColumn("is_active", F.lit(True))
-
-
 def partner_directory(partners: DataFrame, roles: DataFrame) -> DataFrame:
     """Partners with their active roles joined into one string, ordered by role (null when none)."""
     active = roles.filter(F.col("is_active") == F.lit(True)).select("partner_id", "role").distinct()
@@ -194,18 +187,12 @@ def bom_listing(bom: DataFrame, bom_item: DataFrame, products: DataFrame, keep_e
     )
 
 
-def address_directory(partner_address: DataFrame, address: DataFrame, district: DataFrame, town: DataFrame, city: DataFrame) -> DataFrame:
-    """Partner addresses with district, town and city where known (chained left joins)."""
-    out = (
-        partner_address.join(address, "address_id")
-        .join(district, "district_id", "left")
-        .join(town, "town_id", "left")
-        .join(city, "city_id", "left")
-    )
+def address_directory(partners: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Partner addresses with district, town and city where known."""
     return conform(
-        out,
-        "partner_id bigint, address_type string, is_primary boolean, address_id bigint, line1 string, postal_code string, "
-        "district_name string, town_name string, city_name string",
+        addresses.join(partners.select("partner_id", "partner_name"), "partner_id"),
+        "partner_detail_id bigint, partner_id bigint, partner_name string, address_type string, is_primary boolean, address_line string, "
+        "postal_code string, district_name string, town_name string, city_name string",
     )
 
 

@@ -8,11 +8,12 @@ rerun changes nothing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import QTY_T, conform, ts_literal, year_range
-from millwright.functions.frames import one_row
 from millwright.operators.views import warehouses
 from millwright.sources.schemas import KEYS
 from millwright.sources.tables import Tables
@@ -182,64 +183,44 @@ def active_bom(bom: DataFrame) -> DataFrame:
     return conform(out, "product_id bigint, bom_id bigint")
 
 
-def bom_headers_from_orders(orders: DataFrame) -> DataFrame:
-    """Bills of materials evidenced by production orders: (bom_id, product_id), active when a live order uses it."""
-    return orders.groupBy("bom_id", "product_id").agg(
-        F.max(F.coalesce(F.col("status") != F.lit("CANCELLED"), F.lit(False))).alias("is_active")
-    )
-
-
-PURGED_TABLES = ("sales_order", "sales_order_item", "purchase_order", "goods_receipt", "production_order", "stock_movement")
+def _references(**documents: DataFrame) -> DataFrame:
+    """Ledger references (ref_type, ref_id) to documents given as single id columns."""
+    parts = [ids.select(F.lit(ref_type).alias("ref_type"), F.col(ids.columns[0]).alias("ref_id")) for ref_type, ids in documents.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
-def doomed_rows(t: Tables, year: int) -> dict[str, Column | DataFrame]:
-    """Per table, the rows a purge of ``year`` deletes, cascading through document references."""
+def documents_of_year(t: Tables, year: int) -> dict[str, DataFrame]:
+    """Keys per table of all that hangs on the orders placed, or production started, in ``year``."""
     so = t.sales_order.filter(year_range("order_date", year)).select("sales_order_id")
     po = t.purchase_order.filter(year_range("order_date", year)).select("purchase_order_id")
     pro = t.production_order.filter(year_range("start_date", year)).select("production_order_id")
     gr = t.goods_receipt.join(po, "purchase_order_id", "left_semi").select("receipt_id")
-    ref = (
-        gr.select(F.lit("GoodsReceipt").alias("ref_type"), F.col("receipt_id").alias("ref_id"))
-        .unionByName(pro.select(F.lit("ProductionOrder").alias("ref_type"), F.col("production_order_id").alias("ref_id")))
-    )
     return {
         "sales_order": so,
         "sales_order_item": so,
         "purchase_order": po,
         "goods_receipt": gr,
         "production_order": pro,
-        "stock_movement": ref,
+        "stock_movement": _references(GoodsReceipt=gr, ProductionOrder=pro),
     }
 
 
-_DOOM_KEYS = {
-    "sales_order": ["sales_order_id"],
-    "sales_order_item": ["sales_order_id"],
-    "purchase_order": ["purchase_order_id"],
-    "goods_receipt": ["receipt_id"],
-    "production_order": ["production_order_id"],
-    "stock_movement": ["ref_type", "ref_id"],
-}
-
-
-def purge_split(t: Tables, year: int) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """Per table, (deleted rows, kept rows) of a purge of ``year``; every stored row is in one of them."""
-    doomed = doomed_rows(t, year)
-    out = {}
-    for name in PURGED_TABLES:
-        keys = _DOOM_KEYS[name]
-        out[name] = (t[name].join(doomed[name], keys, "left_semi"), t[name].join(doomed[name], keys, "left_anti"))
-    return out
-
-
-def purge_counts(t: Tables, year: int = 2022) -> DataFrame:
-    """Rows deleted and kept per table by a purge of ``year`` (repeats counted)."""
-    parts = []
-    for name, (deleted, kept) in purge_split(t, year).items():
-        d = deleted.agg(F.count(F.lit(1)).alias("rows_deleted"))
-        k = kept.agg(F.count(F.lit(1)).alias("rows_kept"))
-        parts.append(one_row(t.spark, d, k).withColumn("table_name", F.lit(name)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return conform(out, "table_name string, rows_deleted bigint, rows_kept bigint")
+def documents_by_number(t: Tables, sales: str, purchase: str, production: str) -> dict[str, DataFrame]:
+    """Keys per table of all that hangs on the orders whose number starts with the text given for their type."""
+    so = t.sales_order.filter(F.col("order_number").startswith(sales)).select("sales_order_id")
+    po = t.purchase_order.filter(F.col("order_number").startswith(purchase)).select("purchase_order_id")
+    pro = t.production_order.filter(F.col("order_number").startswith(production)).select("production_order_id")
+    gr = t.goods_receipt.join(po, "purchase_order_id", "left_semi").select("receipt_id")
+    shipments = t.document.filter("doc_type = 'SHIPMENT'").join(so, "sales_order_id", "left_semi").select("doc_id")
+    owners = [("SHIPMENT", shipments), ("PURCHASE_ORDER", po), ("RECEIPT", gr)]
+    lines = [ids.select(F.lit(kind).alias("doc_type"), F.col(ids.columns[0]).alias("doc_id")) for kind, ids in owners]
+    return {
+        "sales_order": so,
+        "sales_order_item": so,
+        "document": shipments,
+        "document_line": reduce(DataFrame.unionByName, lines),
+        "purchase_order": po,
+        "goods_receipt": gr,
+        "production_order": pro,
+        "stock_movement": _references(Shipment=shipments, GoodsReceipt=gr, ProductionOrder=pro),
+    }

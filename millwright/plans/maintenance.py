@@ -1,11 +1,9 @@
 """Jobs that write: snapshot refresh, clean loads, ledger posting, purges and repairs.
 
-Every job computes all of its outputs from one version of its inputs and
-writes them as new table versions (see ``write_table_version``); the pointer
-to a new version moves only after the write has committed, and a job that
-changes several tables moves all pointers only after every table is
-written. Readers therefore never see half-written or mixed versions, and a
-job that fails part-way leaves the current versions untouched.
+Every job computes all of its outputs from one version of its inputs, writes
+them as new table versions and publishes those together as one step (see
+``sources.store``). Readers therefore never see half-written or mixed versions,
+and a job that fails part-way leaves the current versions untouched.
 """
 
 from __future__ import annotations
@@ -13,14 +11,14 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import QTY_T, conform, ts_literal
 from millwright.operators import ledger, quality, snapshots
 from millwright.session import scratch_path
-from millwright.sources.files import new_version_name, publish_version, read_latest, write_table_version
 from millwright.sources.schemas import BASE_TABLES, KEYS
+from millwright.sources.store import publish, read_current, write_tables, write_version
 from millwright.sources.tables import Tables, load_tables, read_table
 
 SNAPSHOT_BUILDERS = {
@@ -38,12 +36,13 @@ def refresh_snapshots(t: Tables, out_root: str, refreshed_at: str = snapshots.RE
     """
     spark = t.spark
 
-    def refresh(name: str) -> tuple[str, int]:
-        root = os.path.join(out_root, name)
-        write_table_version(SNAPSHOT_BUILDERS[name](t, refreshed_at), root, partition_by=["year"])
-        return name, read_latest(spark, root).count()
+    def refresh(name: str) -> tuple[str, str, int]:
+        version = write_version(SNAPSHOT_BUILDERS[name](t, refreshed_at), out_root, name, partition_by=["year"])
+        return name, version, spark.read.parquet(os.path.join(out_root, name, version)).count()
 
-    counts = run_concurrently(refresh, list(SNAPSHOT_BUILDERS))
+    written = run_concurrently(refresh, list(SNAPSHOT_BUILDERS))
+    publish(spark, out_root, {name: version for name, version, _ in written})
+    counts = [(name, rows) for name, _, rows in written]
     return spark.createDataFrame(counts, "snapshot_name string, rows_written bigint")
 
 
@@ -88,16 +87,16 @@ def load_base_tables(spark: SparkSession, base: str, out_root: str) -> DataFrame
     and rejected rows to ``out_root/quarantine/<table>`` with the table name
     and reason. Returns per table: rows read, repeated, rejected and written.
     """
+    clean, quarantine = os.path.join(out_root, "clean"), os.path.join(out_root, "quarantine")
+
     def load(name: str) -> tuple:
         flagged = clean_table(spark, base, name).checkpoint(eager=True)
         columns = [c for c in flagged.columns if not c.startswith("_")]
-        write_table_version(flagged.filter(F.col("_reason").isNull()).select(*columns), os.path.join(out_root, "clean", name))
-        write_table_version(
-            flagged.filter(F.col("_reason").isNotNull()).select(
-                F.lit(name).alias("table_name"), F.col("_reason").alias("reason"), F.col("_copies").alias("copies"), *columns
-            ),
-            os.path.join(out_root, "quarantine", name),
+        kept = write_version(flagged.filter(F.col("_reason").isNull()).select(*columns), clean, name)
+        rejected = flagged.filter(F.col("_reason").isNotNull()).select(
+            F.lit(name).alias("table_name"), F.col("_reason").alias("reason"), F.col("_copies").alias("copies"), *columns
         )
+        set_aside = write_version(rejected, quarantine, name)
         stats = flagged.agg(
             F.sum("_copies").alias("rows_read"),
             F.count(F.lit(1)).alias("distinct_rows"),
@@ -106,9 +105,12 @@ def load_base_tables(spark: SparkSession, base: str, out_root: str) -> DataFrame
         read_n = stats["rows_read"] or 0
         distinct_n = stats["distinct_rows"] or 0
         rejected_n = stats["rows_rejected"] or 0
-        return name, read_n, read_n - distinct_n, rejected_n, distinct_n - rejected_n
+        return kept, set_aside, (name, read_n, read_n - distinct_n, rejected_n, distinct_n - rejected_n)
 
-    report = run_concurrently(load, list(BASE_TABLES))
+    loaded = run_concurrently(load, list(BASE_TABLES))
+    publish(spark, quarantine, {report[0]: version for _, version, report in loaded})
+    publish(spark, clean, {report[0]: version for version, _, report in loaded})
+    report = [report for _, _, report in loaded]
     return spark.createDataFrame(report, "table_name string, rows_read bigint, rows_repeated bigint, rows_rejected bigint, rows_written bigint")
 
 
@@ -123,53 +125,45 @@ def post_stock_batch(t: Tables, movements: DataFrame, out_root: str, as_of: str
     balance = t.inventory_balance
     violations = ledger.negative_stock_violations(balance, movements).checkpoint(eager=True)
     if violations.isEmpty():
-        root = os.path.join(out_root, "inventory_balance")
-        write_table_version(ledger.apply_movements(balance, movements, as_of), root)
-        return read_latest(t.spark, root)
-    write_table_version(violations.withColumn("rejected_at", ts_literal(as_of)), os.path.join(out_root, "rejected_batches"))
+        write_tables(t.spark, out_root, {"inventory_balance": ledger.apply_movements(balance, movements, as_of)})
+        return read_current(t.spark, out_root, "inventory_balance")
+    write_tables(t.spark, out_root, {}, {"rejected_batches": violations.withColumn("rejected_at", ts_literal(as_of))})
     return conform(balance, ledger.BALANCE_COLUMNS)
 
 
-def purge_documents(t: Tables, year: int, out_root: str) -> DataFrame:
-    """Delete one year's documents with their lines, receipts and ledger rows; report counts.
+def purge_documents(t: Tables, doomed: dict[str, DataFrame], out_root: str) -> DataFrame:
+    """Delete doomed documents with their lines, receipts and ledger rows; report counts.
 
-    New versions of the six document tables are written without the doomed
-    rows, and the stored balances are corrected by subtracting the net of the
-    purged movements. All versions are written before any is published.
+    ``doomed`` holds per table the distinct keys to delete. New versions of the
+    tables are written without them, counting as they are written, and the net
+    of the purged movements is taken off the stored balances.
     """
-    spark = t.spark
-    split = quality.purge_split(t, year)
-    staged = {}
-    for name, (_, kept) in split.items():
-        staged[name] = write_version_unpublished(kept, os.path.join(out_root, name))
-    purged_net = ledger.net_movements(split["stock_movement"][0])
-    corrected = (
-        t.inventory_balance.join(purged_net, ["warehouse_id", "product_id"], "left")
+    def write_kept(name: str) -> tuple[str, tuple]:
+        keys = doomed[name].distinct()
+        counted = Observation()
+        marked = t[name].join(keys.withColumn("_doomed", F.lit(True)), keys.columns, "left").observe(
+            counted, F.count("_doomed").alias("deleted"), F.count(F.lit(1)).alias("stored")
+        )
+        version = write_version(marked.where(F.col("_doomed").isNull()).select(t[name].columns), out_root, name)
+        deleted, stored = counted.get["deleted"], counted.get["stored"]
+        return version, (name, deleted, stored - deleted)
+
+    written = run_concurrently(write_kept, list(doomed))
+    purged = t.stock_movement.join(doomed["stock_movement"], ["ref_type", "ref_id"], "left_semi")
+    balances = (
+        t.inventory_balance.join(ledger.net_movements(purged), ["warehouse_id", "product_id"], "left")
         .withColumn("on_hand_qty", F.when(F.col("delta").isNotNull(), F.coalesce("on_hand_qty", F.lit(0).cast(QTY_T)) - F.col("delta")).otherwise(F.col("on_hand_qty")))
-        .drop("delta")
     )
-    staged["inventory_balance"] = write_version_unpublished(conform(corrected, ledger.BALANCE_COLUMNS), os.path.join(out_root, "inventory_balance"))
-    for name, version in staged.items():
-        publish(spark, os.path.join(out_root, name), version)
-    return quality.purge_counts(t, year)
-
-
-def write_version_unpublished(df: DataFrame, root: str) -> str:
-    """Write a version folder without publishing it (see ``publish``)."""
-    version = new_version_name()
-    df.write.mode("errorifexists").parquet(os.path.join(root, version))
-    return version
-
-
-def publish(spark: SparkSession, root: str, version: str) -> None:
-    publish_version(spark, root, version)
+    versions = {row[0]: version for version, row in written}
+    versions["inventory_balance"] = write_version(conform(balances, ledger.BALANCE_COLUMNS), out_root, "inventory_balance")
+    publish(t.spark, out_root, versions)
+    return t.spark.createDataFrame([row for _, row in written], "table_name string, rows_deleted bigint, rows_kept bigint")
 
 
 def repair_production_dates(t: Tables, out_root: str) -> DataFrame:
     """Fill missing production start dates, write the repaired table and return the repair report."""
     repaired = quality.repair_production_dates(t.production_order)
-    root = os.path.join(out_root, "production_order")
-    write_table_version(repaired.drop("repaired"), root)
+    write_tables(t.spark, out_root, {"production_order": repaired.drop("repaired")})
     return conform(
         repaired,
         "production_order_id bigint, status string, start_date timestamp_ntz, end_date timestamp_ntz, updated_at timestamp_ntz, repaired boolean",
@@ -193,7 +187,13 @@ def apply_stock_movements_job(spark: SparkSession, path: str) -> DataFrame:
 
 
 def purge_documents_by_year_job(spark: SparkSession, path: str) -> DataFrame:
-    return purge_documents(load_tables(spark, path), 2022, scratch_path(spark, "purge"))
+    t = load_tables(spark, path)
+    return purge_documents(t, quality.documents_of_year(t, 2022), scratch_path(spark, "purge"))
+
+
+def purge_documents_by_number_job(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return purge_documents(t, quality.documents_by_number(t, "SO-DNZ-", "PO-DNZ-", "PRO-DNZ-"), scratch_path(spark, "purge"))
 
 
 def repair_production_dates_job(spark: SparkSession, path: str) -> DataFrame:

@@ -84,3 +84,25 @@ SELECT production_order_id, status,
        start_date IS NULL AS repaired
 FROM production_order
 """
+
+PURGE_DOCUMENTS_BY_NUMBER_SQL = """
+WITH so AS (SELECT sales_order_id AS id FROM sales_order WHERE starts_with(order_number, 'SO-DNZ-')),
+po AS (SELECT purchase_order_id AS id FROM purchase_order WHERE starts_with(order_number, 'PO-DNZ-')),
+pro AS (SELECT production_order_id AS id FROM production_order WHERE starts_with(order_number, 'PRO-DNZ-')),
+gr AS (SELECT receipt_id AS id FROM goods_receipt WHERE purchase_order_id IN (FROM po)),
+sh AS (SELECT doc_id AS id FROM document WHERE doc_type = 'SHIPMENT' AND sales_order_id IN (FROM so)),
+marked AS (
+  SELECT 'sales_order' AS table_name, sales_order_id IN (FROM so) AS doomed FROM sales_order
+  UNION ALL SELECT 'sales_order_item', sales_order_id IN (FROM so) FROM sales_order_item
+  UNION ALL SELECT 'purchase_order', purchase_order_id IN (FROM po) FROM purchase_order
+  UNION ALL SELECT 'goods_receipt', receipt_id IN (FROM gr) FROM goods_receipt
+  UNION ALL SELECT 'production_order', production_order_id IN (FROM pro) FROM production_order
+  UNION ALL SELECT 'document', doc_type = 'SHIPMENT' AND doc_id IN (FROM sh) FROM document
+  UNION ALL SELECT 'document_line', (doc_type = 'SHIPMENT' AND doc_id IN (FROM sh)) OR (doc_type = 'PURCHASE_ORDER' AND doc_id IN (FROM po))
+    OR (doc_type = 'RECEIPT' AND doc_id IN (FROM gr)) FROM document_line
+  UNION ALL SELECT 'stock_movement', coalesce((ref_type = 'Shipment' AND ref_id IN (FROM sh)) OR (ref_type = 'GoodsReceipt' AND ref_id IN (FROM gr))
+    OR (ref_type = 'ProductionOrder' AND ref_id IN (FROM pro)), false) FROM stock_movement
+)
+SELECT table_name, count(*) FILTER (WHERE doomed) AS rows_deleted, count(*) FILTER (WHERE doomed IS NOT TRUE) AS rows_kept
+FROM marked GROUP BY ALL
+"""

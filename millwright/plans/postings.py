@@ -1,32 +1,24 @@
 """Posting runs: decide a batch of requests, then write every table it changes.
 
 Each run computes its decisions and all table changes from one version of the
-inputs, writes the changed tables as new unpublished versions, and publishes
-them together at the end (``maintenance.publish``), so a reader sees either
-none or all of a run's changes. The decisions are returned.
+inputs, writes the changed tables to a store and publishes them as one step,
+so a reader sees either none or all of a run's changes. The decisions are
+returned.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import QTY_T, conform, ts_literal, zero_if_null
 from millwright.operators import ledger, numbering, posting
-from millwright.plans.maintenance import publish, write_version_unpublished
+from millwright.sources.store import write_tables
 from millwright.sources.tables import Tables
 
 AS_OF = "2025-01-01 00:00:00"
 
 
-def _commit(t: Tables, out_root: str, tables: dict[str, DataFrame]) -> None:
-    staged = {name: write_version_unpublished(df, os.path.join(out_root, name)) for name, df in tables.items()}
-    for name, version in staged.items():
-        publish(t.spark, os.path.join(out_root, name), version)
-
-
 def _with_ids(rows: DataFrame, existing: DataFrame, id_col: str, order_cols: list[str]) -> DataFrame:
     last = existing.agg(F.max(id_col)).first()[0] or 0
     return ledger.assign_ids(rows, id_col, last, order_cols)
@@ -39,11 +31,11 @@ def run_consumption(t: Tables, requests: DataFrame, out_root: str, as_of: str =
     consumption = effects.select(F.col("seq").alias("consumption_id"), F.col("order_id").alias("production_order_id"), "warehouse_id", "product_id", F.col("qty").cast(QTY_T).alias("quantity"), F.col("doc_date").alias("consumed_at"))
     moves = ledger.derive_movements(consumption=effects.select("warehouse_id", "product_id", "qty", "doc_date", F.col("seq").alias("ref_id")), created_at=as_of)
     moves = _with_ids(moves.drop("movement_id"), t.stock_movement, "movement_id", ["ref_id"]).select(*[c.split()[0] for c in ledger.MOVEMENT_COLUMNS.split(", ")])
-    _commit(t, out_root, {
-        "production_consumption": consumption,
-        "stock_movement_appended": moves,
-        "inventory_balance": ledger.apply_movements(t.inventory_balance, moves, as_of),
-    })
+    write_tables(
+        t.spark, out_root,
+        {"inventory_balance": ledger.apply_movements(t.inventory_balance, moves, as_of)},
+        {"production_consumption": consumption, "stock_movement": moves},
+    )
     return conform(decisions, posting.DECISION_COLUMNS)
 
 
@@ -57,12 +49,14 @@ def run_output(t: Tables, requests: DataFrame, out_root: str, as_of: str = AS_OF
         created_at=as_of,
     )
     moves = _with_ids(moves.drop("movement_id"), t.stock_movement, "movement_id", ["ref_id"]).select(*[c.split()[0] for c in ledger.MOVEMENT_COLUMNS.split(", ")])
-    _commit(t, out_root, {
-        "production_output": output,
-        "stock_movement_appended": moves,
-        "production_order": posting.raised_production(t.production_order, decisions),
-        "inventory_balance": ledger.apply_movements(t.inventory_balance, moves, as_of),
-    })
+    write_tables(
+        t.spark, out_root,
+        {
+            "production_order": posting.raised_production(t.production_order, decisions),
+            "inventory_balance": ledger.apply_movements(t.inventory_balance, moves, as_of),
+        },
+        {"production_output": output, "stock_movement": moves},
+    )
     return conform(decisions, posting.DECISION_COLUMNS)
 
 
@@ -73,7 +67,7 @@ def run_cancel(t: Tables, requests: DataFrame, out_root: str, as_of: str = AS_OF
     orders = t.production_order.join(changed, "production_order_id", "left").withColumns(
         {"status": F.coalesce("_new", "status"), "updated_at": F.when(F.col("_new").isNotNull(), ts_literal(as_of)).otherwise(F.col("updated_at"))}
     ).drop("_new")
-    _commit(t, out_root, {"production_order": orders})
+    write_tables(t.spark, out_root, {"production_order": orders})
     return decided
 
 
@@ -92,7 +86,7 @@ def run_transitions(t: Tables, requests: DataFrame, out_root: str, as_of: str =
             out = out.withColumn("end_date", F.when(F.col("action") == "complete", stamp).otherwise(F.col("end_date")))
         return out.drop("_new", "action")
 
-    _commit(t, out_root, {
+    write_tables(t.spark, out_root, {
         "sales_order": apply(t.sales_order, "SO", "sales_order_id", False),
         "purchase_order": apply(t.purchase_order, "PO", "purchase_order_id", False),
         "production_order": apply(t.production_order, "PRO", "production_order_id", True),
@@ -119,7 +113,7 @@ def run_reservations(t: Tables, requests: DataFrame, out_root: str, as_of: str =
         }
     ).drop("_wh")
     rejected = decided.filter(~F.col("accepted")).withColumn("reason", F.lit("insufficient_stock"))
-    _commit(t, out_root, {"inventory_balance": conform(balances, ledger.BALANCE_COLUMNS), "sales_order": orders, "rejected_reservations": rejected})
+    write_tables(t.spark, out_root, {"inventory_balance": conform(balances, ledger.BALANCE_COLUMNS), "sales_order": orders}, {"rejected_reservations": rejected})
     return decided
 
 
@@ -141,7 +135,7 @@ def run_unreservations(t: Tables, requests: DataFrame, out_root: str, as_of: str
             "reserved_at": F.when(F.col("_clear"), F.lit(None).cast("timestamp_ntz")).otherwise(F.col("reserved_at")),
         }
     ).drop("_clear")
-    _commit(t, out_root, {"inventory_balance": conform(balances, ledger.BALANCE_COLUMNS), "sales_order": orders})
+    write_tables(t.spark, out_root, {"inventory_balance": conform(balances, ledger.BALANCE_COLUMNS), "sales_order": orders})
     return released
 
 
@@ -151,7 +145,7 @@ def run_roll_up(t: Tables, out_root: str, as_of: str = AS_OF) -> DataFrame:
     orders = t.sales_order.join(rolled.select("sales_order_id", F.col("new_status").alias("_new")), "sales_order_id", "left").withColumns(
         {"status": F.coalesce("_new", "status"), "updated_at": F.when(F.col("_new").isNotNull(), ts_literal(as_of)).otherwise(F.col("updated_at"))}
     ).drop("_new")
-    _commit(t, out_root, {"sales_order": orders})
+    write_tables(t.spark, out_root, {"sales_order": orders})
     return rolled
 
 
@@ -161,7 +155,7 @@ def run_recalc_totals(t: Tables, out_root: str) -> DataFrame:
     orders = t.sales_order.join(compared.select("sales_order_id", "computed_total"), "sales_order_id", "left").withColumn(
         "total_amount", F.coalesce("computed_total", "total_amount")
     ).drop("computed_total")
-    _commit(t, out_root, {"sales_order": orders})
+    write_tables(t.spark, out_root, {"sales_order": orders})
     return compared
 
 
@@ -173,7 +167,7 @@ def run_backfill_numbers(t: Tables, out_root: str) -> DataFrame:
         n = numbers.filter(F.col("doc_type") == doc_type).select(F.col("doc_id").alias(id_col), F.col("doc_number").alias("_n"))
         return df.join(n, id_col, "left").withColumn(number_col, F.coalesce("_n", number_col)).drop("_n")
 
-    _commit(t, out_root, {
+    write_tables(t.spark, out_root, {
         "sales_order": renumber(t.sales_order, "SO", "sales_order_id", "order_number"),
         "purchase_order": renumber(t.purchase_order, "PO", "purchase_order_id", "order_number"),
         "production_order": renumber(t.production_order, "PRO", "production_order_id", "order_number"),
@@ -185,7 +179,7 @@ def run_backfill_numbers(t: Tables, out_root: str) -> DataFrame:
 def run_rebuild_sequences(t: Tables, out_root: str) -> DataFrame:
     """Rebuild the counter table from the documents and replace the stored one."""
     counters = numbering.rebuild_number_sequences(t).checkpoint(eager=True)
-    _commit(t, out_root, {"doc_number_sequence": counters})
+    write_tables(t.spark, out_root, {"doc_number_sequence": counters})
     return counters
 
 
@@ -193,12 +187,12 @@ def run_assign_numbers(t: Tables, new_docs: DataFrame, counters: DataFrame, out_
     """Number arriving documents from the counters and upsert the counter table."""
     numbered, upserted = numbering.assign_numbers(new_docs, counters)
     numbered = numbered.checkpoint(eager=True)
-    _commit(t, out_root, {"doc_number_sequence": upserted, "assigned_numbers": numbered})
+    write_tables(t.spark, out_root, {"doc_number_sequence": upserted}, {"assigned_numbers": numbered})
     return numbered
 
 
 def run_append(t: Tables, table: str, added: DataFrame, out_root: str) -> DataFrame:
-    """Append rows to a table as a new version; returns the added rows."""
+    """Add rows to a table; returns them."""
     added = added.checkpoint(eager=True)
-    _commit(t, out_root, {table: t[table].unionByName(added.select(*t[table].columns))})
+    write_tables(t.spark, out_root, {}, {table: added.select(*t[table].columns)})
     return added

@@ -1,18 +1,11 @@
-"""File sinks and sources: the demand and forecast CSV files and versioned table folders.
+"""File sinks and sources: the demand and forecast CSV files.
 
-CSV files are written with a header row and no byte-order mark and read back
-with a declared schema (never inferred). Table versions are written to a new
-folder and published last in an append-only log, so a reader that takes the
-newest published version never sees a half-written table. Nothing is deleted
-or overwritten.
+They are written with a header row and no byte-order mark and read back with a
+declared schema (never inferred).
 """
 
 from __future__ import annotations
 
-import os
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 DEMAND_SCHEMA = (
@@ -45,44 +38,3 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def read_demand_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, DEMAND_SCHEMA)
-
-
-def new_version_name() -> str:
-    """A version folder name that sorts by creation time and never repeats."""
-    return f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
-
-
-def publish_version(spark: SparkSession, root: str, name: str) -> None:
-    """Publish a written version by appending its name to ``root/_published``.
-
-    The log is only ever appended to, so publishing never removes anything;
-    the newest published name is the current version.
-    """
-    spark.createDataFrame([(name,)], "version string").coalesce(1).write.mode("append").text(os.path.join(root, "_published"))
-
-
-def write_table_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
-    """Write a new version of a table under ``root``, then publish it.
-
-    Versions are never overwritten in place: a reader keeps reading the
-    version it started with, and a version is published only after Spark has
-    committed it completely (the commit writes ``_SUCCESS``).
-    """
-    name = new_version_name()
-    version = os.path.join(root, name)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(version)
-    publish_version(df.sparkSession, root, name)
-    return version
-
-
-def latest_version(spark: SparkSession, root: str) -> str:
-    """Folder of the most recently published version under ``root``."""
-    name = spark.read.text(os.path.join(root, "_published")).agg({"value": "max"}).first()[0]
-    return os.path.join(root, name)
-
-
-def read_latest(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(latest_version(spark, root))

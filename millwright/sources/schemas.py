@@ -149,11 +149,84 @@ SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+# Documents of several kinds that share a table, and requests not yet applied; columns a kind doesn't use are null.
+DOCUMENT_SCHEMAS: dict[str, StructType] = {
+    "document": _schema(
+        ("doc_id", LongType()),
+        ("doc_type", StringType()),
+        ("sales_order_id", LongType()),
+        ("customer_id", LongType()),
+        ("carrier_id", LongType()),
+        ("warehouse_id", IntegerType()),
+        ("shipment_number", StringType()),
+        ("shipment_date", TimestampNTZType()),
+        ("status", StringType()),
+        ("product_id", LongType()),
+        ("version", StringType()),
+        ("is_active", BooleanType()),
+    ),
+    "document_line": _schema(
+        ("line_id", LongType()),
+        ("doc_type", StringType()),
+        ("doc_id", LongType()),
+        ("line_no", IntegerType()),
+        ("product_id", LongType()),
+        ("quantity", QTY),
+        ("unit_price", MONEY),
+        ("received_qty", QTY),
+        ("purchase_order_item_id", LongType()),
+        ("sales_order_item_id", LongType()),
+        ("quantity_per", DecimalType(18, 6)),
+        ("scrap_rate", DecimalType(9, 4)),
+    ),
+    "partner_detail": _schema(
+        ("partner_detail_id", LongType()),
+        ("detail_type", StringType()),
+        ("partner_id", LongType()),
+        ("role_type", StringType()),
+        ("is_active", BooleanType()),
+        ("address_type", StringType()),
+        ("is_primary", BooleanType()),
+        ("address_line", StringType()),
+        ("postal_code", StringType()),
+        ("district_name", StringType()),
+        ("town_name", StringType()),
+        ("city_name", StringType()),
+    ),
+    "request": _schema(
+        ("request_id", LongType()),
+        ("request_type", StringType()),
+        ("order_number", StringType()),
+        ("supplier_id", LongType()),
+        ("branch_id", IntegerType()),
+        ("order_date", TimestampNTZType()),
+        ("expected_date", TimestampNTZType()),
+        ("customer_id", LongType()),
+        ("product_id", LongType()),
+        ("bom_id", LongType()),
+        ("planned_qty", QTY),
+        ("source_warehouse_id", IntegerType()),
+        ("target_warehouse_id", IntegerType()),
+        ("sales_order_id", LongType()),
+        ("quantity", QTY),
+        ("unit_price", MONEY),
+        ("warehouse_id", IntegerType()),
+        ("shipment_number", StringType()),
+        ("shipment_date", TimestampNTZType()),
+        ("carrier_id", LongType()),
+        ("shipment_id", LongType()),
+        ("sales_order_item_id", LongType()),
+        ("doc_type", StringType()),
+        ("doc_id", LongType()),
+    ),
+}
+
+BASE_TABLES: tuple[str, ...] = tuple(SCHEMAS)
+SCHEMAS |= DOCUMENT_SCHEMAS
+
 # Business key of each table: the first column, except balances, which are
 # keyed by the (warehouse, product) pair.
 KEYS: dict[str, tuple[str, ...]] = {
     name: (schema.fields[0].name,) for name, schema in SCHEMAS.items()
 }
 KEYS["inventory_balance"] = ("warehouse_id", "product_id")
-
-BASE_TABLES: tuple[str, ...] = tuple(SCHEMAS)

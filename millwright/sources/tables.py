@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millwright.sources.schemas import SCHEMAS
+from millwright.sources.store import current_versions
 
 
 class SchemaMismatch(ValueError):
@@ -86,6 +87,14 @@ class Tables:
         return out
 
 
-def load_tables(spark: SparkSession, base: str, **frames: DataFrame) -> Tables:
-    """Bundle of the operating tables stored as ``<base>/<name>.parquet``."""
+def load_tables(spark: SparkSession, base: str, store: str | None = None, **frames: DataFrame) -> Tables:
+    """Bundle of the operating tables stored as ``<base>/<name>.parquet``.
+
+    With a ``store`` that earlier runs wrote to, a table that they replaced is
+    read from there, and rows that they added follow the table's own.
+    """
+    for name, (replaced, folders) in (current_versions(spark, store) if store else {}).items():
+        if name in SCHEMAS and name not in frames:
+            paths = folders if replaced else [table_path(base, name), *folders]
+            frames[name] = spark.read.schema(SCHEMAS[name]).parquet(*paths)
     return Tables(spark, base, **frames)

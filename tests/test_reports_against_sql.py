@@ -12,7 +12,7 @@ import os
 import pytest
 
 from millwright import jobs
-from millwright.operators import kpis_sql, ledger_sql, listings_sql, posting_sql, snapshots_sql, views_sql
+from millwright.operators import document_lines_sql, kpis_sql, ledger_sql, listings_sql, posting_sql, snapshots_sql, views_sql
 from millwright.plans import maintenance_sql
 from tests.conftest import data_root
 from tests.oracle import compare, duckdb_over
@@ -76,6 +76,9 @@ CASES = {
     "load_base_tables": maintenance_sql.LOAD_BASE_TABLES_SQL,
     "apply_stock_movements": maintenance_sql.APPLY_STOCK_MOVEMENTS_SQL,
     "purge_documents_by_year": maintenance_sql.PURGE_DOCUMENTS_BY_YEAR_SQL,
+    "purge_documents_by_number": maintenance_sql.PURGE_DOCUMENTS_BY_NUMBER_SQL,
+    "material_shortages": ledger_sql.MATERIAL_SHORTAGES_SQL,
+    "prepare_goods_receipts": document_lines_sql.AWAITED_PURCHASE_LINES_SQL,
     "repair_production_dates": maintenance_sql.REPAIR_PRODUCTION_DATES_SQL,
 }
 
