@@ -23,10 +23,12 @@ from millwright.llm.frames import arrow_column, bounded_sample, map_arrow, slice
 TRAINING_DOCUMENTS = 12_000
 #: Features kept, by strength of their link with the grade; rarer ones than this many documents are left out.
 FEATURES, LEAST_DOCUMENTS = 4096, 4
+#: Standard deviations by which a feature's share of toxic texts must differ from the average.
+LEAST_SURPRISE = 4
 STEM_LETTERS = 4
 STEPS, PENALTY = 600, 5e-5
 #: A text counts as toxic from this probability of any grade above 0.
-TOXIC_PROBABILITY = 0.2
+TOXIC_PROBABILITY = 0.3
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -38,9 +40,9 @@ class SeverityModel(NamedTuple):
 
 
 def text_features(text: str | None) -> set[str]:
-    """Distinct lower-cased words, and the first letters of longer ones marked by a star."""
+    """Distinct lower-cased words, and the first letters of all but the shortest marked by a star."""
     words = set(_WORD.findall((text or "").lower()))
-    return words | {word[:STEM_LETTERS] + "*" for word in words if len(word) > STEM_LETTERS}
+    return words | {word[:STEM_LETTERS] + "*" for word in words if len(word) >= STEM_LETTERS}
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
@@ -66,7 +68,7 @@ def fit_severity_model(graded: DataFrame) -> SeverityModel:
     total, above = rows.agg(F.count("*"), F.coalesce(F.avg((F.col("grade") > 0).cast("double")), F.lit(0.0))).first()
     found = rows.select("grade", F.explode("features").alias("feature")).groupBy("feature").agg(F.count("*").alias("n"), F.sum((F.col("grade") > 0).cast("int")).alias("hits"))
     surprise = F.abs(F.col("hits") - F.col("n") * above) / F.sqrt(F.col("n") * max(above * (1 - above), 1e-9))
-    best = found.where(F.col("n") >= LEAST_DOCUMENTS).where(surprise > 4).orderBy(surprise.desc(), "feature").limit(FEATURES)
+    best = found.where(F.col("n") >= LEAST_DOCUMENTS).where(surprise > LEAST_SURPRISE).orderBy(surprise.desc(), "feature").limit(FEATURES)
     names = [row.feature for row in best.select("feature").collect()]
     number = {name: i for i, name in enumerate(names)}
     wanted = F.array_intersect("features", F.lit(names) if names else F.array().cast("array<string>"))
