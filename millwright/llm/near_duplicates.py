@@ -181,11 +181,9 @@ def _links_by_differences(compared: DataFrame, labels: DataFrame, percent: int)
     home = members.groupBy("doc_id").agg(F.max(F.struct("similarity", "hub")).alias("home")).select("doc_id", F.col("home.hub").alias("hub"))
     missed = members.where(F.col("similarity") * 100 < percent).join(home, ["doc_id", "hub"])
     near = members.where(F.col("similarity") * 100 >= 2 * percent - 100).unionByName(missed.where(F.col("similarity") * 100 < 2 * percent - 100))
-    differences = F.concat(
-        F.transform("added", lambda x: F.struct(F.lit(1).alias("side"), x.alias("shingle"))),
-        F.when(lacking > added, F.transform("lacking", lambda x: F.struct(F.lit(0).alias("side"), x.alias("shingle")))).otherwise(F.array()),
-    )
-    every = F.concat(*(F.transform(c, lambda x, s=s: F.struct(F.lit(s).alias("side"), x.alias("shingle"))) for c, s in (("added", 1), ("lacking", 0))))
+    parts = lambda name, side: F.transform(name, lambda x: F.struct(F.lit(side).alias("side"), x.alias("shingle")))
+    differences = F.concat(parts("added", 1), F.when(lacking > added, parts("lacking", 0)).otherwise(F.array()))
+    every = F.concat(parts("added", 1), parts("lacking", 0))
     missed, near = stored(missed, "near-missed"), stored(near, "near-members")
     x = missed.select("hub", F.col("doc_id").alias("x"), F.col("component").alias("cx"), added.alias("ax"), lacking.alias("lx"), F.explode(every).alias("part"))
     y = near.select("hub", "hub_size", F.col("doc_id").alias("y"), F.col("component").alias("cy"), added.alias("ay"), lacking.alias("ly"), F.explode(differences).alias("part"))

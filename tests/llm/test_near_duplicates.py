@@ -77,3 +77,16 @@ def test_odd_rows(spark):
     found = near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.kept) for r in found)[1:] == [(1, True), (1, True), (2, True)]
     assert near.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_links_that_the_hub_misses(spark):
+    """Documents 2 and 3 miss hub 1, but not each other; document 4 is far from all."""
+    rows = [
+        (2, 1, 100, list(range(1000, 1010)), list(range(10))),
+        (3, 1, 100, list(range(1017, 999, -1)), list(range(17, -1, -1))),
+        (4, 1, 100, list(range(2000, 2018)), list(range(40, 58))),
+    ]
+    compared = spark.createDataFrame(rows, "doc_id long, hub long, hub_size long, added array<long>, lacking array<long>")
+    labels = spark.createDataFrame([(1, 1), (2, 1)], "id long, component long")
+    found = near._links_by_differences(compared, labels, 85).collect()
+    assert {frozenset((r.a, r.b)) for r in found} == {frozenset((2, 3))}
