@@ -235,24 +235,6 @@ def score(scored: DataFrame, actual: str = "actual", prediction: str = "predicti
     )
 
 
-def backtest(rows: DataFrame, params: ModelParams = ModelParams(), folds: int = 5, test_months: int = 2, last_period: int = 36) -> DataFrame:
-    """Expanding-window validation: fold k tests the k-th of the last ``folds`` blocks of
-    ``test_months`` periods and trains on every earlier period (all years)."""
-    spark = rows.sparkSession
-    base = rows.checkpoint(eager=True)
-    results = []
-    first_test = last_period - folds * test_months + 1
-    for k in range(1, folds + 1):
-        lo = first_test + (k - 1) * test_months
-        hi = lo + test_months - 1
-        model = fit_demand_model(base.filter(F.col("period") < lo), params)
-        test = predict(model, base.filter(F.col("period").between(lo, hi)))
-        m = score(test, "quantity", "prediction").select("n_scored", "mae", "r2").collect()[0]
-        n = m["n_scored"]
-        results.append((k, lo, hi, n, m["mae"] if n >= 2 else None, m["r2"] if n >= 2 else None))
-    return spark.createDataFrame(results, "fold int, first_period int, last_period int, n_scored bigint, mae double, r2 double")
-
-
 def feature_importance(spark, model: Model, n: int = 8) -> DataFrame:
     """The ``n`` most important features (normalised importance), ties broken by name.
 

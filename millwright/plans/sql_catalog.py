@@ -10,10 +10,11 @@ filter.
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import is_live, line_total
-from millwright.operators import kpis, snapshots, views
+from millwright.operators import kpis, reports, snapshots, views
 from millwright.sources.schemas import BASE_TABLES
 from millwright.sources.tables import Tables
 
@@ -66,6 +67,52 @@ RETURN
   WHERE start_date BETWEEN period_start AND period_end AND (branch IS NULL OR branch_code = branch)
 """
 
+#: Arguments and condition of each branch report's table function, over the view of its rows.
+BRANCH_REPORTS = {
+    "period_comparison": ("branch STRING DEFAULT NULL", "true"),
+    "supplier_delivery": ("branch STRING DEFAULT NULL", "true"),
+    "stock_report": (
+        "branch STRING DEFAULT NULL, category BIGINT DEFAULT NULL, only_low BOOLEAN DEFAULT true",
+        "(category IS NULL OR category_id = category) AND (NOT only_low OR on_hand_qty <= min_stock_level * 1.5)",
+    ),
+    "customer_rfm": ("branch STRING DEFAULT NULL, wanted_segment STRING DEFAULT NULL", "(wanted_segment IS NULL OR segment = wanted_segment)"),
+}
+
+
+def branch_report_rows(t: Tables, years: tuple[int, int] = (2023, 2024), as_of: str = kpis.AS_OF) -> dict[str, DataFrame]:
+    """The rows of each branch report for all branches, with what its filters need.
+
+    ``years`` are compared with each other; supplier delivery covers the second.
+    Customers carry the code of their home branch.
+    """
+    homes = t.partner.select(F.col("partner_id").alias("customer_id"), "branch_id").join(
+        views.branches(t).select("branch_id", "branch_code"), "branch_id"
+    )
+    return {
+        "period_comparison": reports.period_comparison(t, *years),
+        "supplier_delivery": reports.supplier_delivery(t, years[1]),
+        "stock_report": reports.stock_report(t, only_low=False).join(t.product.select("product_id", "category_id"), "product_id"),
+        "customer_rfm": kpis.customer_rfm(t, as_of).join(homes.drop("branch_id"), "customer_id", "left"),
+    }
+
+
+def register_branch_reports(t: Tables) -> None:
+    """Offer the four branch reports as SQL table functions with optional filters."""
+    columns = {
+        "period_comparison": reports.period_comparison(t).schema,
+        "supplier_delivery": reports.supplier_delivery(t).schema,
+        "stock_report": reports.stock_report(t).schema,
+        "customer_rfm": kpis.customer_rfm(t).schema,
+    }
+    for name, rows in branch_report_rows(t).items():
+        rows.createOrReplaceTempView(f"{name}_rows")
+        arguments, condition = BRANCH_REPORTS[name]
+        returned = ", ".join(f"{c.name} {c.dataType.simpleString()}" for c in columns[name])
+        t.spark.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({arguments}) RETURNS TABLE ({returned}) "
+            f"RETURN SELECT {', '.join(columns[name].names)} FROM {name}_rows WHERE (branch IS NULL OR branch_code = branch) AND {condition}"
+        )
+
 
 def register_catalog(t: Tables) -> list[str]:
     """Register base tables, views and report functions in the session; returns the view names."""
@@ -84,4 +131,5 @@ def register_catalog(t: Tables) -> list[str]:
     details.join(end_dates, "production_order_id").createOrReplaceTempView("production_order_details_all")
     spark.sql(SALES_REPORT_FUNCTION)
     spark.sql(PRODUCTION_PERFORMANCE_FUNCTION)
+    register_branch_reports(t)
     return names

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from millwright import jobs
+from millwright.operators import kpis, reports
+from millwright.plans.branch_reports import branch_report_pack
 from millwright.plans.sql_catalog import register_catalog
 from millwright.sources.tables import load_tables
 
@@ -17,3 +19,22 @@ def test_sql_table_functions_match_the_jobs(spark, sf_small):
     prod = spark.sql("SELECT * FROM production_performance(DATE'2024-01-01', DATE'2024-12-31')").collect()
     assert sorted(map(tuple, prod)) == sorted(map(tuple, jobs.production_performance(spark, sf_small).collect()))
     assert spark.sql("SELECT count(*) FROM kpi_summary").first()[0] == 1
+
+
+def test_branch_reports(spark, sf_small):
+    t = load_tables(spark, sf_small)
+    counts = {(r.report_name, r.branch_code): r.row_count for r in branch_report_pack(spark, sf_small).collect()}
+    codes = {r.branch_code for r in t.branch.collect()}
+    assert len(counts) == 4 * len(codes)
+    same = lambda sql, frame: sorted(map(str, spark.sql(sql).collect())) == sorted(map(str, frame.collect()))
+    assert same("SELECT * FROM period_comparison()", reports.period_comparison(t))
+    assert same("SELECT * FROM supplier_delivery(branch => 'KRV-001')", reports.supplier_delivery(t, branch_code="KRV-001"))
+    assert same("SELECT * FROM stock_report(category => 2)", reports.stock_report(t, category_id=2))
+    calls = {
+        "period_comparison": reports.period_comparison(t, branch_code="KRV-001"),
+        "stock_report": reports.stock_report(t, branch_code="KRV-001", only_low=False),
+        "customer_rfm": kpis.customer_rfm(t, branch_code="KRV-001"),
+    }
+    for name, frame in calls.items():
+        assert counts[name, "KRV-001"] == frame.count()
+    assert same("SELECT * FROM customer_rfm(branch => 'KRV-001')", calls["customer_rfm"])
