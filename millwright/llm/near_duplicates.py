@@ -9,8 +9,8 @@
 3. Bands of bins are bucket keys. Every member of a bucket is compared, on full
    sets, with the bucket's hub: the member that shares the most buckets. So a
    bucket of n members costs n comparisons, not n squared.
-4. Members that miss their hub can still be linked to another member. Such a
-   pair must share a difference from the hub (see ``_links_by_differences``),
+4. Members that miss a hub can still be linked to another member of it. Such a
+   pair must share differences from the hub (see ``_links_by_differences``),
    which an index on differences finds without comparing all members.
 """
 
@@ -22,7 +22,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from millwright.llm.components import connected_components
 from millwright.llm.frames import map_arrow, slices, stored, utf8
@@ -162,37 +162,38 @@ def _hub_pairs(classes: DataFrame) -> DataFrame:
 def _links_by_differences(compared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """Links between members of a hub's buckets that the hub itself doesn't connect.
 
-    Let x miss hub c. If x and y share nothing that c lacks and lack nothing in
-    common that c has, x is at most as similar to y as to c, so they aren't
-    linked either. If y lacks no more of c than it adds, something added must be
-    shared. So candidates come from an equi-join on shared differences. The
-    similarity follows exactly from the numbers of differences.
+    Members differ from hub c by what they add and what they lack; how similar
+    two of them are follows exactly from the numbers of these differences and of
+    the shared ones. So a link asks for a least number of shared differences,
+    which is above zero if one of the two misses c. Every document that misses
+    c searches among all members of c. Of n differences, k of them shared, one
+    of the first n - k + 1 is shared in any common order, so only those are
+    joined, the rarest first.
     """
     added, lacking = F.size("added"), F.size("lacking")
-    union = F.col("hub_size") + added
-    members = (
-        compared.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-        .withColumn("component", F.coalesce("component", "doc_id"))
-        .withColumn("similarity", (F.col("hub_size") - lacking) / union)
-    )
+    members = compared.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     torn = members.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("hub")
-    members = members.join(torn, "hub")
-    # a document searches from its nearest hub, among all members near that hub
-    home = members.groupBy("doc_id").agg(F.max(F.struct("similarity", "hub")).alias("home")).select("doc_id", F.col("home.hub").alias("hub"))
-    missed = members.where(F.col("similarity") * 100 < percent).join(home, ["doc_id", "hub"])
-    near = members.where(F.col("similarity") * 100 >= 2 * percent - 100).unionByName(missed.where(F.col("similarity") * 100 < 2 * percent - 100))
-    parts = lambda name, side: F.transform(name, lambda x: F.struct(F.lit(side).alias("side"), x.alias("shingle")))
-    differences = F.concat(parts("added", 1), F.when(lacking > added, parts("lacking", 0)).otherwise(F.array()))
-    every = F.concat(parts("added", 1), parts("lacking", 0))
-    missed, near = stored(missed, "near-missed"), stored(near, "near-members")
-    x = missed.select("hub", F.col("doc_id").alias("x"), F.col("component").alias("cx"), added.alias("ax"), lacking.alias("lx"), F.explode(every).alias("part"))
-    y = near.select("hub", "hub_size", F.col("doc_id").alias("y"), F.col("component").alias("cy"), added.alias("ay"), lacking.alias("ly"), F.explode(differences).alias("part"))
+    # above zero for those that miss the hub
+    short = percent * added + 100 * lacking - (100 - percent) * F.col("hub_size")
+    members = stored(members.join(torn, "hub").withColumn("short", short), "near-members")
+    # x shares at least short / 100 differences with any y, and y at least this many with any x that misses the hub
+    least = F.when(F.col("short") > 0, F.ceil(F.col("short") / 100)), F.ceil((percent * added + 100 * lacking + 1) / (100 + percent))
+    first = [added + lacking - n + 1 for n in least]
+    sides = F.concat(*(F.transform(name, lambda x: F.struct(F.lit(side).alias("side"), x.alias("shingle"))) for name, side in (("added", 1), ("lacking", 0))))
+    parts = members.select("hub", "doc_id", "component", "hub_size", added.alias("a"), lacking.alias("l"), first[0].alias("first_x"), first[1].alias("first_y"), F.explode(sides).alias("part"))
+    uses = parts.groupBy("hub", "part").agg(F.count("*").alias("uses"), F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    # differences within one component come first, as no pair in question shares them
+    order = F.row_number().over(Window.partitionBy("hub", "doc_id").orderBy(F.coalesce("uses", F.lit(0)), "part"))
+    parts = parts.join(uses.select("hub", "part", "uses"), ["hub", "part"], "left").withColumn("place", order).where("uses is not null")
+    parts = stored(parts.where("place <= greatest(first_x, first_y)"), "near-differences")
+    x = parts.where("place <= first_x").select("hub", "part", F.col("doc_id").alias("x"), F.col("component").alias("cx"), F.col("a").alias("ax"), F.col("l").alias("lx"))
+    y = parts.where("place <= first_y").select("hub", "part", "hub_size", F.col("doc_id").alias("y"), F.col("component").alias("cy"), F.col("a").alias("ay"), F.col("l").alias("ly"))
     # shared differences can't exceed the smaller count on each side
-    most = F.least("lx", "ly") + F.when(F.col("part.side") == 1, F.least("ax", "ay")).otherwise(0)
+    most = F.least("lx", "ly") + F.least("ax", "ay")
     possible = 100 * (F.col("hub_size") - F.col("lx") - F.col("ly") + most) >= percent * (F.col("hub_size") + F.col("ax") + F.col("ay") - most)
     found = x.join(y, ["hub", "part"]).where("cx != cy").where(possible).select("hub", "x", "y").distinct()
-    sides = lambda frame, name: frame.select("hub", F.col("doc_id").alias(name), F.col("added").alias(f"a{name}"), F.col("lacking").alias(f"l{name}"))
-    pairs = found.join(sides(missed, "x"), ["hub", "x"]).join(sides(near, "y").join(near.select("hub", "hub_size").distinct(), "hub"), ["hub", "y"])
+    own = lambda name, *more: members.select("hub", *more, F.col("doc_id").alias(name), F.col("added").alias(f"a{name}"), F.col("lacking").alias(f"l{name}"))
+    pairs = found.join(own("x"), ["hub", "x"]).join(own("y", "hub_size"), ["hub", "y"])
     both = F.size(F.array_intersect("ax", "ay")) + F.size(F.array_intersect("lx", "ly"))
     common = F.col("hub_size") - F.size("lx") - F.size("ly") + both
     return pairs.where(100 * common >= percent * (F.col("hub_size") + F.size("ax") + F.size("ay") - both)).select(F.col("x").alias("a"), F.col("y").alias("b"))

@@ -90,3 +90,19 @@ def test_links_that_the_hub_misses(spark):
     labels = spark.createDataFrame([(1, 1), (2, 1)], "id long, component long")
     found = near._links_by_differences(compared, labels, 85).collect()
     assert {frozenset((r.a, r.b)) for r in found} == {frozenset((2, 3))}
+
+
+def test_links_between_members_with_other_nearest_hubs(spark):
+    """Documents 3 and 4 both miss hub 5, and each is linked to a hub of its own, which the other isn't compared with."""
+    rows = [
+        (3, 5, 100, list(range(1000, 1014)), list(range(14))),
+        (4, 5, 100, list(range(1002, 1016)), list(range(2, 16))),
+        (3, 1, 100, [7000], [7001]),
+        (4, 2, 100, [8000], [8001]),
+        (6, 1, 100, list(range(2000, 2040)), list(range(40))),
+        (7, 2, 100, list(range(3000, 3040)), list(range(40))),
+    ]
+    compared = spark.createDataFrame(rows, "doc_id long, hub long, hub_size long, added array<long>, lacking array<long>")
+    labels = spark.createDataFrame([(1, 1), (3, 1), (2, 2), (4, 2)], "id long, component long")
+    found = near._links_by_differences(compared, labels, 80).collect()
+    assert {frozenset((r.a, r.b)) for r in found} == {frozenset((3, 4))}
