@@ -4,12 +4,13 @@ Vectors are listed under the centroids near them; one that lies between several
 centroids is listed under each. Long lists are read in blocks, so their size is
 bounded. A query finds centroids by walking a graph of neighbouring centroids
 and reads the lists whose distance is within a ratio of the nearest one's. The
-ratio is measured on a sample when the index is fitted, for a wanted recall.
+ratio is measured on a sample when the index is fitted, for a wanted recall. If
+these lists hold too few vectors, the query reads farther ones too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -71,6 +72,25 @@ def lists_of(rows: np.ndarray, index: Index) -> np.ndarray:
     return np.isfinite(found) & (found.argsort(axis=1, kind="stable").argsort(axis=1, kind="stable") < COPIES)
 
 
+def lists_for(rows: np.ndarray, index: Index, sizes: np.ndarray, least: int) -> np.ndarray:
+    """The lists that each query reads, as a table of yes and no.
+
+    They hold ``least`` different vectors, or are all lists. A query in a small
+    group far from the rest has its nearest centroid so close that no other is
+    within the ratio; there the ratio counts from the list that makes it enough.
+    """
+    read = np.isfinite(walk(rows, index, index.ratio))
+    wanted = least * COPIES  # as a vector may be in so many of the lists
+    few = (read @ sizes < wanted).nonzero()[0]
+    if len(few):
+        far = _distances(rows[few], index.centroids)
+        order = far.argsort(axis=1, kind="stable")
+        last = np.minimum((sizes[order].cumsum(axis=1) < wanted).sum(axis=1), len(sizes) - 1)
+        reach = far[np.arange(len(few)), order[np.arange(len(few)), last]]
+        read[few] |= far <= index.ratio * reach[:, None]
+    return read
+
+
 def fit_index(sample: np.ndarray, lists: int, neighbours: int = 5) -> Index:
     """Learn centroids by spherical k-means, their graph and the ratio for queries."""
     draw = np.random.default_rng(SEED)
@@ -137,21 +157,25 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = 5)
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     total = classes.count()
     index = fit_index(matrix(sample.column(0)), round(total**0.5 / 2), neighbours)
-    shared = spark.sparkContext.broadcast(index)
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch], lists: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, BLOCK_ROWS):
                 part = batch.slice(start, BLOCK_ROWS)
-                rows = unit(matrix(part.column(1)))
-                query = part.column(2)[0].as_py()
-                row, place = (np.isfinite(walk(rows, shared.value, shared.value.ratio)) if query else lists_of(rows, shared.value)).nonzero()
+                row, place = lists(unit(matrix(part.column(1)))).nonzero()
                 yield pa.record_batch([*part.take(pa.array(row)).columns, pa.array(place)], names=["id", "embedding", "query", "list"])
 
     kind = "id long, embedding array<double>, query boolean, list long"
-    listed = map_arrow(classes.withColumn("query", F.lit(False)), place, kind)
-    asking = map_arrow(asked.select(F.col("vec_id").alias("id"), "embedding", F.lit(True).alias("query")), place, kind)
-    placed = stored(listed.union(asking), "neighbour-lists")
+    shared = spark.sparkContext.broadcast(index)
+    listed = map_arrow(classes.withColumn("query", F.lit(False)), lambda batches: place(batches, lambda rows: lists_of(rows, shared.value)), kind)
+    listed = stored(listed, "neighbour-lists")
+    held = np.zeros(len(index.centroids), dtype=np.int64)
+    for row in listed.groupBy("list").agg(F.count("*").alias("vectors")).collect():
+        held[row.list] = row.vectors
+    asking = asked.select(F.col("vec_id").alias("id"), "embedding", F.lit(True).alias("query"))
+    # one more than asked for, as the query's own vector is among them
+    asking = map_arrow(asking, lambda batches: place(batches, lambda rows: lists_for(rows, shared.value, held, neighbours + 1)), kind)
+    placed = listed.union(stored(asking, "neighbour-queries"))
     sizes = placed.groupBy("list").agg(
         F.greatest(F.lit(1), F.ceil(F.count_if(~F.col("query")) / BLOCK_ROWS)).alias("blocks"), F.greatest(F.lit(1), F.ceil(F.count_if("query") / BLOCK_ROWS)).alias("turns")
     )

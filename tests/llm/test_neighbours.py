@@ -38,3 +38,19 @@ def test_few_rows(spark):
     assert neighbours.nearest_vectors(none, none).count() == 0
     few = spark.createDataFrame([(1, 1, [1.0, 0.0]), (1, 1, [1.0, 0.0]), (2, 2, [0.0, 1.0]), (3, None, [1.0, 1.0])], kind)
     assert [(r.query_id, r.vec_id) for r in neighbours.nearest_vectors(few, few).orderBy("query_id").collect()] == [(1, 2), (2, 1)]
+
+
+def test_small_groups_with_a_centroid_of_their_own(spark, monkeypatch):
+    """A group of three vectors and a lone one still get all their neighbours."""
+    draw = np.random.default_rng(4)
+    axes = np.eye(8)[:3]
+    x = np.concatenate([axes[0] + 0.1 * draw.standard_normal((30, 8)), axes[1] + 0.001 * draw.standard_normal((3, 8)), axes[2:]])
+    monkeypatch.setattr(neighbours, "fit_index", lambda *_: neighbours.Index(axes, np.ones((3, 3), dtype=bool), 1.2))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_vectors(frame, frame.where("vec_id >= 30")).collect()
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    for q in range(30, 34):
+        score = unit @ unit[q]
+        score[q] = -2
+        mine = sorted((r for r in found if r.query_id == q), key=lambda r: r.rank)
+        assert [r.vec_id for r in mine] == (-score).argsort()[:5].tolist()
