@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from millwright.llm import byte_bpe, language, licenses, near_duplicates, near_vectors, neighbours, packing, toxicity, urls, warc
+from millwright.llm import byte_bpe, filter_audit, language, licenses, near_duplicates, near_vectors, neighbours, packing, toxicity, urls, warc
 from millwright.session import scratch_path
 
 
@@ -119,3 +119,10 @@ def document_severity(spark: SparkSession, path: str) -> DataFrame:
     model = toxicity.fit_severity_model(toxicity.graded_sample(documents, _table(spark, path, "labels")))
     found = documents.select("doc_id", toxicity.predict_severity(spark, model).alias("found")).select("doc_id", "found.*")
     return found.withColumn("toxic", F.col("toxic_probability") >= toxicity.TOXIC_PROBABILITY)
+
+
+def filter_interactions(spark: SparkSession, path: str) -> DataFrame:
+    """What five text filters remove from each source in all of their orders, with good and toxic documents lost."""
+    failures = filter_audit.text_failures(_table(spark, path, "documents"))
+    labels = _table(spark, path, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.filter_interactions(failures.join(labels, "doc_id", "left"), filter_audit.TEXT_FILTERS, ["good", "toxic"])
