@@ -410,6 +410,10 @@ def post_goods_receipts(spark: SparkSession, path: str) -> DataFrame:
     return documents.post_goods_receipts(load_tables(spark, path), scratch_path(spark, "receipt_postings"))
 
 
+def close_posting_day(spark: SparkSession, path: str) -> DataFrame:
+    return documents.close_posting_day(load_tables(spark, path), scratch_path(spark, "posting_day"))
+
+
 def prepare_goods_receipts(spark: SparkSession, path: str) -> DataFrame:
     return documents.prepare_goods_receipts(load_tables(spark, path), scratch_path(spark, "goods_receipts"))
 

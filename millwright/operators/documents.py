@@ -10,12 +10,12 @@ largest stored id in ``seq`` order (a range-sliced global numbering).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import MONEY_T, QTY_T, conform, line_total, ts_literal, zero_if_null
 from millwright.functions.sequence import global_row_number, running_sums_in_slices, sequence_within, slice_rows
-from millwright.operators.admission import admit_in_order
+from millwright.operators.admission import admit_in_order, shortages
 from millwright.operators.posting import first_failure
 
 SHIPPABLE = ("APPROVED", "RESERVED", "PARTIALLY_SHIPPED")
@@ -240,7 +240,8 @@ def add_shipment_items(
 
 
 def post_shipments(
-    orders: DataFrame, items: DataFrame, balances: DataFrame, shipments: DataFrame, shipment_items: DataFrame, requests: DataFrame, as_of: str
+    orders: DataFrame, items: DataFrame, balances: DataFrame, shipments: DataFrame, shipment_items: DataFrame, requests: DataFrame, as_of: str,
+    arrivals: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Post DRAFT shipments (requests: seq, shipment_id).
 
@@ -248,8 +249,10 @@ def post_shipments(
     exceeds_ordered (per order line, shipped + shipment total above ordered),
     insufficient_stock (per product, on hand below the shipment total in its
     warehouse). Shipments compete for order lines and stock in seq order.
-    A shipment asked for again is judged like the first time, but no longer a
-    draft if that posted it; lines without a quantity count as 0.
+    ``arrivals`` (seq, warehouse_id, product_id, quantity) raise the stock that
+    later requests find; the returned balances don't hold them. A shipment may
+    be asked for again: it is posted once, and then no longer a draft. Lines
+    without a quantity count as 0.
     Returns decisions, outbound movements, raised order lines, new balances
     (on hand down, the orders' own reservations released), posted shipments
     and the order status roll-up.
@@ -257,9 +260,7 @@ def post_shipments(
     sh = shipments.select("shipment_id", "sales_order_id", "warehouse_id", F.col("status").alias("_sh_status"), F.lit(True).alias("_sh")).dropDuplicates(["shipment_id"])
     lines = shipment_items.groupBy("shipment_id").agg(F.count(F.lit(1)).alias("_lines"))
     shipment_items = shipment_items.withColumn("quantity", zero_if_null("quantity", QTY_T))
-    repeats = requests.withColumn("_first", F.min("seq").over(Window.partitionBy("shipment_id"))).filter(F.col("seq") > F.col("_first"))
-    repeats = repeats.select("seq", "shipment_id").checkpoint(eager=True)
-    req = requests.join(repeats, "seq", "left_anti").join(sh, "shipment_id", "left").join(lines, "shipment_id", "left")
+    req = requests.join(sh, "shipment_id", "left").join(lines, "shipment_id", "left")
     pre_checks = [
         (F.col("_sh").isNull(), "shipment_not_found"),
         (F.coalesce(F.col("_sh_status") != "DRAFT", F.lit(True)), "shipment_not_draft"),
@@ -268,13 +269,16 @@ def post_shipments(
     req = req.withColumn("_pre", first_failure(pre_checks)).checkpoint(eager=True)
     ok = req.filter(F.col("_pre").isNull()).select("seq", "shipment_id", "warehouse_id")
     per_line = shipment_items.join(ok, "shipment_id")
+    # -1 stands for a line of no order, which has nothing open, and for no warehouse, which has no stock
     item_needs = per_line.groupBy("seq", "sales_order_item_id").agg(F.sum("quantity").alias("need")).select(
-        "seq", F.lit("line").alias("kind"), F.col("sales_order_item_id").alias("ref_a"), F.lit(0).cast("bigint").alias("ref_b"), "need"
+        "seq", F.lit("line").alias("kind"), F.coalesce("sales_order_item_id", F.lit(-1)).alias("ref_a"), F.lit(0).cast("bigint").alias("ref_b"), "need"
     )
     stock_needs = per_line.groupBy("seq", "warehouse_id", "product_id").agg(F.sum("quantity").alias("need")).select(
-        "seq", F.lit("stock").alias("kind"), F.col("warehouse_id").cast("bigint").alias("ref_a"), F.col("product_id").alias("ref_b"), "need"
+        "seq", F.lit("stock").alias("kind"), F.coalesce("warehouse_id", F.lit(-1)).cast("bigint").alias("ref_a"), F.col("product_id").alias("ref_b"), "need"
     )
-    needs = item_needs.unionByName(stock_needs)
+    # each shipment can be posted once
+    document = [F.lit("document").alias("kind"), F.col("shipment_id").alias("ref_a"), F.lit(0).cast("bigint").alias("ref_b")]
+    needs = item_needs.unionByName(stock_needs).unionByName(ok.select("seq", *document, F.lit(1).cast(QTY_T).alias("need")))
     cap_items = items.dropDuplicates(["sales_order_item_id"]).select(
         F.lit("line").alias("kind"), F.col("sales_order_item_id").alias("ref_a"), F.lit(0).cast("bigint").alias("ref_b"),
         (zero_if_null("quantity", QTY_T) - zero_if_null("shipped_qty", QTY_T)).alias("capacity"),
@@ -283,16 +287,15 @@ def post_shipments(
         F.lit("stock").alias("kind"), F.col("warehouse_id").cast("bigint").alias("ref_a"), F.col("product_id").alias("ref_b"),
         zero_if_null("on_hand_qty", QTY_T).alias("capacity"),
     )
+    capacity = cap_items.unionByName(cap_stock).unionByName(ok.select(*document, F.lit(1).cast(QTY_T).alias("capacity")).distinct())
     keys = ["kind", "ref_a", "ref_b"]
-    admitted = admit_in_order(needs, cap_items.unionByName(cap_stock), keys)
-    # reason of a rejected shipment: which kind of limit failed given the accepted earlier shipments
-    used = needs.join(admitted, "seq").withColumn("_used", F.when(F.col("accepted"), F.col("need")).otherwise(F.lit(0)))
-    sliced = slice_rows(used.join(cap_items.unionByName(cap_stock), keys, "left"), keys + ["seq"])
-    before = running_sums_in_slices(sliced, keys, ["seq"], {"_before": "_used"}, inclusive=False)
-    short = before.filter(~F.col("accepted") & (zero_if_null("capacity", QTY_T) - F.col("_before") < F.col("need")))
-    short_kind = short.groupBy("seq").agg(
-        F.bool_or(F.col("kind") == "line").alias("_line_short"), F.bool_or(F.col("kind") == "stock").alias("_stock_short")
-    )
+    if arrivals is not None:
+        arrivals = arrivals.select(
+            "seq", F.lit("stock").alias("kind"), F.col("warehouse_id").cast("bigint").alias("ref_a"), F.col("product_id").alias("ref_b"), "quantity"
+        )
+    admitted = admit_in_order(needs, capacity, keys, supply=arrivals).checkpoint(eager=True)
+    short = shortages(needs, admitted, capacity, keys, arrivals)
+    short_kind = short.groupBy("seq").agg(*[F.bool_or(F.col("kind") == kind).alias(f"_{kind}_short") for kind in ("document", "line", "stock")])
     decided = (
         req.join(admitted, "seq", "left")
         .join(short_kind, "seq", "left")
@@ -300,7 +303,10 @@ def post_shipments(
             "reason",
             first_failure(
                 pre_checks
-                + [(F.coalesce(F.col("_line_short"), F.lit(False)), "exceeds_ordered"), (F.coalesce(F.col("_stock_short"), F.lit(False)), "insufficient_stock")]
+                + [
+                    (F.coalesce(F.col(f"_{kind}_short"), F.lit(False)), reason)
+                    for kind, reason in (("document", "shipment_not_draft"), ("line", "exceeds_ordered"), ("stock", "insufficient_stock"))
+                ]
             ),
         )
         .withColumn("accepted", F.col("reason").isNull())
@@ -340,10 +346,8 @@ def post_shipments(
         F.bool_or(zero_if_null("shipped_qty", QTY_T) < zero_if_null("quantity", QTY_T)).alias("_open")
     )
     roll_up = per_order.select("sales_order_id", F.when(F.col("_open"), F.lit("PARTIALLY_SHIPPED")).otherwise(F.lit("SHIPPED")).alias("new_status"))
-    first = decided.select("shipment_id", F.coalesce("reason", F.lit("shipment_not_draft")).alias("reason"))
-    again = repeats.join(first, "shipment_id").select("seq", "shipment_id", F.lit(False).alias("accepted"), "reason")
     return {
-        "decisions": decided.select("seq", "shipment_id", "accepted", "reason").unionByName(again),
+        "decisions": decided.select("seq", "shipment_id", "accepted", "reason"),
         "movements": movements,
         "sales_order_item": new_items,
         "inventory_balance": new_balances,

@@ -1,9 +1,9 @@
-"""Master-data helpers: calendar, idempotent loads on several natural keys, key resolution.
+"""Master-data helpers: calendar, idempotent loads on several natural keys, key resolution, address merges.
 
-Loads by natural key are anti-joins, one per key set, so matching a row on
-code *or* name never becomes a nested-loop join. Key resolution swaps names
-or codes for ids with a left join and returns the rows that found no id
-separately, so nothing is dropped silently.
+Loads by natural key are decided in order, in rounds of aggregates and joins on
+one key each, so matching a row on code *or* name never becomes a nested-loop
+join. Key resolution swaps names or codes for ids with a left join and returns
+the rows that found no id separately, so nothing is dropped silently.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import conform
+from millwright.session import checkpoint_root
 
 # Day and month names per locale, Monday first and January first.
 DAY_NAMES = {
@@ -66,19 +67,56 @@ def calendar_for(dates: DataFrame, date_col: str, locale: str = "en") -> DataFra
     return calendar_from_dates(days, "day", locale)
 
 
-def insert_missing(target: DataFrame, source: DataFrame, *key_sets: list[Column] | list[str]) -> DataFrame:
-    """Source rows matching no target row on any of the key sets (one anti-join per set).
+def name_key(column: str | Column) -> Column:
+    """Names are equal if they are so in lower case and without trailing spaces."""
+    return F.rtrim(F.lower(F.col(column) if isinstance(column, str) else column))
 
-    A null key never matches. The result is what an idempotent load adds:
-    loading it again into the grown target adds nothing.
+
+def insert_missing(target: DataFrame, source: DataFrame, order: list[str], **keys: str | Column) -> DataFrame:
+    """Decide which rows of ``source`` an idempotent load adds to ``target``.
+
+    Rows are decided one at a time in the order of the ``order`` columns, which
+    must tell all rows apart: a row is added unless a stored or an earlier added
+    row has the same value of any of ``keys`` (columns or expressions over both
+    tables). Null keys equal nothing. Returns the source rows with ``added`` and
+    ``known_by``, the first key by which a row was known already.
+
+    Rows that wait for each other are decided in rounds. A row that comes first
+    under all of its keys among the undecided is added, and every later row
+    that shares a key with it is refused, so a round needs one aggregate and one
+    join per key. The first undecided row is always decided.
     """
-    out = source
-    for keys in key_sets:
-        cols = [F.col(k) if isinstance(k, str) else k for k in keys]
-        names = [f"_k{i}" for i in range(len(cols))]
-        existing = target.select(*[c.alias(n) for c, n in zip(cols, names)]).dropna().distinct()
-        out = out.select("*", *[c.alias(n) for c, n in zip(cols, names)]).join(existing, names, "left_anti").drop(*names)
-    return out
+    checkpoint_root(source.sparkSession)
+    names = list(keys)
+    columns = {f"_{name}": F.col(key) if isinstance(key, str) else key for name, key in keys.items()}
+    place = F.struct(*order)
+    rows = source.withColumns(columns).withColumn("_place", place).checkpoint(eager=True)
+    stored_keys = target.select(*[column.alias(name) for name, column in columns.items()])
+
+    def without_known(waiting: DataFrame, known: DataFrame) -> DataFrame:
+        for name in columns:
+            waiting = waiting.join(known.select(name).dropna().distinct(), name, "left_anti")
+        return waiting
+
+    waiting = without_known(rows.select("_place", *columns), stored_keys).checkpoint(eager=True)
+    added = waiting.limit(0)
+    while not waiting.isEmpty():
+        first = waiting
+        for name in columns:
+            lowest = waiting.groupBy(name).agg(F.min("_place").alias("_lowest")).dropna(subset=[name])
+            first = first.join(lowest, name, "left").filter(F.col("_lowest").isNull() | (F.col("_place") == F.col("_lowest"))).drop("_lowest")
+        first = first.select(added.columns).checkpoint(eager=True)
+        added = added.unionByName(first)
+        waiting = without_known(waiting.join(first, "_place", "left_anti"), first).select(added.columns).checkpoint(eager=True)
+    added = added.checkpoint(eager=True)
+    # what each row met: a stored row, or the one added row that has its key
+    for name in columns:
+        old = stored_keys.select(name).dropna().distinct().withColumn("_old", F.lit(True))
+        new = added.filter(F.col(name).isNotNull()).select(name, F.col("_place").alias("_new"))
+        met = F.col("_old").isNotNull() | F.coalesce(F.col("_new") < F.col("_place"), F.lit(False))
+        rows = rows.join(old, name, "left").join(new, name, "left").withColumn(f"_met{name}", met).drop("_old", "_new")
+    known_by = F.coalesce(*[F.when(F.col(f"_met_{name}"), F.lit(name)) for name in names])
+    return rows.select(*source.columns, known_by.isNull().alias("added"), known_by.alias("known_by"))
 
 
 def resolve_keys(source: DataFrame, dimension: DataFrame, source_key: str, dimension_key: str, id_col: str) -> tuple[DataFrame, DataFrame]:
@@ -88,45 +126,50 @@ def resolve_keys(source: DataFrame, dimension: DataFrame, source_key: str, dimen
     return joined.filter(F.col("_id").isNotNull()).withColumnRenamed("_id", id_col), joined.filter(F.col("_id").isNull()).drop("_id")
 
 
-def merge_partner_addresses(
-    addresses: DataFrame, links: DataFrame, incoming: DataFrame, first_id: int | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Merge incoming partner addresses into the address book.
+def add_roles(partners: DataFrame, held: DataFrame, reports: DataFrame) -> DataFrame:
+    """Give partners the roles reported under their names.
 
-    ``addresses`` has address_id, line1, postal_code; ``links`` has
-    partner_id, address_id, address_type, is_primary; ``incoming`` has
-    partner_id, address_type, line1, postal_code. Addresses are the same when
-    line 1 and postal code match, a null postal code counting as empty. New
-    addresses get ids after the largest stored one; each incoming address
-    becomes its partner's primary address of that type, the older primary of
-    that partner and type is demoted, and links that already exist are not
-    repeated. Returns (new address book, new links).
+    ``reports`` has ``seq``, ``name`` and ``role_type`` and is taken in the order
+    of ``seq``; each is matched to every partner of that name. ``held`` has the
+    ``partner_id`` and ``role_type`` of stored roles. Returns ``seq``,
+    ``partner_id``, ``role_type`` and ``outcome``: ``added`` for the first report
+    of a role that the partner doesn't have, else ``held``; a report under a name
+    that no partner bears gives one row without partner, ``unknown_partner``.
     """
-    def norm(df: DataFrame) -> DataFrame:
-        return df.withColumn("_line", F.coalesce(F.col("line1"), F.lit(""))).withColumn("_postal", F.coalesce(F.col("postal_code"), F.lit("")))
+    named = partners.select(name_key("partner_name").alias("_name"), "partner_id").dropna()
+    matched = reports.withColumn("_name", name_key("name")).join(named, "_name", "left").select("seq", "partner_id", "role_type")
+    role = ["partner_id", "role_type"]
+    first = matched.dropna(subset=["partner_id"]).groupBy(*role).agg(F.min("seq").alias("_first"))
+    # only the first report of a missing role adds it
+    new = first.join(held.select(*role).distinct(), role, "left_anti").withColumnRenamed("_first", "seq").withColumn("_new", F.lit(True))
+    outcome = F.when(F.col("partner_id").isNull(), "unknown_partner").when(F.col("_new"), "added").otherwise("held")
+    return matched.join(new, ["seq", *role], "left").select("seq", *role, outcome.alias("outcome"))
 
-    book = norm(addresses)
-    wanted = norm(incoming).dropDuplicates(["partner_id", "address_type", "_line", "_postal"])
-    fresh = wanted.select("_line", "_postal", "line1", "postal_code").dropDuplicates(["_line", "_postal"]).join(
-        book.select("_line", "_postal"), ["_line", "_postal"], "left_anti"
-    )
-    base = first_id if first_id is not None else 0
-    last = addresses.agg(F.coalesce(F.max("address_id"), F.lit(base))).scalar()
-    from millwright.functions.sequence import global_row_number
-
-    numbered = global_row_number(fresh, ["_line", "_postal"], "_n").withColumn("address_id", last + F.col("_n")).drop("_n")
-    new_book = book.unionByName(numbered.select(*book.columns))
-    resolved = wanted.join(new_book.select("_line", "_postal", "address_id"), ["_line", "_postal"])
-    incoming_links = resolved.select("partner_id", "address_id", "address_type", F.lit(True).alias("is_primary"))
-    touched = incoming_links.select("partner_id", "address_type").distinct().withColumn("_touched", F.lit(True))
-    kept = (
-        links.join(incoming_links.select("partner_id", "address_id", "address_type"), ["partner_id", "address_id", "address_type"], "left_anti")
-        .join(touched, ["partner_id", "address_type"], "left")
-        .withColumn("is_primary", F.when(F.col("_touched"), F.lit(False)).otherwise(F.col("is_primary")))
-        .drop("_touched")
-    )
-    new_links = kept.unionByName(incoming_links.select(*links.columns))
-    return new_book.drop("_line", "_postal"), new_links
+
+ADDRESS = ["partner_id", "address_type", "address_line", "postal_code"]
+
+
+def merge_addresses(stored: DataFrame, reports: DataFrame) -> DataFrame:
+    """Merge reported addresses into the stored ones of the same partners and types.
+
+    Both have the columns of ``ADDRESS``, where null lines and codes are empty
+    text, and ``is_primary``; ``reports`` also has ``seq``, and is taken in that
+    order. A report adds its address unless it is there. A primary one becomes
+    the only primary address of its partner and type, so the last of them
+    decides; without any, the stored flags stay and new addresses are not
+    primary. Returns every address of the partners and types that a report names,
+    with ``is_primary`` and ``is_new``.
+    """
+    text = {name: F.coalesce(name, F.lit("")) for name in ADDRESS[2:]}
+    primary = F.coalesce("is_primary", F.lit(False))
+    group = ADDRESS[:2]
+    known = stored.withColumns(text).groupBy(*ADDRESS).agg(F.bool_or(primary).alias("_was"))
+    reported = reports.withColumns(text)
+    named = reported.groupBy(*group).agg(F.max(F.when(primary, F.struct("seq", *ADDRESS[2:]))).alias("_last"))
+    merged = known.join(reported.select(*ADDRESS).distinct().withColumn("_reported", F.lit(True)), ADDRESS, "full_outer").join(named, group)
+    chosen = (F.col("address_line") == F.col("_last.address_line")) & (F.col("postal_code") == F.col("_last.postal_code"))
+    flag = F.when(F.col("_last").isNotNull(), chosen).otherwise(F.coalesce("_was", F.lit(False)))
+    return merged.select(*ADDRESS, flag.alias("is_primary"), F.col("_was").isNull().alias("is_new"))
 
 
 def partners_by_role(partners: DataFrame, roles: DataFrame, role: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import conform, ts_literal
+from millwright.functions.columns import QTY_T, conform, ts_literal, zero_if_null
 from millwright.functions.sequence import global_row_number
 from millwright.operators import documents, ledger, quality, stored_documents as stored
 from millwright.sources.schemas import SCHEMAS
@@ -106,43 +106,100 @@ def add_shipment_items(t: Tables, store: str) -> DataFrame:
     return decisions
 
 
+DAY_COLUMNS = (
+    "warehouse_id int, product_id bigint, on_hand_before decimal(18,3), received_qty decimal(18,3), shipped_qty decimal(18,3), on_hand_after decimal(18,3)"
+)
+
+
 def _postings(t: Tables, kind: str, key: str) -> DataFrame:
     return stored.requests(t, "POSTING").filter(F.col("doc_type") == kind).select("seq", F.col("doc_id").alias(key))
 
 
-def post_shipments(t: Tables, store: str, as_of: str = AS_OF) -> DataFrame:
-    """Post draft shipments: movements, balances, shipped quantities, shipment and order statuses."""
-    asked = _postings(t, "SHIPMENT", "shipment_id")
-    out = documents.post_shipments(t.sales_order, t.sales_order_item, t.inventory_balance, stored.shipments(t), stored.shipment_items(t), asked, as_of)
+def _shipped_tables(t: Tables, out: dict[str, DataFrame], as_of: str) -> dict[str, DataFrame]:
+    """The tables that posted shipments change, without the balances."""
     posted = out["decisions"].filter("accepted").select(F.col("shipment_id").alias("doc_id"), F.lit("POSTED").alias("new_status"))
-    changed = {
+    return {
         "sales_order": with_status(t.sales_order, "sales_order_id", out["order_status"], as_of),
         "sales_order_item": as_rows(t, "sales_order_item", out["sales_order_item"]),
-        "inventory_balance": as_rows(t, "inventory_balance", out["inventory_balance"]),
         "document": with_status(t.document, "doc_id", posted, as_of),
     }
-    write_tables(t.spark, store, changed, {"stock_movement": _numbered_movements(t, out["movements"])})
-    return out["decisions"]
 
 
-def post_goods_receipts(t: Tables, store: str, as_of: str = AS_OF) -> DataFrame:
-    """Post draft goods receipts: movements, balances, received quantities, receipt and order statuses."""
-    asked = _postings(t, "RECEIPT", "receipt_id")
-    out = documents.post_goods_receipts(t.purchase_order, stored.purchase_order_items(t), t.goods_receipt, stored.receipt_items(t), asked, as_of)
-    movements = _numbered_movements(t, out["movements"])
+def _received_tables(t: Tables, out: dict[str, DataFrame], as_of: str) -> dict[str, DataFrame]:
+    """The tables that posted receipts change, without the balances."""
     received = out["purchase_order_item"].select(F.col("purchase_order_item_id").alias("line_id"), F.col("received_qty").alias("_received"))
     lines = t.document_line.join(received, "line_id", "left").withColumn("received_qty", F.coalesce("_received", "received_qty"))
     posted = out["decisions"].filter("accepted").select("receipt_id", F.lit("POSTED").alias("new_status"))
-    changed = {
+    return {
         "purchase_order": with_status(t.purchase_order, "purchase_order_id", out["order_status"], as_of),
         "document_line": as_rows(t, "document_line", lines),
         "goods_receipt": with_status(t.goods_receipt, "receipt_id", posted, as_of),
-        "inventory_balance": ledger.apply_movements(t.inventory_balance, movements, as_of),
     }
+
+
+def _post_receipts(t: Tables, as_of: str) -> dict[str, DataFrame]:
+    return documents.post_goods_receipts(
+        t.purchase_order, stored.purchase_order_items(t), t.goods_receipt, stored.receipt_items(t), _postings(t, "RECEIPT", "receipt_id"), as_of
+    )
+
+
+def post_shipments(t: Tables, store: str, as_of: str = AS_OF) -> DataFrame:
+    """Post draft shipments: movements, balances, shipped quantities, shipment and order statuses."""
+    asked = _postings(t, "SHIPMENT", "shipment_id")
+    out = documents.post_shipments(t.sales_order, t.sales_order_item, t.inventory_balance, stored.shipments(t), stored.shipment_items(t), asked, as_of)
+    changed = {**_shipped_tables(t, out, as_of), "inventory_balance": as_rows(t, "inventory_balance", out["inventory_balance"])}
+    write_tables(t.spark, store, changed, {"stock_movement": _numbered_movements(t, out["movements"])})
+    return out["decisions"]
+
+
+def post_goods_receipts(t: Tables, store: str, as_of: str = AS_OF) -> DataFrame:
+    """Post draft goods receipts: movements, balances, received quantities, receipt and order statuses."""
+    out = _post_receipts(t, as_of)
+    movements = _numbered_movements(t, out["movements"])
+    changed = {**_received_tables(t, out, as_of), "inventory_balance": ledger.apply_movements(t.inventory_balance, movements, as_of)}
     write_tables(t.spark, store, changed, {"stock_movement": movements})
     return out["decisions"]
 
 
+def close_posting_day(t: Tables, store: str, as_of: str = AS_OF) -> DataFrame:
+    """Post receipts and shipments in the order of their requests against one shared stock.
+
+    Goods that a receipt brings in can be shipped by the requests behind it.
+    Receipts don't compete for stock, so they are decided first, and what they
+    bring is known when the shipments are. Writes movements, balances, lines,
+    documents and orders of both kinds as one step, with the refused requests
+    and their reasons as ``refused_posting``. Returns what the day did to each
+    stock that a posted document names.
+    """
+    receipts = _post_receipts(t, as_of)
+    inbound = receipts["movements"].checkpoint(eager=True)
+    order = receipts["decisions"].filter("accepted").select("seq", F.col("receipt_id").alias("ref_id"))
+    arrivals = inbound.join(order, "ref_id").groupBy("seq", *ledger.KEY).agg(F.sum("qty_in").alias("quantity"))
+    # stock that only a receipt opens has no balance yet, and shipments lower it as well
+    balances = ledger.unique_balances(t.inventory_balance)
+    opened = as_rows(t, "inventory_balance", inbound.select(*ledger.KEY).distinct().join(balances, ledger.KEY, "left_anti"), on_hand_qty=F.lit(0), reserved_qty=F.lit(0))
+    shipments = documents.post_shipments(
+        t.sales_order, t.sales_order_item, balances.unionByName(opened), stored.shipments(t), stored.shipment_items(t),
+        _postings(t, "SHIPMENT", "shipment_id"), as_of, arrivals,
+    )
+    movements = _numbered_movements(t, inbound.unionByName(shipments["movements"]))
+    received = movements.filter("movement_type = 'PURCHASE_RECEIPT'")
+    changed = {
+        **_received_tables(t, receipts, as_of),
+        **_shipped_tables(t, shipments, as_of),
+        "inventory_balance": ledger.apply_movements(as_rows(t, "inventory_balance", shipments["inventory_balance"]), received, as_of),
+    }
+    refused = [
+        out["decisions"].filter("NOT accepted").select(F.col("seq").alias("request_id"), F.lit(kind).alias("doc_type"), F.col(key).alias("doc_id"), "reason")
+        for kind, key, out in (("RECEIPT", "receipt_id", receipts), ("SHIPMENT", "shipment_id", shipments))
+    ]
+    write_tables(t.spark, store, changed, {"stock_movement": movements, "refused_posting": refused[0].unionByName(refused[1])})
+    moved = movements.groupBy(*ledger.KEY).agg(F.sum("qty_in").alias("received_qty"), F.sum("qty_out").alias("shipped_qty"))
+    before = balances.select(*ledger.KEY, F.col("on_hand_qty").alias("_stored"))
+    day = moved.join(before, ledger.KEY, "left").withColumn("on_hand_before", zero_if_null("_stored", QTY_T))
+    return conform(day.withColumn("on_hand_after", F.col("on_hand_before") + F.col("received_qty") - F.col("shipped_qty")), DAY_COLUMNS)
+
+
 def prepare_goods_receipts(t: Tables, store: str, as_of: str = AS_OF) -> DataFrame:
     """Create a draft receipt, in its branch's default warehouse, for every purchase order still awaiting goods.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from millwright.operators import masterdata
 
@@ -19,13 +20,31 @@ def test_calendar_days_weeks_and_names(spark):
     assert tr["day_name"] == "Cumartesi" and tr["is_weekday"] is False
 
 
-def test_insert_missing_matches_on_code_or_name(spark):
-    target = spark.createDataFrame([("TR", "Türkiye"), ("DE", "Germany")], "code string, name string")
-    source = spark.createDataFrame([("TR", "Turkey"), ("XX", "Germany"), ("FR", "France"), (None, "Spain")], "code string, name string")
-    added = masterdata.insert_missing(target, source, ["code"], ["name"])
-    assert sorted(((r["code"] or ""), r["name"]) for r in added.collect()) == [("", "Spain"), ("FR", "France")]
-    grown = target.unionByName(added)
-    assert masterdata.insert_missing(grown, source, ["code"], ["name"]).count() == 0
+def load_one_by_one(target, source):
+    """Add rows in order unless a stored or added one has the same code or name."""
+    codes, names, out = {c for c, _ in target}, {n for _, n in target}, []
+    for place, code, name in sorted(source):
+        known = "code" if code is not None and code in codes else "name" if name is not None and name in names else None
+        out.append((place, known is None, known))
+        if known is None:
+            codes.add(code)
+            names.add(name)
+    return out
+
+
+def test_insert_missing_matches_on_code_or_name_in_order(spark):
+    pick = random.Random(4)
+    chain = [(1000 + i, f"c{i}", f"c{i + 1}" if i % 2 else f"n{i}") for i in range(20)]
+    source = [(i, pick.choice([None, *"abcdefghijkl"]), pick.choice([None, *"mnopqrstuvwx"])) for i in range(80)] + chain
+    source += [(200, "FR", "France"), (201, "FR", "France"), (202, "FR", "Frankreich"), (203, "XX", "France")]
+    target = [("a", "m"), (None, "n"), ("b", None)]
+    held = spark.createDataFrame(target, "code string, name string")
+    offered = spark.createDataFrame(source, "place int, code string, name string").repartition(4)
+    found = masterdata.insert_missing(held, offered, ["place"], code="code", name="name")
+    assert sorted((r.place, r.added, r.known_by) for r in found.collect()) == load_one_by_one(target, source)
+    grown = held.unionByName(found.filter("added AND code IS NOT NULL AND name IS NOT NULL").select("code", "name"))
+    again = masterdata.insert_missing(grown, offered.dropna(), ["place"], code="code", name="name")
+    assert again.filter("added").join(found.filter("added"), "place").isEmpty()
 
 
 def test_resolve_keys_reports_the_unmatched(spark):
@@ -41,18 +60,31 @@ def test_calendar_for_covers_the_stored_span(spark):
     assert [r["date_key"] for r in masterdata.calendar_for(df, "ts").collect()] == [20240227, 20240228, 20240229, 20240301]
 
 
-def test_merge_partner_addresses_dedupes_and_moves_the_primary(spark):
+def merge_one_by_one(stored, reports):
+    """Apply address reports in order: partner, type, line, code -> primary."""
+    book = {}
+    for *key, primary in stored:
+        key = (key[0], key[1], key[2] or "", key[3] or "")
+        book[key] = book.get(key, False) or bool(primary)
+    touched = set()
+    for _, partner, kind, line, code, primary in sorted(reports, key=lambda r: r[0]):
+        touched.add((partner, kind))
+        key = (partner, kind, line or "", code or "")
+        book.setdefault(key, False)
+        if primary:
+            book.update({k: k == key for k in book if k[:2] == key[:2]})
+    return {k: v for k, v in book.items() if k[:2] in touched}
+
+
+def test_last_primary_report_decides(spark):
     # made-up addresses for the test
-    book = spark.createDataFrame([(1, "Main St 1", None), (2, "Side St 2", "34000")], "address_id bigint, line1 string, postal_code string")
-    links = spark.createDataFrame([(10, 1, "HQ", True), (11, 2, "SHIPPING", True)], "partner_id bigint, address_id bigint, address_type string, is_primary boolean")
-    incoming = spark.createDataFrame(
-        [(10, "HQ", "Main St 1", ""), (10, "HQ", "New St 3", "06000"), (10, "HQ", "New St 3", "06000"), (12, "HQ", "Side St 2", "34000")],
-        "partner_id bigint, address_type string, line1 string, postal_code string",
-    )
-    new_book, new_links = masterdata.merge_partner_addresses(book, links, incoming)
-    assert sorted((r["address_id"], r["line1"]) for r in new_book.collect()) == [(1, "Main St 1"), (2, "Side St 2"), (3, "New St 3")]
-    got = sorted((r["partner_id"], r["address_id"], r["address_type"], r["is_primary"]) for r in new_links.collect())
-    assert got == [(10, 1, "HQ", True), (10, 3, "HQ", True), (11, 2, "SHIPPING", True), (12, 2, "HQ", True)]
+    pick = random.Random(5)
+    row = lambda: (pick.randrange(6), pick.choice(("HQ", "SHIPPING")), pick.choice((None, "", "Main St 1", "Side St 2", "New St 3")), pick.choice((None, "", "34000")))
+    stored = [(*row(), pick.choice((None, True, False))) for _ in range(40)] + [(9, "HQ", "Main St 1", None, True)]
+    reports = [(i, *row(), pick.choice((None, True, False, False))) for i in range(12)] + [(50, 9, "HQ", "New St 3", None, True), (51, 9, "HQ", "Main St 1", "", False)]
+    columns = "partner_id bigint, address_type string, address_line string, postal_code string, is_primary boolean"
+    merged = masterdata.merge_addresses(spark.createDataFrame(stored, columns), spark.createDataFrame(reports, "seq bigint, " + columns)).collect()
+    assert {tuple(r)[:4]: r.is_primary for r in merged} == merge_one_by_one(stored, reports)
 
 
 def test_table_counts_wide_has_one_column_per_year(spark, sf_small):
