@@ -13,8 +13,8 @@ can have used:
 * at least the needs of earlier requests already accepted, and
 * at most that plus the needs of earlier requests still undecided.
 
-If the request fits even under the upper bound on all its resources it is
-accepted; if it fails on some resource under the lower bound it is rejected;
+Resources that have enough for all of their requests are left out first. If a
+request fits even under the upper bound on all its resources it is accepted; if it fails on some resource under the lower bound it is rejected;
 otherwise it waits for the next round. The earliest undecided request always
 has no undecided predecessors, so every round decides at least one request,
 and in practice a few rounds leave only a small remainder. Running sums per
@@ -59,15 +59,14 @@ def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def with_supply(needs: DataFrame, supply: DataFrame, resource_cols: list[str]) -> DataFrame:
-    """Needs (seq, resource, capacity) with ``capacity`` raised by what was supplied before each.
+    """Needs (seq, resource, capacity) in slices, with ``capacity`` raised by what was supplied before each.
 
     ``supply`` has ``seq``, the resource and a ``quantity``; no request has the seq of a supply.
     """
-    kept = [name for name in needs.columns if name not in resource_cols]
     arriving = supply.select(*resource_cols, "seq", F.col("quantity").alias("_arrives"))
-    both = needs.select(*resource_cols, *kept, F.lit(True).alias("_asks")).unionByName(arriving, allowMissingColumns=True)
+    both = needs.withColumn("_asks", F.lit(True)).unionByName(arriving, allowMissingColumns=True)
     sums = running_sums_in_slices(slice_rows(both, resource_cols + ["seq"]), resource_cols, ["seq"], {"_arrived": "_arrives"}, inclusive=False)
-    return sums.filter("_asks").select(*resource_cols, *[(F.col("capacity") + F.col("_arrived")).alias(c) if c == "capacity" else c for c in kept])
+    return sums.filter("_asks").withColumn("capacity", F.col("capacity") + F.col("_arrived")).drop("_asks", "_arrives", "_arrived").checkpoint(eager=True)
 
 
 def admit_in_order(
@@ -90,16 +89,18 @@ def admit_in_order(
     spark = needs.sparkSession
     checkpoint_root(spark)
     cap = capacity.select(*resource_cols, F.col("capacity"))
-    rows = (
-        needs.groupBy("seq", *resource_cols)
-        .agg(F.sum("need").alias("need"))
+    none = F.lit(0).cast(cap.schema["capacity"].dataType)
+    wanted = needs.groupBy("seq", *resource_cols).agg(F.sum("need").alias("need")).checkpoint(eager=True)
+    scarce = (
+        wanted.groupBy(*resource_cols)
+        .agg(F.sum("need").alias("_all"))
         .join(cap, resource_cols, "left")
-        .withColumn("capacity", F.coalesce(F.col("capacity"), F.lit(0).cast(cap.schema["capacity"].dataType)))
-        .withColumn("state", F.lit("open"))
+        .withColumn("capacity", F.coalesce("capacity", none))
+        .filter(F.col("_all") > F.col("capacity"))
+        .drop("_all")
     )
-    if supply is not None:
-        rows = with_supply(rows, supply, resource_cols)
-    rows = slice_rows(rows, resource_cols + ["seq"])
+    rows = wanted.join(scarce, resource_cols).withColumn("state", F.lit("open"))
+    rows = slice_rows(rows, resource_cols + ["seq"]) if supply is None else with_supply(rows, supply.join(scarce.select(*resource_cols), resource_cols, "left_semi"), resource_cols)
     used = 0
     # every round decides at least the earliest open request, so this ends
     while undecided := rows.filter(F.col("state") == "open").count():
@@ -138,14 +139,13 @@ def admit_in_order(
     if stats is not None:
         stats["rounds"] = used
     decided = rows.groupBy("seq").agg(F.bool_and(F.col("state") == "accepted").alias("accepted"))
-    return decided
+    return wanted.select("seq").distinct().join(decided, "seq", "left").select("seq", F.coalesce("accepted", F.lit(True)).alias("accepted"))
 
 
 def shortages(needs: DataFrame, admitted: DataFrame, capacity: DataFrame, resource_cols: list[str], supply: DataFrame | None = None) -> DataFrame:
     """Resources (seq, resource) that each rejected request found short, given what ``admitted`` accepted before it."""
     used = needs.join(admitted, "seq").withColumn("_used", F.when(F.col("accepted"), F.col("need")).otherwise(F.lit(0)))
     used = used.join(capacity.select(*resource_cols, "capacity"), resource_cols, "left").withColumn("capacity", F.coalesce("capacity", F.lit(0)))
-    if supply is not None:
-        used = with_supply(used, supply, resource_cols)
-    before = running_sums_in_slices(slice_rows(used, resource_cols + ["seq"]), resource_cols, ["seq"], {"_before": "_used"}, inclusive=False)
+    used = slice_rows(used, resource_cols + ["seq"]) if supply is None else with_supply(used, supply, resource_cols)
+    before = running_sums_in_slices(used, resource_cols, ["seq"], {"_before": "_used"}, inclusive=False)
     return before.filter(~F.col("accepted") & (F.col("capacity") - F.col("_before") < F.col("need"))).select("seq", *resource_cols)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import QTY_T, conform, ts_literal, zero_if_null
+from millwright.operators.admission import admit_in_order
 from millwright.operators.views import distinct_movements, warehouses
 from millwright.sources.tables import Tables
 
@@ -72,6 +73,38 @@ def apply_movements(balance: DataFrame, movements: DataFrame, as_of: str = "2025
     return conform(out, BALANCE_COLUMNS)
 
 
+def apply_in_order(balance: DataFrame, movements: DataFrame) -> DataFrame:
+    """Decide movements one at a time by ``movement_id``: none may leave a balance below zero.
+
+    ``balance`` has one row per key with ``on_hand_qty``, a missing key holds
+    nothing; ``movements`` has different ids, the key and ``delta``. A rejected
+    movement changes nothing. Returns the movements with ``accepted``.
+
+    Stock that comes in is known beforehand, so only what goes out has to be
+    admitted in order. A balance that is negative at first is the exception: it
+    takes nothing before the first movement that alone lifts it to zero or more.
+    """
+    start = movements.join(balance.select(*KEY, "on_hand_qty"), KEY, "left").withColumn("_start", zero_if_null("on_hand_qty", QTY_T))
+    lifted = F.col("_start") + F.col("delta") >= 0
+    lifts = start.filter(F.col("_start") < 0).groupBy(*KEY).agg(F.min(F.when(lifted, F.struct("movement_id", (F.col("_start") + F.col("delta")).alias("then")))).alias("_lift"))
+    below = lifts.withColumn("_below", F.lit(True))
+    moves = movements.join(below, KEY, "left").select(
+        "movement_id", *KEY, "delta", F.col("_lift.then").alias("_then"),
+        # whether a movement meets a negative balance, and what becomes of it there
+        F.when(F.col("_below") & F.col("_lift").isNull(), F.lit(False))
+        .when(F.col("movement_id") < F.col("_lift.movement_id"), F.lit(False))
+        .when(F.col("movement_id") == F.col("_lift.movement_id"), F.lit(True))
+        .alias("_settled"),
+    ).checkpoint(eager=True)
+    free = moves.filter("_settled IS NULL")
+    needs = free.filter("delta < 0").select(F.col("movement_id").alias("seq"), *KEY, (-F.col("delta")).alias("need"))
+    supply = free.filter("delta > 0").select(F.col("movement_id").alias("seq"), *KEY, F.col("delta").alias("quantity"))
+    capacity = balance.select(*KEY, zero_if_null("on_hand_qty", QTY_T).alias("_stored")).join(lifts, KEY, "left")
+    capacity = capacity.select(*KEY, F.coalesce("_lift.then", "_stored").alias("capacity"))
+    admitted = admit_in_order(needs, capacity, KEY, supply=supply).withColumnRenamed("seq", "movement_id")
+    return moves.join(admitted, "movement_id", "left").select("movement_id", *KEY, "delta", F.coalesce("_settled", "accepted", F.lit(True)).alias("accepted"))
+
+
 def ledger_totals(t: Tables) -> DataFrame:
     """Total in, out and net per product and warehouse, each movement once."""
     out = (

@@ -1,87 +1,47 @@
 """Document numbers assigned to documents arriving as a stream.
 
-One counter per (document type, branch, year) lives in Spark's checkpointed
-state store. Each micro-batch numbers its documents per counter after the
-counter's last value, in date then id order within the batch, so the numbers
-of a counter are exactly 1..n with no gap or repeat. Each attempt of a batch
-writes its numbers to a folder of its own, listed in an append-only index
-when complete (a replayed batch yields the same numbers, and one completed
-attempt per batch is read), and the query checkpoint makes a restart resume
-without skipping or repeating a number.
+There is one counter per document type, branch and year. Each micro-batch
+numbers its documents after the counter's last value, in date then id order
+within the batch, so the numbers of a counter are exactly 1..n with no gap or
+repeat. The counters are a table with one version per micro-batch, written
+together with the batch's numbers: a batch starts from the counters of the
+batch before, so a replayed one gives the same numbers, and the query checkpoint
+makes a restart resume where it stopped. Documents are numbered in range
+slices, so a busy branch is spread over many tasks.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from millwright.functions.columns import conform
-from millwright.functions.doc_numbers import format_doc_number
-from millwright.session import ship_package
+from millwright.operators.numbering import COUNTER_COLUMNS, NUMBER_COLUMNS, assign_numbers
+from millwright.streaming.batch_tables import BatchTables
 
 DOCUMENT_SCHEMA = "doc_type string, doc_id bigint, branch_id int, branch_code string, doc_date timestamp_ntz, year int"
-OUT_SCHEMA = "doc_type string, doc_id bigint, branch_id int, branch_code string, year int, seq int"
-
-
-def number_key(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Continue one counter over this micro-batch's documents, by date then id."""
-    rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("doc_id").sort_values(["doc_date", "doc_id"])
-    last = state.get[0] if state.exists else 0
-    seqs = list(range(last + 1, last + 1 + len(rows)))
-    state.update((last + len(rows),))
-    doc_type, branch_id, year = key
-    yield pd.DataFrame(
-        {
-            "doc_type": doc_type,
-            "doc_id": rows["doc_id"].to_numpy(),
-            "branch_id": branch_id,
-            "branch_code": rows["branch_code"].to_numpy(),
-            "year": year,
-            "seq": seqs,
-        }
-    )
 
 
 def start_numbering_stream(
     spark: SparkSession, docs_dir: str, out_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Number the document files in ``docs_dir``; runs until the files present are processed."""
-    ship_package(spark)
     reader = spark.readStream.schema(DOCUMENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    docs = reader.parquet(docs_dir)
-    numbered_rows = docs.groupBy("doc_type", "branch_id", "year").applyInPandasWithState(
-        number_key, OUT_SCHEMA, "last_seq int", "update", GroupStateTimeout.NoTimeout
-    )
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        folder = os.path.join(out_dir, "numbers", f"batch={batch_id}", f"attempt={uuid.uuid4().hex}")
-        batch.write.mode("errorifexists").parquet(folder)
-        batch.sparkSession.createDataFrame([(batch_id, folder)], "batch_id long, folder string").coalesce(1).write.mode("append").json(
-            os.path.join(out_dir, "index")
-        )
+    def number(batch: DataFrame, batch_id: int) -> None:
+        tables = BatchTables(batch.sparkSession, out_dir)
+        counters = tables.before(batch_id, "counters")
+        if counters is None:
+            counters = batch.sparkSession.createDataFrame([], COUNTER_COLUMNS)
+        numbers, counters = assign_numbers(batch.dropDuplicates(["doc_type", "doc_id"]), counters)
+        tables.write(batch_id, {"numbers": numbers, "counters": counters})
 
-    return (
-        numbered_rows.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(write_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
+    documents = reader.parquet(docs_dir)
+    return documents.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(number).trigger(availableNow=True).start()
 
 
 def numbered(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every document numbered so far, with its documented number."""
-    completed = spark.read.json(os.path.join(out_dir, "index")).groupBy("batch_id").agg(F.max("folder").alias("folder"))
-    folders = [r["folder"] for r in completed.collect()]
-    rows = spark.read.parquet(*folders).select(*[c.split()[0] for c in OUT_SCHEMA.split(", ")])
-    out = rows.withColumn("doc_number", format_doc_number("doc_type", "branch_code", "year", "seq"))
-    return conform(out, "doc_type string, doc_id bigint, branch_id int, year int, seq int, doc_number string")
+    rows = BatchTables(spark, out_dir).all_batches("numbers")
+    return spark.createDataFrame([], NUMBER_COLUMNS) if rows is None else rows

@@ -1,199 +1,81 @@
 """Stock balances kept current from the ledger read as a stream.
 
 Each movement is applied on arrival, in movement id order: it is rejected
-(and changes nothing) when it would take its (warehouse, product) balance
+(and changes nothing) when it would leave its (warehouse, product) balance
 below zero, otherwise it is added. Back-dated movements apply on arrival, so
 there is no watermark. A repeated movement id is applied once: movements of
 a key arrive in id order, so the key's last applied id filters copies.
 
-The per-key state (balance, rejected count, last applied id) is a table
-versioned by micro-batch: batch n reads the state batch n-1 wrote, folds its
-own movements per key and writes state version n and its rejected
-movements into folders of its own attempt, listed in an append-only index
-only when complete; nothing is overwritten or deleted.
-The stream's checkpoint records which files each batch read, so a restart
-replays or resumes batches exactly and a replay is harmless. Work per task is
-bounded by the micro-batch size, however hot a key is.
+The state per key (balance, rejected count, last applied id) is a table with
+one version per micro-batch: a batch reads the version of the batch before and
+writes its own with the movements that it rejected. The stream's checkpoint
+records which files each batch read, so a restart replays or resumes batches
+exactly. Movements compete for a balance like requests for stock, so they are
+decided by ``ledger.apply_in_order``, which spreads a hot key over many tasks.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millwright.functions.columns import QTY_T, conform, zero_if_null
-from millwright.session import ship_package
+from millwright.operators.ledger import KEY, apply_in_order, unique_balances
 from millwright.sources.schemas import SCHEMAS
+from millwright.streaming.batch_tables import BatchTables
 
-MILLI = 1000
-OUT_SCHEMA = (
-    "kind string, warehouse_id int, product_id bigint, on_hand bigint, reserved bigint, rejected bigint, "
-    "last_id bigint, movement_id bigint"
-)
-
-
-def _to_milli(c) -> F.Column:
-    return (zero_if_null(c, QTY_T) * F.lit(MILLI)).cast("long")
-
-
-def _from_milli(c: str) -> F.Column:
-    return (F.col(c).cast("decimal(38,0)") / F.lit(MILLI)).cast(QTY_T)
-
-
-def fold_bucket(rows: pd.DataFrame) -> pd.DataFrame:
-    """Apply movements key by key in id order; rows are one bucket of keys with their prior state.
-
-    ``rows`` holds the batch's movements with each key's balance, rejected
-    count and last applied id before the batch. Returns the new state of every
-    key in the bucket ('state' rows) and the rejected movement ids ('reject' rows).
-    """
-    rows = rows.sort_values(["warehouse_id", "product_id", "movement_id"], kind="stable")
-    wh = rows["warehouse_id"].to_numpy()
-    pr = rows["product_id"].to_numpy()
-    ids = rows["movement_id"].to_numpy()
-    deltas = rows["delta"].to_numpy()
-    start_on_hand = rows["on_hand"].to_numpy()
-    start_rejected = rows["rejected"].to_numpy()
-    start_last = rows["last_id"].to_numpy()
-    reserved = rows["reserved"].to_numpy()
-    state_rows, reject_rows = [], []
-    i, n = 0, len(rows)
-    while i < n:
-        key = (wh[i], pr[i])
-        on_hand, rejected, last_id = int(start_on_hand[i]), int(start_rejected[i]), int(start_last[i])
-        j = i
-        while j < n and wh[j] == key[0] and pr[j] == key[1]:
-            movement_id = int(ids[j])
-            if movement_id > last_id:
-                last_id = movement_id
-                delta = int(deltas[j])
-                if on_hand + delta < 0:
-                    rejected += 1
-                    reject_rows.append((int(key[0]), int(key[1]), movement_id))
-                else:
-                    on_hand += delta
-            j += 1
-        state_rows.append(("state", int(key[0]), int(key[1]), on_hand, int(reserved[i]), rejected, last_id, None))
-        i = j
-    out = state_rows + [("reject", w, p, None, None, None, None, m) for w, p, m in reject_rows]
-    return pd.DataFrame(out, columns=[c.split()[0] for c in OUT_SCHEMA.split(", ")])
-
-
-def opening_balances(balance: DataFrame) -> DataFrame:
-    """Opening on hand and reserved per key in thousandths (nulls as 0), one row per key."""
-    return balance.dropDuplicates(["warehouse_id", "product_id"]).select(
-        "warehouse_id", "product_id", _to_milli("on_hand_qty").alias("open_on_hand"), _to_milli("reserved_qty").alias("open_reserved")
-    )
+STATE_COLUMNS = "warehouse_id int, product_id bigint, on_hand_qty decimal(18,3), reserved_qty decimal(18,3), rejected_movements bigint, last_id bigint"
 
 
 def opening_state(balance: DataFrame) -> DataFrame:
-    """The state before the first movement: opening balances, nothing rejected, nothing applied."""
-    return opening_balances(balance).select(
-        "warehouse_id", "product_id", F.col("open_on_hand").alias("on_hand"), F.col("open_reserved").alias("reserved"),
-        F.lit(0).cast("long").alias("rejected"), F.lit(-1).cast("long").alias("last_id"),
+    """The state before the first movement: opening balances (nulls as 0), nothing rejected, nothing applied."""
+    opening = {"on_hand_qty": zero_if_null("on_hand_qty", QTY_T), "reserved_qty": zero_if_null("reserved_qty", QTY_T), "rejected_movements": F.lit(0), "last_id": F.lit(-1)}
+    return conform(unique_balances(balance).withColumns(opening), STATE_COLUMNS)
+
+
+def next_state(state: DataFrame, movements: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The state after a batch of ``movements`` (movement_id, key, delta), and the rejected ones."""
+    new = (
+        movements.dropDuplicates(["movement_id"])
+        .join(state.select(*KEY, "last_id"), KEY, "left")
+        .filter(F.col("last_id").isNull() | (F.col("movement_id") > F.col("last_id")))
+        .select("movement_id", *KEY, "delta")
     )
-
-
-INDEX_SCHEMA = "batch_id long, state string, rejects string"
-
-
-def _batch_outputs(spark: SparkSession, out_dir: str, batch_id: int) -> tuple[str, str] | None:
-    """Folders (state, rejects) of a completed attempt of ``batch_id``, or None.
-
-    Each attempt of a batch writes to its own folders and is listed in the
-    append-only index only after both writes complete; attempts of one batch
-    read the same input and produce the same rows, so any completed one will do.
-    """
-    index = spark.read.schema(INDEX_SCHEMA).json(os.path.join(out_dir, "index"))
-    row = index.filter(F.col("batch_id") == batch_id).agg(F.max("state"), F.max("rejects")).first()
-    return None if row[0] is None else (row[0], row[1])
-
-
-def _latest_batch(spark: SparkSession, out_dir: str) -> int | None:
-    """The last completed batch, None before the first; an index that can't be read is an error."""
-    try:
-        return spark.read.schema(INDEX_SCHEMA).json(os.path.join(out_dir, "index")).agg(F.max("batch_id")).first()[0]
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+    decided = apply_in_order(state, new)
+    changes = decided.groupBy(*KEY).agg(
+        F.sum(F.when(F.col("accepted"), F.col("delta"))).alias("_delta"), F.count_if(~F.col("accepted")).alias("_rejected"), F.max("movement_id").alias("_last")
+    )
+    after = state.join(changes, KEY, "full_outer").withColumns(
+        {
+            "on_hand_qty": zero_if_null("on_hand_qty", QTY_T) + zero_if_null("_delta", QTY_T),
+            "reserved_qty": zero_if_null("reserved_qty", QTY_T),
+            "rejected_movements": zero_if_null("rejected_movements") + zero_if_null("_rejected"),
+            "last_id": F.coalesce("_last", "last_id"),
+        }
+    )
+    return conform(after, STATE_COLUMNS), decided.filter("NOT accepted").select("movement_id", *KEY, "delta")
 
 
 def start_balance_stream(
-    spark: SparkSession,
-    ledger_dir: str,
-    balance: DataFrame,
-    out_dir: str,
-    checkpoint_dir: str,
-    max_files_per_trigger: int | None = None,
-    buckets: int = 256,
+    spark: SparkSession, ledger_dir: str, balance: DataFrame, out_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    """Start the stream over ledger files in ``ledger_dir``; runs until the files present are processed.
-
-    Each micro-batch reads the state written by the previous batch (the
-    opening balances before the first), folds its movements per key in id
-    order inside ``buckets`` hash buckets of keys (so the Python work per
-    call covers many keys and at most one batch of rows), then writes the new
-    state and the rejected movements under its batch id.
-    """
-    ship_package(spark)
+    """Start the stream over ledger files in ``ledger_dir``; runs until the files present are processed."""
     reader = spark.readStream.schema(SCHEMAS["stock_movement"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    movements = reader.parquet(ledger_dir).select(
-        "movement_id", "warehouse_id", "product_id", (_to_milli("qty_in") - _to_milli("qty_out")).alias("delta")
-    )
-    keys = ["warehouse_id", "product_id"]
+    movements = reader.parquet(ledger_dir).select("movement_id", *KEY, (zero_if_null("qty_in", QTY_T) - zero_if_null("qty_out", QTY_T)).alias("delta"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        earlier = _batch_outputs(session, out_dir, batch_id - 1) if batch_id > 0 else None
-        if batch_id > 0 and earlier is None:
-            raise RuntimeError(f"the balances after batch {batch_id - 1} are missing in {out_dir}; only batch 0 starts from the opening balances")
-        prev = session.read.parquet(earlier[0]) if earlier else opening_state(balance)
-        rows = (
-            batch.dropDuplicates(["movement_id"])
-            .join(prev, keys, "left")
-            .fillna(0, subset=["on_hand", "reserved", "rejected"])
-            .fillna(-1, subset=["last_id"])
-        )
-        folded = (
-            rows.groupBy((F.pmod(F.hash(*keys), F.lit(buckets))).alias("_bucket"))
-            .applyInPandas(fold_bucket, OUT_SCHEMA)
-            .checkpoint(eager=True)
-        )
-        touched = folded.filter(F.col("kind") == "state").drop("kind", "movement_id")
-        new_state = prev.join(touched.select(*keys), keys, "left_anti").unionByName(touched)
-        attempt = uuid.uuid4().hex
-        state_dir = os.path.join(out_dir, "state", f"batch={batch_id}", f"attempt={attempt}")
-        rejects_dir = os.path.join(out_dir, "rejects", f"batch={batch_id}", f"attempt={attempt}")
-        new_state.write.mode("errorifexists").parquet(state_dir)
-        folded.filter(F.col("kind") == "reject").select(*keys, "movement_id").write.mode("errorifexists").parquet(rejects_dir)
-        session.createDataFrame([(batch_id, state_dir, rejects_dir)], INDEX_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).json(os.path.join(out_dir, "index"))
-
-    return (
-        movements.writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(process)
-        .trigger(availableNow=True)
-        .start()
-    )
+        tables = BatchTables(batch.sparkSession, out_dir)
+        earlier = tables.before(batch_id, "state")
+        state, rejected = next_state(opening_state(balance) if earlier is None else earlier, batch)
+        tables.write(batch_id, {"state": state, "rejects": rejected})
+
+    return movements.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(process).trigger(availableNow=True).start()
 
 
 def current_balances(spark: SparkSession, out_dir: str, balance: DataFrame) -> DataFrame:
     """Balances after everything the stream has processed (the opening balances before any batch)."""
-    latest = _latest_batch(spark, out_dir)
-    outputs = None if latest is None else _batch_outputs(spark, out_dir, latest)
-    state = opening_state(balance) if outputs is None else spark.read.parquet(outputs[0])
-    out = state.select(
-        "warehouse_id", "product_id", _from_milli("on_hand").alias("on_hand_qty"), _from_milli("reserved").alias("reserved_qty"),
-        F.col("rejected").alias("rejected_movements"),
-    )
-    return conform(out, "warehouse_id int, product_id bigint, on_hand_qty decimal(18,3), reserved_qty decimal(18,3), rejected_movements bigint")
+    state = BatchTables(spark, out_dir).latest("state")
+    return (opening_state(balance) if state is None else state).drop("last_id")
