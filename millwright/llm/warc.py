@@ -22,7 +22,7 @@ REVISIT_BYTES = 1000
 
 _END = "\r\n\r\n"
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + _END
-CHUNKS = "page_id long, record_type string, refers_to long, chunk long, payload binary, payload_bytes long, payload_digest string, last boolean"
+CHUNKS = "page_id long, record_type string, refers_to long, chunk long, payload binary, payload_bytes long, payload_digest string, declared_digest string, last boolean"
 
 
 def plan_records(pages: DataFrame) -> DataFrame:
@@ -119,22 +119,24 @@ class _Reader:
             page = head["WARC-Record-ID"][10:-1]
             refers = head.get("WARC-Refers-To", "")[10:-1]
             self.page = (int(page) if page else None, head["WARC-Type"], int(refers) if refers else None)
+            self.declared = head["WARC-Payload-Digest"].removeprefix("sha1:")
             self.digest, self.size = hashlib.sha1(), 0
             if head["WARC-Type"] == "response":
                 data = data.partition(_END.encode())[2]
         self.digest.update(data)
         self.size += len(data)
-        return (*self.page, number, data, self.size, self.digest.hexdigest())
+        return (*self.page, number, data, self.size, self.digest.hexdigest(), self.declared)
 
 
 def read_archive(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """The chunks of all records below ``path``.
 
     ``payload_bytes`` and ``payload_digest`` (SHA-1) cover the payload up to and
-    with this chunk; ``last`` marks the final one. Without ``payloads`` the
+    with this chunk; ``last`` marks the final one. ``declared_digest`` is that of
+    the record's header, which for a revisit is the digest of the response. Without ``payloads`` the
     chunks' bytes are left out.
     """
-    kinds = (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.string(), pa.bool_())
+    kinds = (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.string(), pa.string(), pa.bool_())
     names = [column.split()[0] for column in CHUNKS.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,14 +160,19 @@ def read_archive(spark: SparkSession, path: str, payloads: bool = True) -> DataF
 
 
 def list_records(chunks: DataFrame) -> DataFrame:
-    """One row per record; a revisit has the size and digest of the response that it refers to."""
+    """One row per record; a revisit has the size and digest of the response that it refers to.
+
+    Where one page id was stored with several payloads, the response is the one
+    with the digest that the revisit declares.
+    """
     records = stored(chunks.where("last").drop("chunk", "payload", "last"), "archive-records")
-    responses = records.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to")).agg(F.max(F.struct("payload_bytes", "payload_digest")).alias("full"))
-    responses = stored(responses.join(records.select("refers_to").distinct(), "refers_to"), "archive-origins")
-    return records.join(responses, "refers_to", "left").select(
+    wanted = records.where("record_type = 'revisit'").select("refers_to", "declared_digest").distinct()
+    responses = records.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("payload_digest").alias("declared_digest"), F.col("payload_bytes").alias("full_bytes"))
+    responses = stored(responses.join(wanted, ["refers_to", "declared_digest"]).distinct(), "archive-origins")
+    return records.join(responses, ["refers_to", "declared_digest"], "left").select(
         "page_id",
-        F.coalesce("full.payload_bytes", "payload_bytes").alias("payload_bytes"),
-        F.coalesce("full.payload_digest", "payload_digest").alias("payload_digest"),
+        F.coalesce("full_bytes", "payload_bytes").alias("payload_bytes"),
+        F.when(F.col("full_bytes").isNotNull(), F.col("declared_digest")).otherwise(F.col("payload_digest")).alias("payload_digest"),
         "record_type",
         "refers_to",
     )

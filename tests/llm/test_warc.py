@@ -51,3 +51,13 @@ def test_empty_and_repeated(spark, tmp_path):
     warc.write_archive(spark.createDataFrame([(1, "u", "d" * 2000)] * 3 + [(0, "u", "d" * 2000)], kind), str(tmp_path / "same"))
     found = warc.list_records(warc.read_archive(spark, str(tmp_path / "same"), payloads=False)).collect()
     assert sorted(r.record_type for r in found) == ["response"] * 3 + ["revisit"]
+
+
+def test_one_page_id_with_two_payloads(spark, tmp_path):
+    """Each revisit reports the payload that its page had, not another one of the same page id."""
+    rows = [(1, "u", "a" * 1500), (2, "u", "b" * 9000), (9, "u", "a" * 1500), (9, "u", "b" * 9000), (9, "u", "c")]
+    warc.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "two"))
+    found = warc.list_records(warc.read_archive(spark, str(tmp_path / "two"), payloads=False)).collect()
+    kind = lambda i: ("response", None) if i == 9 else ("revisit", 9)
+    wanted = [(i, len(p), hashlib.sha1(p.encode()).hexdigest(), *kind(i)) for i, _, p in rows]
+    assert sorted(map(tuple, found), key=lambda r: r[:3]) == sorted(wanted, key=lambda r: r[:3])
