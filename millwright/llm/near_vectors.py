@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from millwright.llm.components import connected_components
 from millwright.llm.frames import map_arrow, sorted_groups, stored
-from millwright.llm.vectors import matrix, unit, usable
+from millwright.llm.vectors import is_usable, matrix, unit, usable
 
 #: Chance that a pair right at the threshold shares no bucket.
 MISSED = 1e-4
@@ -78,14 +78,20 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     ``cosine``. ``component_id`` is the smallest id that links reach, itself
     included; ``kept`` marks that vector. Rows whose vector is null, zero or not
     finite have no links. All vectors with a direction have the same length.
-    Rows with the same id and vector count once as a link partner for each row.
+    Each row counts as a link partner, those with the same id too, and has the
+    links and group of its own vector.
     """
     found = usable(vectors)
     # exact copies share one representative, so a group of copies costs one row
     digest = F.sha2(F.array_join(F.transform("embedding", lambda x: (x + 0.0).cast("string")), ","), 256)
     marked = stored(found.withColumn("digest", digest), "vectors")
     classes = marked.groupBy("digest").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
-    classes = stored(classes, "vector-classes")
+    classes = stored(classes.withColumn("vec_id", F.col("id")), "vector-classes")
+    shared = stored(classes.groupBy("vec_id").count().where("count > 1").select("vec_id", F.lit(True).alias("shared")), "vector-shared-ids")
+    several = not shared.isEmpty()
+    if several:  # different vectors of one id need keys of their own, beyond all ids
+        own = F.lit(1 << 62) + F.pmod(F.xxhash64("digest"), F.lit(1 << 61))
+        classes = stored(classes.join(shared, "vec_id", "left").withColumn("id", F.when(F.col("shared"), own).otherwise(F.col("id"))), "vector-classes")
     rows, size = classes.agg(F.count("*"), F.max(F.size("embedding"))).first()
     signs, tables = table_shape(rows, cosine)
     planes = np.random.default_rng(SEED).standard_normal((size or 1, tables * signs))
@@ -118,16 +124,11 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     counted = stored(map_arrow(tiles, lambda batches: _count_links(batches, cosine), "id long, other long, links long"), "vector-links")
     labels = connected_components(counted.select(F.col("id").alias("a"), F.col("other").alias("b")))
     links = counted.groupBy("id").agg(F.sum("links").alias("links"))
-    groups = classes.select("digest", "id", "copies").join(links, "id", "left").join(labels, "id", "left")
-    groups = stored(groups.select("digest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")), "vector-groups")
-    own = marked.select("vec_id", "digest").distinct().join(groups, "digest").drop("digest")
-    return (
-        vectors.select(F.col("vec_id").cast("long"))
-        .join(own, "vec_id", "left")
-        .select(
-            "vec_id",
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
-            F.coalesce("component_id", "vec_id").alias("component_id"),
-            F.coalesce(F.col("vec_id") == F.coalesce("component_id", "vec_id"), F.lit(True)).alias("kept"),
-        )
-    )
+    groups = classes.select("digest", "id", "vec_id", "copies").join(links, "id", "left").join(labels, "id", "left")
+    groups = groups.withColumn("component", F.coalesce("component", "id"))
+    if several:
+        groups = groups.join(groups.groupBy("component").agg(F.min("vec_id").alias("least")), "component").withColumn("component", F.col("least"))
+    groups = stored(groups.select("digest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.col("component").alias("component_id")), "vector-groups")
+    own = marked.select("vec_id", "digest").join(groups, "digest").select("vec_id", "n_links", "component_id")
+    alone = vectors.where(~is_usable()).select(F.col("vec_id").cast("long")).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    return own.union(alone).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))

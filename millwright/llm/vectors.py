@@ -4,20 +4,19 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 
-def usable(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding`` of the rows whose vector has a direction.
-
-    Vectors that are null, empty or zero, or that hold a null or non-finite
-    component, are left out.
-    """
+def is_usable() -> Column:
+    """Whether a row has an id and a vector with a direction: not null, empty or zero, all components finite."""
     value = F.col("embedding").cast("array<double>")
     bad = F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return vectors.select(F.col("vec_id").cast("long"), value.alias("embedding")).where(
-        "embedding is not null and vec_id is not null"
-    ).where(~F.coalesce(bad, F.lit(True)) & F.exists("embedding", lambda x: x != 0))
+    return F.coalesce(F.col("vec_id").isNotNull() & ~bad & F.exists(value, lambda x: x != 0), F.lit(False))
+
+
+def usable(vectors: DataFrame) -> DataFrame:
+    """``vec_id`` and ``embedding``, in double precision, of the usable rows."""
+    return vectors.where(is_usable()).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"))
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

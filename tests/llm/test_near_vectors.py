@@ -33,3 +33,9 @@ def test_odd_tables(spark):
     rows = [(1, 1, [1.0, 0.0]), (1, 1, [1.0, 0.0]), (2, None, [1.0, 0.0]), (None, 3, None)]
     found = near.near_vectors(spark.createDataFrame(rows, kind)).collect()
     assert len(found) == 4 and all(r.kept for r in found)
+
+
+def test_one_id_with_two_vectors(spark):
+    rows = [(1, [1.0, 0.0]), (7, [1.0, 0.01]), (7, [0.0, 1.0])]
+    found = near.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1, True), (7, 0, 7, True), (7, 1, 1, False)]
