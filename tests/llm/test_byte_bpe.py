@@ -37,7 +37,9 @@ def test_lower_ranks_that_arise_go_first():
     library = tiktoken.Encoding("own", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
     pick = random.Random(1)
     words = ["".join(pick.choice("abc") for _ in range(pick.randrange(1, 14))) for _ in range(500)]
-    assert [list(x) for x in byte_bpe.MergeReplay(ranks).encode([w.encode() for w in words])] == [library.encode_ordinary(w) for w in words]
+    words += ["".join(pick.choice("abc") for _ in range(200)), "ab" * 900]  # too long to be merged as rows
+    found = byte_bpe.byte_merges(ranks).encode([w.encode() for w in words])
+    assert [list(memoryview(x).cast("I")) for x in found] == [library.encode_ordinary(w) for w in words]
 
 
 def test_round_trip(spark, ranks):
