@@ -9,18 +9,22 @@ of two need no padding, which the end of each partition uses.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from millwright.llm.frames import map_arrow, slices, utf8
+from millwright.llm.byte_bpe import MergeReplay
+from millwright.llm.frames import map_arrow
 
 SEQUENCE_TOKENS = 4096
 #: Put behind each document.
@@ -31,42 +35,99 @@ SENTENCE_CUT, OTHER_CUT = 12, 96
 FREE_CUT_EVERY = 256
 #: Tokens for which cuts are chosen together.
 BLOCK_TOKENS = 1 << 19
+#: Texts that are encoded together.
+TEXTS_AT_ONCE = 2048
 #: Words whose ids a worker keeps, about 150 bytes each.
 KEPT_WORDS = 800_000
 
 PIECES = "doc_id bigint, start bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 # a full stop or comma that ends a word is a token of its own in any case
-_LAST_MARK = re.compile(rb"[.,](?=\s)(?<=[a-z0-9].)")
+_LAST_MARK = r"([a-z0-9])([.,])([ \n])"
+
+# a word of lower-case Latin letters, with or without accents, in UTF-8: the tokenizer leaves it as it is
+_LETTER, _MARK = rb"[a-z]|\xc3[\x9f-\xb6\xb8-\xbf]", rb"[!-&(-/:-@\[-`{-~]"
+_PLAIN_WORD = re.compile(rb"(?:%s)+" % _LETTER)
+# with ASCII marks other than the apostrophe, letters and marks are parts that are encoded each on its own
+_PART = re.compile(rb"(?:%s)+|%s+" % (_LETTER, _MARK))
+_MARKED_WORD = re.compile(rb"(?:%s|%s)+" % (_LETTER, _MARK))
+
+
+def _word_merges(path: str) -> MergeReplay:
+    """The merges of a ``tokenizers`` file, for words that are a single part."""
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    ids, end = model["vocab"], model["end_of_word_suffix"]
+    # the letters that stand for single bytes: printable ones for themselves, the others from U+0100 on
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    letters = [chr(b if b in printable else next(others)) for b in range(256)]
+    merges = [tuple(pair) for pair in model["merges"]]
+    return MergeReplay(
+        {(ids[a], ids[b]): i for i, (a, b) in enumerate(merges)},
+        [ids[x] for x in letters],
+        [ids[x + end] for x in letters],
+        {i: ids[a + b] for i, (a, b) in enumerate(merges)},
+    )
 
 
 class WordTokens:
     """Token ids by a ``tokenizers`` file that drops white space and the case of letters.
 
     Words between white space are encoded independently of each other, so each
-    distinct one is given to the tokenizer once and then kept.
+    distinct one is encoded once and then kept: plain words by merging all new
+    ones together, all others by the tokenizer library.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
+        self.merges = _word_merges(path)
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
         ends = self.tokenizer.encode_batch([". ! ? … 。 ！ ？"], add_special_tokens=False)[0].ids
         self.sentence_ends = np.array(ends, dtype="<u4")
 
-    def encode(self, texts: list[bytes | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """Packed little-endian unsigned 32-bit ids of each text."""
-        split = [_LAST_MARK.sub(rb" \g<0>", (text or b"").lower()).split() for text in texts]
+        lower = pc.ascii_lower(pc.fill_null(texts, ""))
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(lower, _LAST_MARK, r"\1 \2\3"))
+        words = split.flatten().dictionary_encode()
+        ids = self._ids_of(words.dictionary.cast(pa.binary()).to_pylist())
+        # copy the ids of each word to its place
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts = lengths.cumsum() - lengths
+        word = words.indices.to_numpy()
+        ends = np.append(0, lengths[word].cumsum())
+        place = np.repeat(starts[word] - ends[:-1], lengths[word]) + np.arange(ends[-1])
+        data = np.frombuffer(b"".join(ids), "<u4")[place].tobytes()
+        bounds = (4 * ends[np.append(0, pc.list_value_length(split).to_numpy().cumsum())]).tolist()
+        return [data[start:end] for start, end in zip(bounds, bounds[1:])]
+
+    def _ids_of(self, words: list[bytes]) -> list[bytes]:
+        """Packed ids of different words."""
         known = self.known
         if len(known) > KEPT_WORDS:
             known.clear()
-        new = list(set().union(*split) - known.keys())
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        known.update((word, array("I", x.ids).tobytes()) for word, x in zip(new, found))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        new = [word for word in words if word not in known]
+        plain = list(filter(_PLAIN_WORD.fullmatch, new))
+        others = set(new).difference(plain)
+        marked = {word: _PART.findall(word) for word in filter(_MARKED_WORD.fullmatch, others)}
+        plain += {part for parts in marked.values() for part in parts}.difference(known, plain)
+        known.update(zip(plain, self.merges.encode(plain)))
+        known.update((word, b"".join([known[part] for part in parts])) for word, parts in marked.items())
+        others = list(others.difference(marked))
+        found = self.tokenizer.encode_batch_fast([word.decode() for word in others], add_special_tokens=False)
+        known.update((word, array("I", x.ids).tobytes()) for word, x in zip(others, found))
+        return list(map(known.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def _kept_tokens(path: str) -> WordTokens:
+    """One tokenizer for each worker process, which keeps the words met in earlier tasks."""
+    return WordTokens(path)
 
 
 def choose_cuts(places: list[int], costs: list[int], last: bool, size: int = SEQUENCE_TOKENS) -> list[int]:
@@ -145,7 +206,7 @@ def pack_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     name = os.path.basename(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(SparkFiles.get(name))
+        words = _kept_tokens(SparkFiles.get(name))
         sequence = TaskContext.get().partitionId() << 33
         end_id = array("I", [END_ID]).tobytes()
         held: list[tuple[int, int, bytes, int]] = []  # doc_id, ids before, packed ids, ids in all
@@ -176,8 +237,9 @@ def pack_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
             return pa.record_batch([pa.array(list(c), type=k) for c, k in zip(columns, kinds)], names=names)
 
         for batch in batches:
-            for ids, texts in zip(slices(batch.column(0), 128), slices(batch.column(1), 128)):
-                for doc, packed in zip(ids, words.encode(texts)):
+            for first in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(first, TEXTS_AT_ONCE)
+                for doc, packed in zip(part.column(0).to_pylist(), words.encode(part.column(1))):
                     packed += end_id
                     held.append((doc, 0, packed, len(packed) // 4))
                     tokens += len(packed) // 4
@@ -186,4 +248,4 @@ def pack_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
         if held:
             yield deal(True)
 
-    return map_arrow(documents.select(F.col("doc_id").cast("long"), utf8().alias("text")), run, PIECES)
+    return map_arrow(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), run, PIECES)

@@ -6,6 +6,7 @@ import os
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -23,7 +24,8 @@ def test_word_ids_equal_the_library(path):
     pick = random.Random(3)
     texts = ["", "Hello, World. It's 1.5, e.g. 'S a.b, ...", "İstanbul ΣΑΣ. ÀÉ, e\u0301. x\u00a0y", "<|endoftext|> a..", "no. 5, x., (a), é. é,", "\x1c. a\x1d, b"]
     texts += ["".join(pick.choice("abst  \n'.,é1ßÀ!\u0301") for _ in range(pick.randrange(300))) for _ in range(400)]
-    found = packing.WordTokens(path).encode([t.encode() for t in texts])
+    texts += [" ".join("".join(pick.choices("aehinorstuéßüç", k=pick.randrange(1, 80))) for _ in range(40)) for _ in range(40)] + ["a" * 5000, "a" * 60 + "1", "x,," * 40 + "É"]
+    found = packing.WordTokens(path).encode(pa.array(texts))
     for text, packed in zip(texts, found):
         assert list(memoryview(packed).cast("I")) == library.encode(text, add_special_tokens=False).ids, text
 
