@@ -33,7 +33,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 #: Words, and parts of words, whose ids a worker keeps, about 150 bytes each.
 KEPT_WORDS = 800_000
 #: Words of up to so many bytes are merged together as rows of that width, so many rows at once.
-ROW_BYTES, ROWS_AT_ONCE = (8, 16, 32, 64), 1 << 16
+ROW_BYTES, ROWS_AT_ONCE = (8, 16, 32, 64), 1 << 14
 
 # one space between two other characters always starts a new word of the split pattern
 _LONE_SPACE = re.compile(r" (?<=\S )(?=\S)")
@@ -80,7 +80,7 @@ def merge_rows(tokens: np.ndarray, merges: Merges) -> np.ndarray:
     The first and last column must be -1.
     """
     rows, width = tokens.shape
-    after = np.tile(np.arange(1, width + 1), (rows, 1))
+    after = np.tile(np.arange(1, width + 1, dtype=np.int32), (rows, 1))
     before = after - 2
     order = np.full((rows, width), merges.NONE, dtype=np.int32)
     order[:, :-1] = merges.find(tokens[:, :-1], tokens[:, 1:])

@@ -27,7 +27,7 @@ BYTES_AT_ONCE = 1 << 18
 #: Added to every expected count.
 SMOOTHING = 0.1
 #: Words whose scores a worker keeps.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 250_000
 UNKNOWN = "und"
 
 

@@ -36,9 +36,9 @@ FREE_CUT_EVERY = 256
 #: Tokens for which cuts are chosen together.
 BLOCK_TOKENS = 1 << 19
 #: Texts that are encoded together.
-TEXTS_AT_ONCE = 2048
+TEXTS_AT_ONCE = 1024
 #: Words whose ids a worker keeps, about 150 bytes each.
-KEPT_WORDS = 800_000
+KEPT_WORDS = 400_000
 
 PIECES = "doc_id bigint, start bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
