@@ -132,6 +132,10 @@ def monthly_production(spark: SparkSession, path: str) -> DataFrame:
     return snapshots.monthly_production(load_tables(spark, path))
 
 
+def monthly_stock(spark: SparkSession, path: str) -> DataFrame:
+    return snapshots.monthly_stock(load_tables(spark, path))
+
+
 def product_performance(spark: SparkSession, path: str) -> DataFrame:
     return snapshots.product_performance(load_tables(spark, path))
 

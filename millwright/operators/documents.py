@@ -481,6 +481,38 @@ def add_receipt_items(po_items: DataFrame, receipts: DataFrame, receipt_items: D
     return decided.select("seq", "accepted", "reason"), conform(new_lines, RECEIPT_ITEM_COLUMNS)
 
 
+def receive_deliveries(
+    purchase_orders: DataFrame, po_items: DataFrame, warehouses: DataFrame, deliveries: DataFrame, lines: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Draft receipts for reported deliveries, and decisions on their lines.
+
+    ``deliveries`` (delivery_id, purchase_order_id, warehouse_id) give a receipt
+    if their order is receivable and the warehouse exists. ``lines`` (seq,
+    delivery_id, purchase_order_item_id, product_id, qty) are decided in seq
+    order: qty_not_positive, no_receipt, line_not_in_order, exceeds_order (received
+    before, accepted on this receipt and this qty above ordered; other drafts
+    don't count). Returns (deliveries with a receipt, decided lines).
+    """
+    orders = purchase_orders.filter(F.col("status").isin(*RECEIVABLE)).select("purchase_order_id")
+    received = deliveries.join(orders, "purchase_order_id", "left_semi").join(warehouses.select("warehouse_id"), "warehouse_id", "left_semi").checkpoint(eager=True)
+    open_qty = zero_if_null("quantity", QTY_T) - zero_if_null("received_qty", QTY_T)
+    items = po_items.select("purchase_order_item_id", F.col("purchase_order_id").alias("_item_order"), open_qty.alias("_open"))
+    heads = received.select("delivery_id", F.col("purchase_order_id").alias("_order"))
+    asked = lines.join(heads, "delivery_id", "left").join(items, "purchase_order_item_id", "left")
+    checks = [
+        (F.col("qty").isNull() | (F.col("qty") <= 0), "qty_not_positive"),
+        (F.col("_order").isNull(), "no_receipt"),
+        (F.coalesce(F.col("_item_order") != F.col("_order"), F.lit(True)), "line_not_in_order"),
+    ]
+    asked = asked.withColumn("_pre", first_failure(checks)).checkpoint(eager=True)
+    competing = asked.filter("_pre IS NULL")
+    place = ["delivery_id", "purchase_order_item_id"]
+    admitted = admit_in_order(competing.select("seq", *place, F.col("qty").alias("need")), competing.select(*place, F.col("_open").alias("capacity")).distinct(), place)
+    reason = F.coalesce("_pre", F.when(~F.col("accepted"), F.lit("exceeds_order")))
+    decided = asked.join(admitted, "seq", "left").withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    return received, decided.select(*lines.columns, "accepted", "reason")
+
+
 def awaited_lines(purchase_orders: DataFrame, po_items: DataFrame, receipts: DataFrame, receipt_items: DataFrame, default_warehouses: DataFrame) -> DataFrame:
     """Lines of receivable orders with the quantity neither received nor on a draft receipt, and the warehouse to receive it in."""
     drafted = (

@@ -9,7 +9,7 @@ counted once however many lines it has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import (
@@ -25,7 +25,7 @@ from millwright.functions.columns import (
     zero_if_null,
 )
 from millwright.operators.kpis import count_if, first_receipts
-from millwright.operators.views import branches
+from millwright.operators.views import branches, distinct_movements
 from millwright.sources.tables import Tables
 
 REFRESHED_AT = "2025-01-01 00:00:00"
@@ -190,3 +190,30 @@ def approx_monthly_distinct_customers(t: Tables, lg_nom_entries: int = 12) -> Da
     )
     out = customers.join(products, keys, "left").withColumn("products", zero_if_null("products"))
     return conform(out, "year int, month int, branch_id int, customers bigint, products bigint")
+
+
+def monthly_stock(t: Tables) -> DataFrame:
+    """Per warehouse, product and month: ledger inflow, outflow and closing quantity.
+
+    Months run without gaps from the first one with a movement of that warehouse
+    and product to the last of the whole ledger. A key has one row per month, so
+    its running sum is short however hot it is.
+    """
+    key = ["warehouse_id", "product_id"]
+    # months counted from year 0
+    month = F.year("movement_date") * 12 + F.month("movement_date") - 1
+    moved = (
+        distinct_movements(t)
+        .groupBy(*key, month.alias("_month"))
+        .agg(F.sum(zero_if_null("qty_in", QTY_T)).alias("qty_in"), F.sum(zero_if_null("qty_out", QTY_T)).alias("qty_out"))
+    )
+    last = t.stock_movement.agg(F.max(month)).scalar()
+    months = moved.groupBy(*key).agg(F.min("_month").alias("_first")).select(*key, F.explode(F.sequence("_first", last)).alias("_month"))
+    so_far = Window.partitionBy(*key).orderBy("_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = months.join(moved, [*key, "_month"], "left").withColumns({name: zero_if_null(name, QTY_T) for name in ("qty_in", "qty_out")})
+    out = out.withColumns(
+        {"year": F.floor(F.col("_month") / 12), "month": F.col("_month") % 12 + 1, "closing_qty": F.sum(F.col("qty_in") - F.col("qty_out")).over(so_far)}
+    )
+    return conform(
+        out, "warehouse_id int, product_id bigint, year int, month int, qty_in decimal(18,3), qty_out decimal(18,3), closing_qty decimal(18,3)"
+    )

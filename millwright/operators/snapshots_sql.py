@@ -63,3 +63,18 @@ WHERE o.status <> 'CANCELLED' AND o.branch_id IN (SELECT branch_id FROM branch)
   AND i.product_id IN (SELECT product_id FROM product)
 GROUP BY 1, 2, 3, 4
 """
+
+MONTHLY_STOCK_SQL = """
+WITH moved AS (
+    SELECT warehouse_id, product_id, year(movement_date) * 12 + month(movement_date) - 1 AS m,
+        sum(coalesce(qty_in, 0)) AS qty_in, sum(coalesce(qty_out, 0)) AS qty_out
+    FROM (SELECT DISTINCT ON (movement_id) * FROM stock_movement) GROUP BY ALL
+), months AS (
+    SELECT warehouse_id, product_id, unnest(range(first, (SELECT max(m) + 1 FROM moved))) AS m
+    FROM (SELECT warehouse_id, product_id, min(m) AS first FROM moved GROUP BY ALL)
+)
+SELECT warehouse_id, product_id, (m // 12)::int AS year, (m % 12 + 1)::int AS month,
+    coalesce(qty_in, 0)::decimal(18,3) AS qty_in, coalesce(qty_out, 0)::decimal(18,3) AS qty_out,
+    (sum(coalesce(qty_in, 0) - coalesce(qty_out, 0)) OVER (PARTITION BY warehouse_id, product_id ORDER BY m))::decimal(18,3) AS closing_qty
+FROM months LEFT JOIN moved USING (warehouse_id, product_id, m)
+"""

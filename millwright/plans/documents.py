@@ -200,6 +200,27 @@ def close_posting_day(t: Tables, store: str, as_of: str = AS_OF) -> DataFrame:
     return conform(day.withColumn("on_hand_after", F.col("on_hand_before") + F.col("received_qty") - F.col("shipped_qty")), DAY_COLUMNS)
 
 
+def create_goods_receipts(t: Tables, deliveries: DataFrame, lines: DataFrame, store: str, as_of: str = AS_OF) -> DataFrame:
+    """Create draft receipts for reported deliveries and fill them; see ``documents.receive_deliveries``.
+
+    Receipts without accepted lines are created too. Returns the decided lines.
+    """
+    received, decided = documents.receive_deliveries(t.purchase_order, stored.purchase_order_items(t), t.warehouse, deliveries, lines)
+    decided = decided.checkpoint(eager=True)
+    last_receipt = t.goods_receipt.agg(F.coalesce(F.max("receipt_id"), F.lit(0))).scalar()
+    last_line = t.document_line.agg(F.coalesce(F.max("line_id"), F.lit(0))).scalar()
+    heads = global_row_number(received, ["delivery_id"], "_rank").withColumn("receipt_id", last_receipt + F.col("_rank")).drop("_rank").checkpoint(eager=True)
+    rows = global_row_number(decided.filter("accepted"), ["seq"], "_rank").join(heads.select("delivery_id", "receipt_id"), "delivery_id")
+    added = {
+        "goods_receipt": as_rows(t, "goods_receipt", heads, receipt_date=ts_literal(as_of), status=F.lit("DRAFT")),
+        "document_line": as_rows(
+            t, "document_line", rows, line_id=last_line + F.col("_rank"), doc_type=F.lit("RECEIPT"), doc_id=F.col("receipt_id"), quantity=F.col("qty")
+        ),
+    }
+    write_tables(t.spark, store, {}, added)
+    return decided
+
+
 def prepare_goods_receipts(t: Tables, store: str, as_of: str = AS_OF) -> DataFrame:
     """Create a draft receipt, in its branch's default warehouse, for every purchase order still awaiting goods.
 

@@ -40,6 +40,7 @@ CASES = {
     "monthly_sales": snapshots_sql.MONTHLY_SALES_SQL,
     "monthly_purchasing": snapshots_sql.MONTHLY_PURCHASING_SQL,
     "monthly_production": snapshots_sql.MONTHLY_PRODUCTION_SQL,
+    "monthly_stock": snapshots_sql.MONTHLY_STOCK_SQL,
     "product_performance": snapshots_sql.PRODUCT_PERFORMANCE_SQL,
     "negative_stock_violations": ledger_sql.NEGATIVE_STOCK_VIOLATIONS_SQL,
     "ledger_totals": ledger_sql.LEDGER_TOTALS_SQL,
