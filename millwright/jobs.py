@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.operators import dashboard, document_lines, kpis, ledger, listings, numbering, posting, quality, reports, snapshots, views
+from millwright.operators import dashboard, document_lines, kpis, ledger, listings, materials, numbering, posting, quality, reports, snapshots, views
 from millwright.operators import stored_documents as stored
 from millwright.plans import documents, maintenance, postings
-from millwright.session import scratch_path
+from millwright.session import checkpoint_root, scratch_path
 from millwright.sources.tables import load_tables
 
 
@@ -355,6 +355,14 @@ def material_shortages(spark: SparkSession, path: str) -> DataFrame:
     return ledger.material_shortages(t, stored.bom_items(t))
 
 
+def plan_materials(spark: SparkSession, path: str) -> DataFrame:
+    """What to make and what to buy for all open sales orders, through bills within bills, after stock."""
+    checkpoint_root(spark)
+    t = load_tables(spark, path)
+    lines = materials.active_bill_lines(stored.boms(t), stored.bom_items(t))
+    return materials.plan_materials(materials.open_sales(t.sales_order, t.sales_order_item), t.inventory_balance, lines)
+
+
 def component_requirements(spark: SparkSession, path: str) -> DataFrame:
     """Components that the produced output took by its bill of materials."""
     t = load_tables(spark, path)
