@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by balanced posting lists.
 
 Vectors are listed under the centroids near them; one that lies between several
-centroids is listed under each. Long lists are read in blocks, so their size is
-bounded. A query finds centroids by walking a graph of neighbouring centroids
-and reads the lists whose distance is within a ratio of the nearest one's. The
+centroids is listed under each. Centroids are moved from short lists into long
+ones while they are learned; lists that still are long are read in blocks. A
+query finds centroids by walking a graph of neighbouring centroids and reads the
+lists whose distance is within a ratio of the nearest one's. The
 ratio is measured on a sample when the index is fitted, for a wanted recall. If
 these lists hold too few vectors, the query reads farther ones too.
 """
@@ -20,23 +21,28 @@ from pyspark.sql import DataFrame, Window, functions as F
 from millwright.llm.frames import bounded_sample, map_arrow, sorted_groups, stored
 from millwright.llm.vectors import matrix, unit, usable
 
-#: Vectors from which centroids, graph and ratio are learned.
-TRAINING_VECTORS = 20_000
-#: The centroids are broadcast, so there are never more of them.
-MOST_LISTS = 1024
+#: Vectors from which centroids, graph and ratio are learned: so many for each list, but never fewer than FEWEST.
+TRAINING_VECTORS, FEWEST = 8, 20_000
+#: The centroids are broadcast: 100 MB for vectors of 768 numbers. A billion vectors need no more lists.
+MOST_LISTS = 16_384
 GRAPH_LINKS = 12
 #: A vector is also listed under centroids this much farther than the nearest, up to COPIES lists.
 LISTED_RATIO, COPIES = 1.05, 2
 WANTED_RECALL = 0.97
 #: Vectors, and queries, that meet in one step.
 BLOCK_ROWS = 4096
+#: Distances that are held at a time.
+DISTANCES = 1 << 22
 SEED = 11
 
 
 class Index(NamedTuple):
     centroids: np.ndarray
-    #: neighbours[i, j]: the walk may go from centroid i to j.
+    #: The graph: the centroids nearest to each one.
     neighbours: np.ndarray
+    #: Centroids are compared region by region; ``region`` says where each one lies.
+    region: np.ndarray
+    middles: np.ndarray
     ratio: float
 
 
@@ -44,77 +50,115 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0, 2 - 2 * a @ b.T))
 
 
-def walk(rows: np.ndarray, index: Index, ratio: float) -> np.ndarray:
-    """Distance of each row to the centroids that the walk reaches within ``ratio`` of the nearest; others are infinite.
+def _parts(rows: np.ndarray, width: int) -> list[np.ndarray]:
+    """The rows in parts whose distances to ``width`` others fit in memory."""
+    return np.array_split(rows, len(rows) * width // DISTANCES + 1)
 
-    The walk begins at the first centroid and goes on from the nearest one so
-    far and from all within the ratio.
+
+def walk(rows: np.ndarray, index: Index, ratio: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, centroid and distance for the centroids reached that lie within ``ratio`` of a row's nearest one.
+
+    The walk begins in the region nearest to the row. From every centroid within
+    the ratio it follows the graph into regions not seen yet.
     """
-    centroids, neighbours, _ = index
-    found = np.full((len(rows), len(centroids)), np.inf)
-    done = np.zeros(found.shape, dtype=bool)
-    found[:, 0] = _distances(rows, centroids[:1])[:, 0]
-    while True:
-        near = (found <= ratio * found.min(axis=1, keepdims=True)) & ~done
-        if not near.any():
-            break
-        done |= near
-        row, centroid = ((near @ neighbours) & np.isinf(found)).nonzero()
-        for i in range(0, len(row), 1 << 16):
-            r, c = row[i : i + (1 << 16)], centroid[i : i + (1 << 16)]
-            found[r, c] = np.sqrt(np.maximum(0, 2 - 2 * np.einsum("ij,ij->i", rows[r], centroids[c])))
-    return np.where(found <= ratio * found.min(axis=1, keepdims=True), found, np.inf)
-
-
-def lists_of(rows: np.ndarray, index: Index) -> np.ndarray:
-    """The lists that hold each row, as a table of yes and no."""
-    found = walk(rows, index, LISTED_RATIO)
-    return np.isfinite(found) & (found.argsort(axis=1, kind="stable").argsort(axis=1, kind="stable") < COPIES)
-
-
-def lists_for(rows: np.ndarray, index: Index, sizes: np.ndarray, least: int) -> np.ndarray:
-    """The lists that each query reads, as a table of yes and no.
-
-    They hold ``least`` different vectors, or are all lists. A query in a small
-    group far from the rest has its nearest centroid so close that no other is
-    within the ratio; there the ratio counts from the list that makes it enough.
+    members = np.split(index.region.argsort(kind="stable"), np.bincount(index.region).cumsum()[:-1])
+    nearest = np.full(len(rows), np.inf)
+    entered = np.zeros((len(rows), len(members)), dtype=bool)
+    enter = entered.copy()
+    enter[np.arange(len(rows)), (rows @ index.middles.T).argmax(axis=1)] = True
+    found = [(np.zeros(0, dtype=int), np.zeros(0, dtype=int), np.zeros(0))]
+    while enter.any():
+        entered |= enter
+        seen = []
+        for region in enter.any(axis=0).nonzero()[0]:
+            at = enter[:, region].nonzero()[0]
+            far = _distances(rows[at], index.centroids[members[region]])
+            nearest[at] = np.minimum(nearest[at], far.min(axis=1))
+            row, centroid = (far <= ratio * nearest[at, None]).nonzero()
+            seen.append((at[row], members[region][centroid], far[row, centroid]))
+        row, centroid, far = map(np.concatenate, zip(*seen))
+        near = far <= ratio * nearest[row]
+        found.append((row[near], centroid[near], far[near]))
+        enter = np.zeros_like(entered)
+        enter[row[near, None], index.region[index.neighbours[centroid[near]]]] = True
+        enter &= ~entered
+    row, centroid, far = map(np.concatenate, zip(*found))
+    near = far <= ratio * nearest[row]
+    return row[near], centroid[near], far[near]
+
+
+def lists_of(rows: np.ndarray, index: Index) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a row and a list that holds it, nearest list first."""
+    row, centroid, far = walk(rows, index, LISTED_RATIO)
+    order = np.lexsort((centroid, far, row))
+    row, centroid = row[order], centroid[order]
+    first = np.arange(len(row)) - np.searchsorted(row, row) < COPIES
+    return row[first], centroid[first]
+
+
+def lists_for(rows: np.ndarray, index: Index, sizes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query and a list that it reads.
+
+    A query's lists hold ``least`` different vectors, or are all lists. A query in
+    a small group far from the rest has its nearest centroid so close that no
+    other is within the ratio; there the ratio counts from the list that makes it
+    enough.
     """
-    read = np.isfinite(walk(rows, index, index.ratio))
+    row, centroid, _ = walk(rows, index, index.ratio)
     wanted = least * COPIES  # as a vector may be in so many of the lists
-    few = (read @ sizes < wanted).nonzero()[0]
-    if len(few):
-        far = _distances(rows[few], index.centroids)
+    few = (np.bincount(row, sizes[centroid], minlength=len(rows)) < wanted).nonzero()[0]
+    enough = ~np.isin(row, few)
+    read = [(row[enough], centroid[enough])]
+    for part in _parts(few, len(sizes)):
+        far = _distances(rows[part], index.centroids)
         order = far.argsort(axis=1, kind="stable")
         last = np.minimum((sizes[order].cumsum(axis=1) < wanted).sum(axis=1), len(sizes) - 1)
-        reach = far[np.arange(len(few)), order[np.arange(len(few)), last]]
-        read[few] |= far <= index.ratio * reach[:, None]
-    return read
+        reach = far[np.arange(len(part)), order[np.arange(len(part)), last]]
+        row, centroid = (far <= index.ratio * reach[:, None]).nonzero()
+        read.append((part[row], centroid))
+    row, centroid = map(np.concatenate, zip(*read))
+    return row, centroid
+
+
+def balanced_centroids(rows: np.ndarray, lists: int, draw: np.random.Generator) -> np.ndarray:
+    """Centroids by spherical k-means; those of short lists move into long ones, which splits them."""
+    centroids = rows[draw.choice(len(rows), lists, replace=False)]
+    for turns_left in reversed(range(12)):
+        nearest = np.concatenate([(part @ centroids.T).argmax(axis=1) for part in _parts(rows, lists)])
+        sums = np.zeros_like(centroids)
+        np.add.at(sums, nearest, rows)
+        usual = np.abs(sums).max(axis=1) > 1e-9
+        centroids[usual] = unit(sums[usual])
+        if turns_left > 2:
+            held = np.bincount(nearest, minlength=lists)
+            order = held.argsort(kind="stable")
+            splits = min((held > 2 * held.mean()).sum(), (held < held.mean() / 2).sum())
+            ends = held.cumsum()
+            for short, long in zip(order[:splits], order[::-1]):
+                centroids[short] = rows[nearest.argsort(kind="stable")[draw.integers(ends[long] - held[long], ends[long])]]
+    return centroids
+
+
+def link(centroids: np.ndarray, ratio: float = 1.0) -> Index:
+    """The graph of the nearest centroids, and their regions."""
+    near = [(part @ centroids.T).argsort(axis=1)[:, ::-1][:, : GRAPH_LINKS + 1] for part in _parts(centroids, len(centroids))]
+    middles = balanced_centroids(centroids, max(1, round(len(centroids) ** 0.5)), np.random.default_rng(SEED))
+    used, region = np.unique((centroids @ middles.T).argmax(axis=1), return_inverse=True)
+    return Index(centroids, np.concatenate(near), region, middles[used], ratio)
 
 
 def fit_index(sample: np.ndarray, lists: int, neighbours: int = 5) -> Index:
-    """Learn centroids by spherical k-means, their graph and the ratio for queries."""
+    """Learn the centroids, their graph and the ratio for queries."""
     draw = np.random.default_rng(SEED)
     sample = unit(sample)
-    lists = max(1, min(lists, MOST_LISTS, len(sample)))
-    centroids = sample[draw.choice(len(sample), lists, replace=False)]
-    for _ in range(10):
-        nearest = np.concatenate([(part @ centroids.T).argmax(axis=1) for part in np.array_split(sample, len(sample) // BLOCK_ROWS + 1)])
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, nearest, sample)
-        usual = np.abs(sums).max(axis=1) > 1e-9
-        centroids[usual] = unit(sums[usual])
-    order = (centroids @ centroids.T).argsort(axis=1)[:, ::-1]
-    graph = np.zeros((lists, lists), dtype=bool)
-    np.put_along_axis(graph, order[:, : GRAPH_LINKS + 1], True, axis=1)
-    graph |= graph.T
-    graph[np.arange(lists - 1), np.arange(1, lists)] = True  # a path through all centroids keeps the graph in one piece
-    graph |= graph.T
-    index = Index(centroids, graph, 1.0)
+    index = link(balanced_centroids(sample, min(lists, len(sample)), draw))
     queries = sample[draw.choice(len(sample), min(len(sample), 400), replace=False)]
-    listed = np.concatenate([lists_of(part, index) for part in np.array_split(sample, len(sample) // BLOCK_ROWS + 1)])
-    true = (queries @ sample.T).argsort(axis=1)[:, ::-1][:, 1 : neighbours + 1]
-    far = _distances(queries, centroids)
-    needed = np.where(listed[true], far[:, None, :], np.inf).min(axis=2) / np.maximum(far.min(axis=1), 1e-9)[:, None]
+    true = np.concatenate([(part @ sample.T).argsort(axis=1)[:, ::-1][:, 1 : neighbours + 1] for part in _parts(queries, len(sample))])
+    far = _distances(queries, index.centroids)
+    row, centroid = lists_of(sample[true.ravel()], index)
+    needed = np.full(true.size, np.inf)
+    np.minimum.at(needed, row, far[row // max(1, true.shape[1]), centroid])
+    needed = needed.reshape(true.shape) / np.maximum(far.min(axis=1), 1e-9)[:, None]
     return index._replace(ratio=float(max(1.0, np.quantile(needed, WANTED_RECALL))) * 1.0001 if needed.size else 1.0)
 
 
@@ -152,17 +196,18 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = 5)
     members = least.groupBy("digest").agg(F.array_sort(F.collect_list("vec_id")).alias("ids"))
     members = members.select(F.col("ids")[0].alias("id"), "ids")
     classes = least.where("rank = 1").select(F.col("vec_id").alias("id"), "embedding")
-    sample = bounded_sample(classes, "id", TRAINING_VECTORS).select("embedding").toArrow()
+    total = classes.count()
+    lists = min(MOST_LISTS, max(1, round(total**0.5 / 2)))
+    sample = bounded_sample(classes, "id", max(FEWEST, TRAINING_VECTORS * lists)).select("embedding").toArrow()
     if not sample.num_rows:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    total = classes.count()
-    index = fit_index(matrix(sample.column(0)), round(total**0.5 / 2), neighbours)
+    index = fit_index(matrix(sample.column(0)), lists, neighbours)
 
-    def place(batches: Iterator[pa.RecordBatch], lists: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch], lists: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, BLOCK_ROWS):
                 part = batch.slice(start, BLOCK_ROWS)
-                row, place = lists(unit(matrix(part.column(1)))).nonzero()
+                row, place = lists(unit(matrix(part.column(1))))
                 yield pa.record_batch([*part.take(pa.array(row)).columns, pa.array(place)], names=["id", "embedding", "query", "list"])
 
     kind = "id long, embedding array<double>, query boolean, list long"

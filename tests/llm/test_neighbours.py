@@ -45,7 +45,7 @@ def test_small_groups_with_a_centroid_of_their_own(spark, monkeypatch):
     draw = np.random.default_rng(4)
     axes = np.eye(8)[:3]
     x = np.concatenate([axes[0] + 0.1 * draw.standard_normal((30, 8)), axes[1] + 0.001 * draw.standard_normal((3, 8)), axes[2:]])
-    monkeypatch.setattr(neighbours, "fit_index", lambda *_: neighbours.Index(axes, np.ones((3, 3), dtype=bool), 1.2))
+    monkeypatch.setattr(neighbours, "fit_index", lambda *_: neighbours.link(axes, 1.2))
     frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
     found = neighbours.nearest_vectors(frame, frame.where("vec_id >= 30")).collect()
     unit = x / np.linalg.norm(x, axis=1)[:, None]
