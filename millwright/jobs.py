@@ -335,7 +335,7 @@ def purge_documents_by_number(spark: SparkSession, path: str) -> DataFrame:
 
 
 def derive_movements(spark: SparkSession, path: str) -> DataFrame:
-    """Ledger rows for posted receipts, posted shipments and production output, numbered after the last movement id."""
+    """Ledger rows for posted receipts and shipments, production output and the components it took, numbered after the last movement id."""
     t = load_tables(spark, path)
     receipts = t.goods_receipt.filter("status = 'POSTED'").select("receipt_id", "warehouse_id", F.col("receipt_date").alias("doc_date"))
     shipments = stored.shipments(t).filter("status = 'POSTED'").select("shipment_id", "warehouse_id", F.col("shipment_date").alias("doc_date"))
@@ -343,6 +343,7 @@ def derive_movements(spark: SparkSession, path: str) -> DataFrame:
         receipt_lines=stored.receipt_items(t).join(receipts, "receipt_id").withColumnsRenamed({"receipt_id": "ref_id", "quantity": "qty"}),
         shipment_lines=stored.shipment_items(t).join(shipments, "shipment_id").withColumnsRenamed({"shipment_id": "ref_id", "quantity": "qty"}),
         output=ledger.output_rows_from_orders(t.production_order),
+        components=ledger.component_rows_from_orders(t.production_order, stored.bom_items(t)),
     )
     last_id = t.stock_movement.agg(F.max("movement_id")).first()[0] or 0
     ranked = ledger.assign_ids(rows.drop("movement_id"), "movement_id", last_id, ["movement_date", "ref_type", "ref_id", "product_id", "qty_in", "qty_out"])

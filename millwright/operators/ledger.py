@@ -169,6 +169,7 @@ def derive_movements(
     shipment_lines: DataFrame | None = None,
     consumption: DataFrame | None = None,
     output: DataFrame | None = None,
+    components: DataFrame | None = None,
     created_at: str = "2025-01-01 00:00:00",
 ) -> DataFrame:
     """Ledger rows for posted documents: receipts and output in, shipments and consumption out.
@@ -177,7 +178,8 @@ def derive_movements(
     ``product_id``, ``qty``, ``doc_date`` and ``ref_id`` (the source row);
     missing kinds are skipped. Movement ids are left null for the caller to
     assign (see ``assign_ids``). Consumption rows reference the consumption
-    they come from, output rows their production order.
+    they come from. Output rows reference their production order, and so do
+    ``components``, which are taken from stock by the bill of what was produced.
     """
     parts = []
     specs = [
@@ -185,6 +187,7 @@ def derive_movements(
         (shipment_lines, "SALES_SHIPMENT", "Shipment", False),
         (consumption, "PRODUCTION_CONSUMPTION", "ProductionConsumption", False),
         (output, "PRODUCTION_OUTPUT", "ProductionOrder", True),
+        (components, "PRODUCTION_CONSUMPTION", "ProductionOrder", False),
     ]
     for df, mtype, ref_type, inbound in specs:
         if df is None:
@@ -236,6 +239,13 @@ def output_rows_from_orders(production_order: DataFrame) -> DataFrame:
     )
 
 
+def component_rows_from_orders(production_order: DataFrame, bom_item: DataFrame) -> DataFrame:
+    """Components that the produced output took by its bill, out of the source warehouse."""
+    orders = production_order.select("production_order_id", F.col("source_warehouse_id").alias("warehouse_id"), F.coalesce("end_date", "start_date", "updated_at").alias("doc_date"))
+    taken = component_requirements(production_order, bom_item).filter("required_qty > 0").drop("product_id")
+    return taken.join(orders, "production_order_id").withColumnsRenamed({"component_id": "product_id", "required_qty": "qty", "production_order_id": "ref_id"})
+
+
 def component_requirements(orders: DataFrame, bom_item: DataFrame, include_scrap: bool = False) -> DataFrame:
     """One-level bill-of-materials explosion for produced output.
 

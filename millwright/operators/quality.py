@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.columns import QTY_T, conform, ts_literal, year_range
 from millwright.operators.views import warehouses
-from millwright.sources.schemas import KEYS
+from millwright.sources.schemas import BASE_TABLES, KEYS
 from millwright.sources.tables import Tables
 
 VIOLATION_COLUMNS = "check_name string, table_name string, key_value string"
@@ -26,10 +26,6 @@ def key_text(cols: tuple[str, ...]) -> Column:
     return F.concat_ws(":", *[F.col(c).cast("string") for c in cols])
 
 
-def _violations(df: DataFrame, check: str, table: str, keys: tuple[str, ...]) -> DataFrame:
-    return df.select(F.lit(check).alias("check_name"), F.lit(table).alias("table_name"), key_text(keys).alias("key_value"))
-
-
 def duplicate_keys(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Keys held by two or more different rows (exact repeats do not count), once per key."""
     present = F.col(keys[0]).isNotNull()
@@ -43,39 +39,46 @@ def duplicate_keys(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return candidates.distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
 
 
-def _orphans(child: DataFrame, ref: str, parent: DataFrame, parent_key: str, keys: tuple[str, ...]) -> DataFrame:
-    return child.filter(F.col(ref).isNotNull()).join(parent.select(F.col(parent_key).alias(ref)), ref, "left_anti").select(*keys)
+#: Column that refers to another table, with that table and its key.
+REFERENCES = {
+    "sales_order_item": ("sales_order_id", "sales_order", "sales_order_id"),
+    "goods_receipt": ("purchase_order_id", "purchase_order", "purchase_order_id"),
+    "product": ("category_id", "category", "category_id"),
+    "sales_order": ("customer_id", "partner", "partner_id"),
+    "purchase_order": ("supplier_id", "partner", "partner_id"),
+}
+#: What is wrong with a row, by check and table.
+ROW_CHECKS = {
+    "sales_order_item": {"over_shipment": "shipped_qty > quantity"},
+    "production_order": {"over_production": "produced_qty > planned_qty", "missing_branch": "branch_id IS NULL"},
+    "inventory_balance": {"negative_stock": "on_hand_qty < 0"},
+    "sales_order": {"missing_branch": "branch_id IS NULL"},
+    "purchase_order": {"missing_branch": "branch_id IS NULL"},
+    "product": {"missing_category": "category_id IS NULL"},
+    "goods_receipt": {},
+}
+
+
+def failed_row_checks(t: Tables, name: str) -> DataFrame:
+    """One row per row of a table and check that it fails, found in one pass over the table."""
+    rows = t[name]
+    checks = {check: F.expr(condition) for check, condition in ROW_CHECKS[name].items()}
+    if name in REFERENCES:
+        ref, parent, key = REFERENCES[name]
+        known = t[parent].select(F.col(key).alias(ref)).distinct().withColumn("_known", F.lit(True))
+        rows = rows.join(known, ref, "left")
+        checks["orphan"] = F.col(ref).isNotNull() & F.col("_known").isNull()
+    failed = F.array_compact(F.array(*[F.when(condition, F.lit(check)) for check, condition in checks.items()]))
+    return rows.select(F.explode(failed).alias("check_name"), F.lit(name).alias("table_name"), key_text(KEYS[name]).alias("key_value"))
 
 
 def audit_constraints(t: Tables) -> DataFrame:
     """Violations of keys, references and posting invariants as one table."""
-    parts = []
-    for name in (
-        "branch", "warehouse", "category", "product", "partner", "inventory_balance", "sales_order",
-        "sales_order_item", "purchase_order", "goods_receipt", "production_order", "stock_movement",
-    ):
-        keys = KEYS[name]
-        parts.append(_violations(duplicate_keys(t[name], keys), "duplicate_key", name, keys))
-    orphan_checks = [
-        ("sales_order_item", "sales_order_id", t.sales_order, "sales_order_id"),
-        ("goods_receipt", "purchase_order_id", t.purchase_order, "purchase_order_id"),
-        ("product", "category_id", t.category, "category_id"),
-        ("sales_order", "customer_id", t.partner, "partner_id"),
-        ("purchase_order", "supplier_id", t.partner, "partner_id"),
+    repeated = [
+        duplicate_keys(t[name], KEYS[name]).select(F.lit("duplicate_key").alias("check_name"), F.lit(name).alias("table_name"), key_text(KEYS[name]).alias("key_value"))
+        for name in BASE_TABLES
     ]
-    for name, ref, parent, parent_key in orphan_checks:
-        keys = KEYS[name]
-        parts.append(_violations(_orphans(t[name], ref, parent, parent_key, keys), "orphan", name, keys))
-    parts.append(_violations(t.sales_order_item.filter(F.col("shipped_qty") > F.col("quantity")), "over_shipment", "sales_order_item", KEYS["sales_order_item"]))
-    parts.append(_violations(t.production_order.filter(F.col("produced_qty") > F.col("planned_qty")), "over_production", "production_order", KEYS["production_order"]))
-    parts.append(_violations(t.inventory_balance.filter(F.col("on_hand_qty") < 0), "negative_stock", "inventory_balance", KEYS["inventory_balance"]))
-    for name in ("sales_order", "purchase_order", "production_order"):
-        parts.append(_violations(t[name].filter(F.col("branch_id").isNull()), "missing_branch", name, KEYS[name]))
-    parts.append(_violations(t.product.filter(F.col("category_id").isNull()), "missing_category", "product", KEYS["product"]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return conform(out.distinct(), VIOLATION_COLUMNS)
+    return conform(reduce(DataFrame.unionByName, [*repeated, *[failed_row_checks(t, name) for name in ROW_CHECKS]]).distinct(), VIOLATION_COLUMNS)
 
 
 def repair_production_dates(

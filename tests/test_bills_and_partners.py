@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from millwright import jobs
-from tests.oracle import duckdb_over
+from tests.oracle import compare, duckdb_over
 
 ROW_COUNTS = {
     "bom_listing": "SELECT count(*) FROM document_line l JOIN document d ON l.doc_type = 'BOM' AND d.doc_type = 'BOM' AND l.doc_id = d.doc_id JOIN product p ON p.product_id = d.product_id",
@@ -16,10 +16,6 @@ ROW_COUNTS = {
     "partners_without_address": """
         SELECT count(DISTINCT (partner_id, role_type)) FROM partner_detail WHERE detail_type = 'ROLE' AND partner_detail.is_active
         AND partner_id NOT IN (SELECT partner_id FROM partner_detail WHERE detail_type = 'ADDRESS')""",
-    "derive_movements": """
-        SELECT (SELECT count(*) FROM document_line l JOIN goods_receipt r ON l.doc_type = 'RECEIPT' AND l.doc_id = r.receipt_id AND r.status = 'POSTED')
-        + (SELECT count(*) FROM document_line l JOIN document d ON l.doc_type = 'SHIPMENT' AND l.doc_id = d.doc_id AND d.status = 'POSTED')
-        + (SELECT count(*) FROM production_order WHERE produced_qty > 0)""",
 }
 
 
@@ -27,3 +23,24 @@ ROW_COUNTS = {
 def test_lists_every_row_once(spark, sf_small, name):
     want = duckdb_over(sf_small).execute(ROW_COUNTS[name]).fetchone()[0]
     assert getattr(jobs, name)(spark, sf_small).count() == want > 0
+
+
+DERIVED_MOVEMENTS_SQL = """
+WITH made AS (SELECT *, coalesce(end_date, start_date, updated_at) AS day FROM production_order WHERE produced_qty > 0)
+SELECT r.warehouse_id, l.product_id, 'PURCHASE_RECEIPT' AS movement_type, l.quantity AS qty_in, 0 AS qty_out, r.receipt_date AS movement_date, 'GoodsReceipt' AS ref_type, r.receipt_id AS ref_id
+FROM document_line l JOIN goods_receipt r ON l.doc_type = 'RECEIPT' AND l.doc_id = r.receipt_id AND r.status = 'POSTED'
+UNION ALL SELECT d.warehouse_id, l.product_id, 'SALES_SHIPMENT', 0, l.quantity, d.shipment_date, 'Shipment', d.doc_id
+FROM document_line l JOIN document d ON l.doc_type = 'SHIPMENT' AND d.doc_type = 'SHIPMENT' AND l.doc_id = d.doc_id AND d.status = 'POSTED'
+UNION ALL SELECT target_warehouse_id, product_id, 'PRODUCTION_OUTPUT', produced_qty, 0, day, 'ProductionOrder', production_order_id FROM made
+UNION ALL SELECT source_warehouse_id, l.product_id, 'PRODUCTION_CONSUMPTION', 0, round(quantity_per * produced_qty, 2), day, 'ProductionOrder', production_order_id
+FROM made JOIN document_line l ON l.doc_type = 'BOM' AND l.doc_id = bom_id WHERE round(quantity_per * produced_qty, 2) > 0
+"""
+
+
+def test_derived_ledger_rows_follow_the_stored_documents(spark, sf_small, odd_dir):
+    for folder in (sf_small, odd_dir):
+        con = duckdb_over(folder)
+        got = jobs.derive_movements(spark, folder).cache()
+        assert compare(got.drop("movement_id", "note", "created_at"), con, DERIVED_MOVEMENTS_SQL) == []
+        last = con.execute("SELECT max(movement_id) FROM stock_movement").fetchone()[0]
+        assert sorted(row.movement_id for row in got.select("movement_id").collect()) == list(range(last + 1, last + 1 + got.count()))
