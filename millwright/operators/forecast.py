@@ -349,3 +349,39 @@ def forecast_summaries(allocated: DataFrame, top: int = 10) -> DataFrame:
     )
     out = share(products, grand).unionByName(share(by_branch, grand_branch)).unionByName(share(by_month, grand))
     return conform(out, "kind string, item string, total double, share_pct double")
+
+
+def forecast_intervals(grid: DataFrame, first_period: int = 25, coverage: int = 90) -> DataFrame:
+    """Each month's demand forecast from the months before it, with the interval that should hold it.
+
+    The forecast is the product's median month so far. How far demand strays from
+    it, measured in the product's own standard deviations, is much the same for
+    all products; so the interval is the shortest one that held ``coverage`` percent
+    of all products' earlier months, from the second year on. A month's own
+    demand and later demand never matter to it.
+    """
+    last = grid.agg(F.max("period")).scalar()
+    earlier = Window.partitionBy("product_id").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    quantity = F.col("quantity").cast("double")
+    so_far = F.sort_array(F.collect_list(quantity).over(earlier))
+    median = (F.get(so_far, F.floor((F.size(so_far) - 1) / 2)) + F.get(so_far, F.floor(F.size(so_far) / 2))) / 2
+    months = grid.select(
+        "product_id",
+        "period",
+        "quantity",
+        F.greatest(median, F.lit(0.0)).alias("forecast"),
+        F.greatest(F.stddev_pop(quantity).over(earlier), F.lit(1e-9)).alias("spread"),
+    )
+    # an error counts for every later month that is forecast
+    later = F.sequence(F.greatest(F.col("period") + 1, F.lit(first_period)), last)
+    errors = months.filter((F.col("period") > 12) & (F.col("period") < last)).select(F.explode(later).alias("period"), ((quantity - F.col("forecast")) / F.col("spread")).alias("error"))
+    tails = range(100 - coverage + 1)
+    limits = errors.groupBy("period").agg(F.percentile_approx("error", [p / 100 for tail in tails for p in (tail, tail + coverage)]).alias("q"))
+    spans = [F.struct(F.col("q")[2 * i + 1] - F.col("q")[2 * i], F.col("q")[2 * i].alias("low"), F.col("q")[2 * i + 1].alias("high")) for i in tails]
+    limits = limits.select("period", F.array_min(F.array(*spans)).alias("span"))
+    out = (
+        months.join(F.broadcast(limits), "period")  # one row per month
+        .withColumn("lower", F.least("forecast", F.greatest(F.lit(0.0), F.col("forecast") + F.col("span.low") * F.col("spread"))))
+        .withColumn("upper", F.greatest("forecast", F.col("forecast") + F.col("span.high") * F.col("spread")))
+    )
+    return conform(out, "product_id bigint, period int, quantity decimal(18,3), forecast double, lower double, upper double")

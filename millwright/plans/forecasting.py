@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from millwright.operators import forecast as fc
 from millwright.operators.views import branches
 from millwright.plans.maintenance import run_concurrently
-from millwright.session import scratch_path
+from millwright.session import checkpoint_root, scratch_path
 from millwright.sources.files import DEMAND_SCHEMA, FORECAST_SCHEMA, read_csv, read_demand_csv, write_csv
 from millwright.sources.tables import load_tables
 
@@ -70,6 +70,12 @@ def demand_grid(spark: SparkSession, path: str) -> DataFrame:
     return grid(spark, path)
 
 
+def forecast_intervals(spark: SparkSession, path: str) -> DataFrame:
+    """Each product's months of 2024 forecast from the months before, with a 90 % interval."""
+    checkpoint_root(spark)
+    return fc.forecast_intervals(grid(spark, path))
+
+
 def demand_features(spark: SparkSession, path: str) -> DataFrame:
     return features(spark, path)
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from millwright.operators import forecast as fc
+from millwright.plans import forecasting
 
 PRODUCTS = 12
 
@@ -71,3 +73,26 @@ def test_branch_allocation_rounds_each_share(spark, grid):
     assert got[(1000, "A-1")] == round(10.0 * 1.40 / 4.25, 1)
     assert got[(1000, "D-1")] == round(10.0 * 0.75 / 4.25, 1)
     assert (1000, "E-1") not in got and got[(1001, "B-1")] == 0.0
+
+
+@pytest.mark.parametrize("sample", ["sf_small", "odd_dir"])
+def test_intervals_hold_nine_of_ten_months(spark, request, sample):
+    path = request.getfixturevalue(sample)
+    history = defaultdict(dict)
+    for r in forecasting.demand_grid(spark, path).collect():
+        history[r["product_id"]][r["period"]] = float(r["quantity"])
+    rows = forecasting.forecast_intervals(spark, path).collect()
+    assert {(r["product_id"], r["period"]) for r in rows} == {(p, m) for p in history for m in range(25, 37)} and len(rows) == 12 * len(history)
+    assert all(0 <= r["lower"] <= r["forecast"] <= r["upper"] for r in rows)
+    assert sum(r["lower"] <= r["quantity"] <= r["upper"] for r in rows) >= 0.85 * len(rows)
+    before = {(p, m): [q for k, q in months.items() if k < m] for p, months in history.items() for m in range(25, 37)}
+    span = sum(max(b) - min(b) for b in before.values())
+    assert sum(r["upper"] - r["lower"] for r in rows) <= 0.8 * span
+    repeated = sum(abs(q - history[p][m - 1]) for p, months in history.items() for m, q in months.items() if m > 24)
+    assert sum(abs(float(r["quantity"]) - r["forecast"]) for r in rows) < repeated
+
+
+def test_intervals_depend_on_earlier_months_only(grid):
+    changed = grid.withColumn("quantity", F.when(F.col("period") < 30, F.col("quantity")).otherwise(F.lit(5000).cast("decimal(18,3)")))
+    known = [sorted(tuple(r) for r in fc.forecast_intervals(g).filter("period <= 30").drop("quantity").collect()) for g in (grid, changed)]
+    assert known[0] == known[1] and len(known[0]) == 6 * PRODUCTS
