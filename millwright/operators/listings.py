@@ -169,7 +169,7 @@ def parse_document_numbers(t: Tables) -> DataFrame:
 
 def partner_directory(partners: DataFrame, roles: DataFrame) -> DataFrame:
     """Partners with their active roles joined into one string, ordered by role (null when none)."""
-    active = roles.filter(F.col("is_active") == F.lit(True)).select("partner_id", "role").distinct()
+    active = roles.filter((F.col("is_active") == F.lit(True)) & F.col("role").isNotNull()).select("partner_id", "role").distinct()
     joined = active.groupBy("partner_id").agg(F.array_join(F.array_sort(F.collect_set("role")), ", ").alias("roles"))
     out = partners.join(joined, "partner_id", "left")
     return conform(out, "partner_id bigint, partner_name string, is_active boolean, roles string")

@@ -7,22 +7,34 @@ import pytest
 from millwright import jobs
 from tests.oracle import compare, duckdb_over
 
-ROW_COUNTS = {
-    "bom_listing": "SELECT count(*) FROM document_line l JOIN document d ON l.doc_type = 'BOM' AND d.doc_type = 'BOM' AND l.doc_id = d.doc_id JOIN product p ON p.product_id = d.product_id",
-    "component_requirements": "SELECT count(*) FROM production_order o JOIN document_line l ON l.doc_type = 'BOM' AND l.doc_id = o.bom_id WHERE o.produced_qty > 0",
-    "active_bom": "SELECT count(DISTINCT product_id) FROM document WHERE doc_type = 'BOM' AND is_active",
-    "partner_directory": "SELECT count(*) FROM partner",
-    "address_directory": "SELECT count(*) FROM partner_detail JOIN partner USING (partner_id) WHERE detail_type = 'ADDRESS'",
+LISTINGS_SQL = {
+    "bom_listing": """
+        SELECT d.doc_id AS bom_id, d.product_id, p.product_name AS parent_name, d.version, l.product_id AS component_id, c.product_name AS component_name,
+          l.quantity_per, c.unit_id, l.scrap_rate
+        FROM document_line l JOIN document d ON l.doc_type = 'BOM' AND d.doc_type = 'BOM' AND l.doc_id = d.doc_id
+        JOIN product p ON p.product_id = d.product_id LEFT JOIN product c ON c.product_id = l.product_id""",
+    "component_requirements": """
+        SELECT production_order_id, o.bom_id, o.product_id, l.product_id AS component_id, produced_qty, quantity_per, round(quantity_per * produced_qty, 2) AS required_qty
+        FROM production_order o JOIN document_line l ON l.doc_type = 'BOM' AND l.doc_id = o.bom_id WHERE o.produced_qty > 0""",
+    "active_bom": "SELECT product_id, max(doc_id) AS bom_id FROM document WHERE doc_type = 'BOM' AND is_active GROUP BY product_id",
+    "partner_directory": """
+        SELECT partner_id, partner_name, is_active, (SELECT string_agg(DISTINCT role_type, ', ' ORDER BY role_type) FROM partner_detail d
+          WHERE d.partner_id = p.partner_id AND detail_type = 'ROLE' AND d.is_active) AS roles FROM partner p""",
+    "address_directory": """
+        SELECT partner_detail_id, partner_id, partner_name, address_type, is_primary, address_line, postal_code, district_name, town_name, city_name
+        FROM partner_detail JOIN partner USING (partner_id) WHERE detail_type = 'ADDRESS'""",
     "partners_without_address": """
-        SELECT count(DISTINCT (partner_id, role_type)) FROM partner_detail WHERE detail_type = 'ROLE' AND partner_detail.is_active
-        AND partner_id NOT IN (SELECT partner_id FROM partner_detail WHERE detail_type = 'ADDRESS')""",
+        SELECT DISTINCT partner_id, role_type AS role, CASE WHEN role_type IN ('CUSTOMER', 'SUPPLIER') THEN 'HQ' ELSE 'SHIPPING' END AS address_type
+        FROM partner_detail WHERE detail_type = 'ROLE' AND is_active AND partner_id NOT IN (SELECT partner_id FROM partner_detail WHERE detail_type = 'ADDRESS')""",
 }
 
 
-@pytest.mark.parametrize("name", sorted(ROW_COUNTS))
-def test_lists_every_row_once(spark, sf_small, name):
-    want = duckdb_over(sf_small).execute(ROW_COUNTS[name]).fetchone()[0]
-    assert getattr(jobs, name)(spark, sf_small).count() == want > 0
+@pytest.mark.parametrize("name", sorted(LISTINGS_SQL))
+def test_listing_equals_sql(spark, sf_small, odd_dir, name):
+    for folder in (sf_small, odd_dir):
+        found = getattr(jobs, name)(spark, folder)
+        assert compare(found, duckdb_over(folder), LISTINGS_SQL[name]) == []
+        assert not found.isEmpty()
 
 
 DERIVED_MOVEMENTS_SQL = """
