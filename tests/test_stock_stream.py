@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import random
 from decimal import Decimal
 
+import pytest
+
 from millwright.operators import ledger
-from millwright.session import scratch_path
+from millwright.session import checkpoint_root, scratch_path
 from millwright.streaming.batch_tables import BatchTables
 from millwright.streaming.stock_balances import next_state, opening_state
 
@@ -41,6 +44,29 @@ def test_no_movement_leaves_a_balance_below_zero(spark):
     assert {r.movement_id for r in rejected.collect()} == {m for m, *_ in moves[half:] if not accepted[m]}
 
 
+@pytest.mark.parametrize("long_key", [0, 60, 1000])
+def test_each_way_of_applying_movements_gives_the_same(spark, long_key):
+    pick = random.Random(5)
+    balance = {(1, 1): Decimal("9.125"), (1, 2): Decimal(-20), (2, 1): None, (3, 3): Decimal(4)}
+    moves = [(i, pick.choice((1, 1, 1, 2)), pick.choice((1, 2)), Decimal(pick.randint(-12000, 12000)) / 1000) for i in range(400)]
+    stored = spark.createDataFrame([(w, p, q, None, None) for (w, p), q in balance.items()], ledger.BALANCE_COLUMNS)
+    after, rejected = next_state(opening_state(stored), spark.createDataFrame(moves + moves[::7], MOVES).repartition(3), long_key)
+    accepted, state = one_by_one(balance, moves)
+    assert sorted((r.warehouse_id, r.product_id, r.on_hand_qty, r.rejected_movements) for r in after.collect()) == sorted((*key, *own) for key, own in state.items())
+    assert sorted(r.movement_id for r in rejected.collect()) == [m for m in sorted(accepted) if not accepted[m]]
+
+
+def test_a_batch_is_stored_in_less_room_than_its_movements(spark):
+    """What a batch leaves in the scratch folder: its states and rejected movements, not copies of all movements."""
+    folder = checkpoint_root(spark).removeprefix("file:")
+    size = lambda: sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+    moves = spark.range(100_000).selectExpr("id AS movement_id", "int(id % 3) AS warehouse_id", "id % 50 AS product_id", "CAST(hash(id) % 1000 / 1000 AS decimal(18,3)) + 1 AS delta")
+    before = size()
+    after, rejected = next_state(opening_state(spark.createDataFrame([], ledger.BALANCE_COLUMNS)), moves)
+    assert after.count() == 150 and rejected.count() == 0
+    assert size() - before < 100_000 * 8
+
+
 def test_replayed_batches_are_read_once(spark):
     tables = BatchTables(spark, scratch_path(spark, "test"))
     assert tables.latest("t") is None and tables.before(0, "t") is None
