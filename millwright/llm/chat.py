@@ -3,10 +3,11 @@
 Every assistant turn becomes a training example of its own: all turns before it
 are its context, and only its reply is trained on. The formatted text of a
 conversation's first turns is always the start of that of the whole, so an
-example is a prefix, and each turn is formatted and kept once, under the number
+example is a prefix, and each turn is formatted and stored once, under the number
 of the first example that holds it. Example ``n`` is then all rows with
-``example <= n``; copying its context into each example would grow with the
-square of a conversation's length. ``whole_examples`` writes them out.
+``example <= n``. ``whole_examples`` expands them, context and reply in one text,
+and ``read_conversations`` reads these texts back. Together they grow with the
+square of a conversation's length, so they pass through a task one at a time.
 
 A turn reads ``<turn role>``, a line break, the text, ``</turn>`` and a line
 break. Where a text holds ``<turn`` or ``</turn``, a backslash behind the ``<``
@@ -104,6 +105,29 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
                 yield row
 
 
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Each training example as (conv_id, example, text, loss_start, loss_end), its text with all of its context.
+
+    Turns behind a conversation's last reply come with its whole text once more, without a trained part.
+    """
+    rest = None
+    context = ""
+    for conversation, place, example, text, start, end in _rows(batches):
+        if place == 1:
+            if rest:
+                yield rest
+            context = ""
+        before = len(context)
+        context += text
+        if start is None:
+            rest = (conversation, example, context, None, None)
+        else:
+            rest = None
+            yield conversation, example, context, before + start, before + end
+    if rest:
+        yield rest
+
+
 def whole_examples(formatted: DataFrame) -> DataFrame:
     """Every training example written out: its whole text and the bounds of the trained reply.
 
@@ -114,55 +138,64 @@ def whole_examples(formatted: DataFrame) -> DataFrame:
     kinds = pa.schema([("conv_id", pa.int64()), ("example", pa.int64()), ("text", pa.string()), ("loss_start", pa.int64()), ("loss_end", pa.int64())])
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        context = ""
-        for conversation, place, example, text, start, end in _rows(batches):
-            context = text if place == 1 else context + text
-            if start is not None:
-                before = len(context) - len(text)
-                row = {"conv_id": conversation, "example": example, "text": context, "loss_start": before + start, "loss_end": before + end}
-                yield pa.RecordBatch.from_pylist([row], schema=kinds)
+        for example in _examples(batches):
+            if example[3] is not None:
+                yield pa.RecordBatch.from_pylist([dict(zip(kinds.names, example))], schema=kinds)
 
     return map_arrow(formatted.select(FORMATTED), expand, "conv_id long, example long, text string, loss_start long, loss_end long")
 
 
+def _turns(text: str) -> Iterator[tuple[str, str]]:
+    """Role and text of each turn of a formatted text."""
+    *turns, behind = text.split(END)
+    if behind or not all(turn.startswith(START) for turn in turns):
+        raise ValueError("the text is not formatted")
+    for turn in turns:
+        role, body = turn[len(START) :].split(AFTER_ROLE, 1)
+        yield _role(role), unescape(body)
+
+
 def read_conversations(formatted: DataFrame) -> DataFrame:
-    """Read conversations back from their formatted turns: digests of all turns and of the trained text.
+    """Expand conversations into training examples and read them back from these: digests of all turns and of the trained text.
 
     Takes the turns as ``format_conversations`` or ``in_order`` returns them.
     ``turns_sha256`` covers the role, a line break, the text and a line break of
-    each turn; ``loss_sha256`` covers the replies, one after the other.
-    ``example_chars`` is the length of all written-out examples together.
-    Digests are carried along from turn to turn, so a task holds one slice of
-    turns, however long a conversation is.
+    each turn; ``loss_sha256`` covers what is trained on in each example, one after
+    the other. ``example_chars`` is the length of all examples together. An example
+    whose context is not the text of the one before it is an error. Holds two
+    examples at a time.
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: list[dict] = []
         now: dict = {}
+        read = ""
 
         def close() -> None:
             if now:
                 done.append(now | {name: now[name].hexdigest() for name in ("turns_sha256", "loss_sha256")})
 
-        for conversation, place, _, text, start, end in _rows(batches):
-            if place == 1:
+        for conversation, example, text, start, end in _examples(batches):
+            if not now or now["conv_id"] != conversation:
                 close()
                 if len(done) == 4096:
                     yield pa.RecordBatch.from_pylist(done, schema=kinds)
                     done.clear()
                 now = dict.fromkeys(kinds.names, 0) | {"conv_id": conversation, "turns_sha256": hashlib.sha256(), "loss_sha256": hashlib.sha256()}
-            if not (text.startswith(START) and text.endswith(END)):
-                raise ValueError(f"turn {place} of conversation {conversation} is not formatted")
-            role, body = text[len(START) : -len(END)].split(AFTER_ROLE, 1)
-            now["n_turns"] += 1
-            now["turns_sha256"].update(f"{_role(role)}\n{unescape(body)}\n".encode())
-            now["formatted_chars"] += len(text)
+                read = ""
+            if not text.startswith(read):
+                raise ValueError(f"example {example} of conversation {conversation} does not go on from the one before")
+            for role, body in _turns(text[len(read) :]):
+                now["n_turns"] += 1
+                now["turns_sha256"].update(f"{role}\n{body}\n".encode())
+            read = text
+            now["formatted_chars"] = len(text)
             if start is not None:
                 reply = unescape(text[start:end])
                 now["loss_chars"] += len(reply)
                 now["loss_sha256"].update(reply.encode())
                 now["n_examples"] += 1
-                now["example_chars"] += now["formatted_chars"]
+                now["example_chars"] += len(text)
         close()
         yield pa.RecordBatch.from_pylist(done, schema=kinds)
 

@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from millwright.llm import chat
@@ -67,6 +68,25 @@ def test_every_reply_is_an_example_with_all_turns_before_it(spark, rows):
     assert not examples
 
 
+def test_conversations_are_read_from_expanded_examples(spark, monkeypatch):
+    """Where the expansion leaves a context out, reading back finds it."""
+    talk = spark.createDataFrame([(1, i, ("user", "assistant")[i % 2], f"made up {i}") for i in range(6)], SCHEMA)
+    whole = chat._examples
+
+    def without_context(batches):
+        for conversation, example, text, start, end in whole(batches):
+            cut = text.rfind(chat.START)
+            yield conversation, example, text[cut:], start - cut, end - cut
+
+    formatted = chat.format_conversations(talk)
+    batch = pa.RecordBatch.from_pylist([r.asDict() for r in formatted.select(chat.FORMATTED).collect()])
+    monkeypatch.setattr(chat, "map_arrow", lambda frame, function, schema: list(function(iter([batch]))))  # runs here, not on a worker
+    assert [r["n_examples"] for r in chat.read_conversations(formatted)[0].to_pylist()] == [3]
+    monkeypatch.setattr(chat, "_examples", without_context)
+    with pytest.raises(ValueError, match="does not go on"):
+        chat.read_conversations(formatted)
+
+
 def test_marks_stand_only_around_turns(spark, rows):
     for r in chat.format_conversations(spark.createDataFrame(rows, SCHEMA)).collect():
         assert r.text.count("</turn") == r.text.count("<turn") == 1
