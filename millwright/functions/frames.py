@@ -18,3 +18,13 @@ def one_row(spark: SparkSession, *aggregates: DataFrame) -> DataFrame:
         for name in agg.columns:
             cols.append(agg.select(name).scalar().alias(name))
     return spark.range(1).select(*cols)
+
+
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out by ``keys`` over all of the session's shuffle partitions.
+
+    Adaptive execution merges partitions until there is about one for each core,
+    judging by their compressed size. Sums over very many groups need several
+    times that in memory; partitions that are dealt out here are not merged.
+    """
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

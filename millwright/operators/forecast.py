@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import MONEY_T, QTY_T, conform, is_live, line_total, year_range
+from millwright.functions.frames import spread
 from millwright.functions.sequence import global_row_number
 from millwright.operators.views import branches, categories
 from millwright.session import checkpoint_root
@@ -60,22 +61,24 @@ class ModelParams:
 
 
 def demand_history(t: Tables, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
-    """Monthly demand per branch and product from live orders of the given years (the demand file)."""
+    """Monthly demand per branch and product from live orders of the given years (the demand file).
+
+    Names are joined to the sums, so that the lines of a much sold product stay spread over many tasks.
+    """
     orders = t.sales_order.filter(is_live() & year_range("order_date", first_year, last_year)).select(
         "sales_order_id", "branch_id", F.year("order_date").alias("year"), F.month("order_date").alias("month")
     )
     lines = (
-        t.sales_order_item.select("sales_order_id", "product_id", "quantity", "unit_price")
+        spread(t.sales_order_item.select("sales_order_id", "product_id", "quantity", "unit_price"), "sales_order_id")
         .join(orders, "sales_order_id")
-        .join(t.product.select("product_id", "product_name", "category_id"), "product_id")
-        .join(categories(t).select("category_id", "category_name"), "category_id")
         .join(branches(t).select("branch_id", "branch_code"), "branch_id")
     )
-    out = lines.groupBy("year", "month", "branch_code", "product_id", "product_name", "category_name").agg(
+    names = t.product.select("product_id", "product_name", "category_id").join(categories(t).select("category_id", "category_name"), "category_id")
+    out = lines.groupBy("year", "month", "branch_code", "product_id").agg(
         F.coalesce(F.sum("quantity"), F.lit(0).cast(QTY_T)).alias("quantity"),
         F.coalesce(F.sum(line_total()), F.lit(0).cast(MONEY_T)).alias("revenue"),
         F.countDistinct("sales_order_id").alias("order_count"),
-    )
+    ).join(names, "product_id")
     return conform(
         out,
         "year int, month int, branch_code string, product_id bigint, product_name string, category_name string, "

@@ -24,6 +24,7 @@ from millwright.functions.columns import (
     ts_literal,
     zero_if_null,
 )
+from millwright.functions.frames import spread
 from millwright.operators.kpis import count_if, first_receipts
 from millwright.operators.views import branches, distinct_movements
 from millwright.sources.tables import Tables
@@ -146,20 +147,19 @@ def monthly_production(t: Tables, refreshed_at: str = REFRESHED_AT) -> DataFrame
 
 
 def product_performance(t: Tables, refreshed_at: str = REFRESHED_AT) -> DataFrame:
-    """Per month, product and branch on live orders: quantity, revenue, distinct orders."""
+    """Per month, product and branch on live orders: quantity, revenue, distinct orders.
+
+    Products are looked up for the sums, so that the lines of a much sold one stay spread over many tasks.
+    """
     orders = _known_branch(t.sales_order.filter(is_live()), t).select(
         "sales_order_id", "branch_id", F.year("order_date").alias("year"), F.month("order_date").alias("month")
     )
-    lines = (
-        t.sales_order_item.select("sales_order_id", "product_id", "quantity", "unit_price")
-        .join(t.product.select("product_id"), "product_id", "left_semi")
-        .join(orders, "sales_order_id")
-    )
+    lines = spread(t.sales_order_item.select("sales_order_id", "product_id", "quantity", "unit_price"), "sales_order_id").join(orders, "sales_order_id")
     out = lines.groupBy("year", "month", "product_id", "branch_id").agg(
         F.round(F.coalesce(F.sum("quantity"), F.lit(0).cast(QTY_T)), 2).alias("quantity"),
         F.round(F.coalesce(F.sum(line_total()), F.lit(0).cast(MONEY_T)), 2).alias("revenue"),
         F.countDistinct("sales_order_id").alias("order_count"),
-    ).withColumn("refreshed_at", ts_literal(refreshed_at))
+    ).join(t.product.select("product_id"), "product_id", "left_semi").withColumn("refreshed_at", ts_literal(refreshed_at))
     return conform(
         out,
         "year int, month int, product_id bigint, branch_id int, quantity decimal(18,2), revenue decimal(18,2), "
