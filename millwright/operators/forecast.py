@@ -3,8 +3,8 @@
 Everything up to the model is one lazy plan over the sales tables. The grid
 has one row per product and month (36 months of history), so per-product
 windows (lags, rolling statistics) cover at most a few dozen rows each and
-never cross products. The model is a Spark ML gradient-boosted tree
-regressor fit on all products at once; the recursive forecast keeps each
+never cross products. The model is a gradient-boosted tree regressor
+(``boosting``) fit on all products at once; the recursive forecast keeps each
 product's history in an array column and runs twelve vectorised steps over
 all products, checkpointing between steps so the lineage stays short.
 """
@@ -12,17 +12,14 @@ all products, checkpointing between steps so the lineage stays short.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
-from pyspark.ml import Model
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import MONEY_T, QTY_T, conform, is_live, line_total, year_range
 from millwright.functions.frames import spread
 from millwright.functions.sequence import global_row_number
+from millwright.operators.boosting import BoostedTrees, ModelParams, fit_trees
 from millwright.operators.views import branches, categories
 from millwright.session import checkpoint_root
 from millwright.sources.tables import Tables
@@ -46,20 +43,6 @@ MISSING = -1.0
 BRANCH_WEIGHTS: dict[int, float] = {1: 1.40, 2: 1.10, 3: 1.00, 4: 0.75}
 
 
-@dataclass(frozen=True)
-class ModelParams:
-    """Boosted-tree settings: 400 trees of depth 4, rate 0.08, 0.85 row and feature sampling,
-    at least 3 rows per leaf, seed 42. L1/L2 leaf penalties have no Spark counterpart."""
-
-    trees: int = 400
-    depth: int = 4
-    step: float = 0.08
-    row_sampling: float = 0.85
-    feature_sampling: str = "0.85"
-    min_rows_per_leaf: int = 3
-    seed: int = 42
-
-
 def demand_history(t: Tables, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
     """Monthly demand per branch and product from live orders of the given years (the demand file).
 
@@ -169,44 +152,22 @@ def training_set(features: DataFrame, test_year: int = LAST_YEAR) -> DataFrame:
     )
 
 
-def assemble(df: DataFrame) -> DataFrame:
-    """Add the ``features`` vector; missing history becomes ``MISSING``."""
-    filled = df.fillna(MISSING, subset=[c for c in FEATURES if c.startswith(("lag_", "roll_"))])
-    cast = filled.withColumns({c: F.col(c).cast("double") for c in FEATURES})
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep").transform(cast)
+def model_features(df: DataFrame) -> DataFrame:
+    """Fill missing history with ``MISSING``."""
+    return df.fillna(MISSING, subset=[c for c in FEATURES if c.startswith(("lag_", "roll_"))])
 
 
-def fit_demand_model(train: DataFrame, params: ModelParams = ModelParams()) -> Model:
+def fit_demand_model(train: DataFrame, params: ModelParams = ModelParams()) -> BoostedTrees:
     """Fit one global boosted-tree regressor on the training rows (label: quantity)."""
-    checkpoint_root(train.sparkSession)
-    gbt = GBTRegressor(
-        featuresCol="features",
-        labelCol="quantity",
-        maxIter=params.trees,
-        maxDepth=params.depth,
-        stepSize=params.step,
-        subsamplingRate=params.row_sampling,
-        featureSubsetStrategy=params.feature_sampling,
-        minInstancesPerNode=params.min_rows_per_leaf,
-        seed=params.seed,
-        maxBins=64,
-        cacheNodeIds=False,
-        checkpointInterval=20,
-    )
-    data = assemble(train).select("features", F.col("quantity").cast("double").alias("quantity")).persist()
-    try:
-        return gbt.fit(data)
-    finally:
-        data.unpersist()
+    return fit_trees(model_features(train), FEATURES, "quantity", params)
 
 
-def predict(model: Model, rows: DataFrame) -> DataFrame:
+def predict(model: BoostedTrees, rows: DataFrame) -> DataFrame:
     """Add ``prediction`` clipped at 0."""
-    scored = model.transform(assemble(rows))
-    return scored.withColumn("prediction", F.greatest(F.col("prediction"), F.lit(0.0))).drop("features")
+    return model_features(rows).withColumn("prediction", F.greatest(model.prediction(), F.lit(0.0)))
 
 
-def test_predictions(model: Model, rows: DataFrame) -> DataFrame:
+def test_predictions(model: BoostedTrees, rows: DataFrame) -> DataFrame:
     test = rows.filter(F.col("split") == "test")
     out = predict(model, test).withColumn("actual", F.col("quantity"))
     return conform(out, "product_id bigint, period int, year int, month int, actual double, prediction double")
@@ -238,19 +199,19 @@ def score(scored: DataFrame, actual: str = "actual", prediction: str = "predicti
     )
 
 
-def feature_importance(spark, model: Model, n: int = 8) -> DataFrame:
+def feature_importance(spark, model: BoostedTrees, n: int = 8) -> DataFrame:
     """The ``n`` most important features (normalised importance), ties broken by name.
 
     Importances are model metadata (19 numbers), so they are ranked on the
     driver and returned as a small DataFrame.
     """
-    imp = model.featureImportances.toArray()
+    imp = model.gains
     total = float(sum(imp)) or 1.0
     ranked = sorted(((name, float(v) / total) for name, v in zip(FEATURES, imp)), key=lambda x: (-x[1], x[0]))[:n]
     return spark.createDataFrame([(f, v, i + 1) for i, (f, v) in enumerate(ranked)], "feature string, importance double, rank int")
 
 
-def recursive_forecast(model: Model, features: DataFrame, horizon: int = 12, history_months: int = 36, first_year: int = FIRST_YEAR) -> DataFrame:
+def recursive_forecast(model: BoostedTrees, features: DataFrame, horizon: int = 12, history_months: int = 36, first_year: int = FIRST_YEAR) -> DataFrame:
     """Forecast each product's next ``horizon`` months one at a time, feeding predictions back.
 
     Each product's quantities are held in an array column (oldest first);

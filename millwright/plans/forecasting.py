@@ -10,18 +10,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.operators import forecast as fc
+from millwright.operators.boosting import BoostedTrees
 from millwright.operators.views import branches
 from millwright.plans.maintenance import run_concurrently
 from millwright.session import checkpoint_root, scratch_path
 from millwright.sources.files import DEMAND_SCHEMA, FORECAST_SCHEMA, read_csv, read_demand_csv, write_csv
 from millwright.sources.tables import load_tables
 
-_MODELS: dict[tuple, Model] = {}
+_MODELS: dict[tuple, BoostedTrees] = {}
 
 
 def _app_key(spark: SparkSession) -> str:
@@ -45,7 +45,7 @@ def model_rows(spark: SparkSession, path: str) -> DataFrame:
     return fc.training_rows(features(spark, path)).checkpoint(eager=True)
 
 
-def fitted_model(spark: SparkSession, path: str, rows: DataFrame, params: fc.ModelParams, before_period: int | None = None, split: str | None = "train") -> Model:
+def fitted_model(spark: SparkSession, path: str, rows: DataFrame, params: fc.ModelParams, before_period: int | None = None, split: str | None = "train") -> BoostedTrees:
     """The model trained on ``rows`` (the 'train' split, or periods before ``before_period``)."""
     train = rows
     if split is not None:
