@@ -96,3 +96,12 @@ def test_intervals_depend_on_earlier_months_only(grid):
     changed = grid.withColumn("quantity", F.when(F.col("period") < 30, F.col("quantity")).otherwise(F.lit(5000).cast("decimal(18,3)")))
     known = [sorted(tuple(r) for r in fc.forecast_intervals(g).filter("period <= 30").drop("quantity").collect()) for g in (grid, changed)]
     assert known[0] == known[1] and len(known[0]) == 6 * PRODUCTS
+
+
+def test_yearly_forecast_covers_each_product_month_and_branch(spark, sf_tiny, tmp_path):
+    products = forecasting.demand_grid(spark, sf_tiny).select("product_id").distinct().count()
+    rows = forecasting.forecast_demand(spark, sf_tiny, fc.ModelParams(trees=6), str(tmp_path / "forecast")).collect()
+    assert len({(r["month"], r["branch_code"], r["product_id"]) for r in rows}) == len(rows) == 12 * 4 * products
+    assert all(r["forecast_total"] >= r["forecast_branch"] >= 0 for r in rows)
+    folds = spark.read.parquet(str(tmp_path / "forecast" / "backtest")).collect()
+    assert sorted((r["fold"], r["first_period"], r["last_period"]) for r in folds) == [(k, 25 + 2 * k, 26 + 2 * k) for k in range(1, 6)]
