@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from millwright.functions.columns import MONEY_T, QTY_T, conform, is_live, line_total, year_range
 from millwright.functions.frames import spread
 from millwright.functions.sequence import global_row_number
-from millwright.operators.boosting import BoostedTrees, ModelParams, fit_trees
+from millwright.operators.boosting import BoostedTrees, ModelParams, fit_together
 from millwright.operators.views import branches, categories
 from millwright.session import checkpoint_root
 from millwright.sources.tables import Tables
@@ -159,7 +159,12 @@ def model_features(df: DataFrame) -> DataFrame:
 
 def fit_demand_model(train: DataFrame, params: ModelParams = ModelParams()) -> BoostedTrees:
     """Fit one global boosted-tree regressor on the training rows (label: quantity)."""
-    return fit_trees(model_features(train), FEATURES, "quantity", params)
+    return fit_demand_models([train], params)[0]
+
+
+def fit_demand_models(trains: list[DataFrame], params: ModelParams = ModelParams()) -> list[BoostedTrees]:
+    """Such a model for each set of training rows, grown in the same passes."""
+    return fit_together([model_features(train) for train in trains], FEATURES, "quantity", params)
 
 
 def predict(model: BoostedTrees, rows: DataFrame) -> DataFrame:

@@ -45,18 +45,23 @@ def model_rows(spark: SparkSession, path: str) -> DataFrame:
     return fc.training_rows(features(spark, path)).checkpoint(eager=True)
 
 
-def fitted_model(spark: SparkSession, path: str, rows: DataFrame, params: fc.ModelParams, before_period: int | None = None, split: str | None = "train") -> BoostedTrees:
-    """The model trained on ``rows`` (the 'train' split, or periods before ``before_period``)."""
-    train = rows
-    if split is not None:
-        train = train.filter(F.col("split") == split)
-    if before_period is not None:
-        train = train.filter(F.col("period") < before_period)
-    digest = F.xxhash64(*train.columns)
-    key = (_app_key(spark), params, *train.agg(F.count(F.lit(1)), F.bit_xor(digest), F.sum(F.pmod(digest, F.lit(1 << 31)))).first())
-    if key not in _MODELS:
-        _MODELS[key] = fc.fit_demand_model(train, params)
-    return _MODELS[key]
+def fitted_models(spark: SparkSession, trains: list[DataFrame], params: fc.ModelParams) -> list[BoostedTrees]:
+    """The model trained on each set of rows; those not fitted before are grown together."""
+
+    def key(train: DataFrame) -> tuple:
+        digest = F.xxhash64(*train.columns)
+        return (_app_key(spark), params, *train.agg(F.count(F.lit(1)), F.bit_xor(digest), F.sum(F.pmod(digest, F.lit(1 << 31)))).first())
+
+    keys = run_concurrently(key, trains)
+    new = {k: train for k, train in zip(keys, trains) if k not in _MODELS}
+    if new:
+        _MODELS.update(zip(new, fc.fit_demand_models(list(new.values()), params)))
+    return [_MODELS[k] for k in keys]
+
+
+def fitted_model(spark: SparkSession, rows: DataFrame, params: fc.ModelParams) -> BoostedTrees:
+    """The model trained on the 'train' split of ``rows``."""
+    return fitted_models(spark, [rows.filter(F.col("split") == "train")], params)[0]
 
 
 def export_demand_history(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
@@ -84,30 +89,39 @@ def demand_training_set(spark: SparkSession, path: str) -> DataFrame:
     return fc.training_set(features(spark, path))
 
 
-def backtest(spark: SparkSession, path: str, rows: DataFrame, params: fc.ModelParams, folds: int = 5, test_months: int = 2, last_period: int = 36) -> DataFrame:
-    """Expanding-window validation; the folds are fitted at the same time and their models kept for reuse."""
+def fold_spans(folds: int = 5, test_months: int = 2, last_period: int = 36) -> list[tuple[int, int, int]]:
+    """Number, first and last test period of each fold; the last fold ends with ``last_period``."""
     first_test = last_period - folds * test_months + 1
+    return [(k + 1, first_test + k * test_months, first_test + (k + 1) * test_months - 1) for k in range(folds)]
+
 
-    def run_fold(k: int) -> tuple:
-        lo = first_test + (k - 1) * test_months
-        hi = lo + test_months - 1
-        model = fitted_model(spark, path, rows, params, before_period=lo, split=None)
+def fold_rows(rows: DataFrame) -> list[DataFrame]:
+    """Each fold's training rows: all periods before its test periods."""
+    return [rows.filter(F.col("period") < first) for _, first, _ in fold_spans()]
+
+
+def backtest(spark: SparkSession, rows: DataFrame, models: list[BoostedTrees]) -> DataFrame:
+    """Expanding-window validation: each fold's model scored on the fold's test periods."""
+
+    def run_fold(fold: tuple) -> tuple:
+        (k, lo, hi), model = fold
         scored = fc.predict(model, rows.filter(F.col("period").between(lo, hi)))
         m = fc.score(scored, "quantity", "prediction").select("n_scored", "mae", "r2").first()
         n = m["n_scored"]
         return k, lo, hi, n, m["mae"] if n >= 2 else None, m["r2"] if n >= 2 else None
 
-    results = run_concurrently(run_fold, list(range(1, folds + 1)), workers=folds)
+    results = run_concurrently(run_fold, list(zip(fold_spans(), models)), workers=len(models))
     return spark.createDataFrame(results, "fold int, first_period int, last_period int, n_scored bigint, mae double, r2 double")
 
 
 def forecast_backtest(spark: SparkSession, path: str, params: fc.ModelParams = fc.ModelParams()) -> DataFrame:
-    return backtest(spark, path, model_rows(spark, path), params)
+    rows = model_rows(spark, path)
+    return backtest(spark, rows, fitted_models(spark, fold_rows(rows), params))
 
 
 def demand_test_predictions(spark: SparkSession, path: str, params: fc.ModelParams = fc.ModelParams()) -> DataFrame:
     rows = model_rows(spark, path)
-    return fc.test_predictions(fitted_model(spark, path, rows, params), rows)
+    return fc.test_predictions(fitted_model(spark, rows, params), rows)
 
 
 def forecast_accuracy(spark: SparkSession, path: str, params: fc.ModelParams = fc.ModelParams()) -> DataFrame:
@@ -116,13 +130,13 @@ def forecast_accuracy(spark: SparkSession, path: str, params: fc.ModelParams = f
 
 def forecast_feature_importance(spark: SparkSession, path: str, params: fc.ModelParams = fc.ModelParams()) -> DataFrame:
     rows = model_rows(spark, path)
-    return fc.feature_importance(spark, fitted_model(spark, path, rows, params))
+    return fc.feature_importance(spark, fitted_model(spark, rows, params))
 
 
 def recursive_forecast(spark: SparkSession, path: str, params: fc.ModelParams = fc.ModelParams()) -> DataFrame:
     feats = features(spark, path).checkpoint(eager=True)
     rows = fc.training_rows(feats)
-    return fc.recursive_forecast(fitted_model(spark, path, rows, params), feats)
+    return fc.recursive_forecast(fitted_model(spark, rows, params), feats)
 
 
 def forecast_demand(spark: SparkSession, path: str, params: fc.ModelParams = fc.ModelParams(), out: str | None = None) -> DataFrame:
@@ -138,9 +152,8 @@ def forecast_demand(spark: SparkSession, path: str, params: fc.ModelParams = fc.
     g = fc.demand_grid(demand).checkpoint(eager=True)
     feats = fc.demand_features(g).checkpoint(eager=True)
     rows = fc.training_rows(feats).checkpoint(eager=True)
-    fits = (lambda: backtest(spark, path, rows, params), lambda: fitted_model(spark, path, rows, params))
-    folds, model = run_concurrently(lambda fit: fit(), list(fits))
-    folds.write.mode("errorifexists").parquet(os.path.join(target, "backtest"))
+    *fold_models, model = fitted_models(spark, [*fold_rows(rows), rows.filter(F.col("split") == "train")], params)
+    backtest(spark, rows, fold_models).write.mode("errorifexists").parquet(os.path.join(target, "backtest"))
     fc.score(fc.test_predictions(model, rows)).write.mode("errorifexists").parquet(os.path.join(target, "holdout"))
     yearly = fc.recursive_forecast(model, feats)
     allocated = fc.allocate_to_branches(yearly, g, branches(load_tables(spark, path)))

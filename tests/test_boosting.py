@@ -52,3 +52,31 @@ def test_tree_is_the_same_however_rows_are_spread(spark):
     one, seven = trees
     assert (one.feature == seven.feature).all() and (one.cut == seven.cut).all() and np.allclose(one.leaf, seven.leaf)
     assert np.square(errors - one.values(bins) / params.step).mean() < 0.2 * errors.var()
+
+
+def test_models_grown_together_share_passes_and_equal_those_grown_alone(spark):
+    random = np.random.default_rng(7)
+    rows = [(int(a), int(b), int(9 * (a > 6) * (b > 2) + random.integers(0, 4))) for a, b in random.integers(0, 12, (400, 2))]
+    frame = spark.createDataFrame(rows, "a int, b int, y int").coalesce(1)
+    frames = [frame.filter("a < 9"), frame.filter("a < 0"), frame]
+    params = ModelParams(trees=6, depth=2)
+    tracker, jobs = spark.sparkContext.statusTracker(), []
+    grow_together = boosting.grow_together
+
+    def counted(*arguments):
+        group = f"tree {len(jobs)}"
+        spark.sparkContext.setJobGroup(group, group)
+        trees = grow_together(*arguments)
+        jobs.append(len(tracker.getJobIdsForGroup(group)))
+        return trees
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(boosting, "grow_together", counted)
+        fitted = boosting.fit_together(frames, ("a", "b"), "y", params)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) == params.trees and max(jobs) <= params.depth  # not once more for each model
+    assert [len(model.trees) for model in fitted] == [6, 0, 6]
+    for rows_of, model in zip(frames, fitted):
+        alone = boosting.fit_trees(rows_of, ("a", "b"), "y", params)
+        both = frame.select(model.prediction().alias("p"), alone.prediction().alias("q")).collect()
+        assert [r["p"] for r in both] == pytest.approx([r["q"] for r in both])
